@@ -42,9 +42,23 @@ def as_timestamp(text: Column) -> Column:
     return F.when(text.rlike(TIMESTAMP_SHAPE), text.try_cast("timestamp_ntz"))
 
 
+# Marks the end of the wrapper array in ``parse_json_text``.
+_END = "#end-of-wrapper#"
+
+
 def parse_json_text(text: Column) -> Column:
-    """Variant from JSON text; SQL NULL when the text is NULL or not valid JSON."""
-    return F.try_parse_json(text)
+    """Variant from JSON text; SQL NULL when the text is NULL or not valid JSON.
+
+    Spark's parser stops after the first complete value and ignores what
+    follows, so ``["a"] x`` would pass. The text is therefore parsed inside
+    a wrapper array ending in a sentinel element: it is valid exactly when
+    the wrapper parses to two elements, the second being the sentinel.
+    Surrounding white space is allowed.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    complete = ((F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END))
+                & (F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2))
+    return F.when(F.coalesce(complete, F.lit(False)), F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def compact_json(variant: Column) -> Column:
