@@ -23,7 +23,8 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 APPEND = "append"
@@ -117,3 +118,106 @@ class VersionedTable:
     def infos(self, version: int | None = None) -> list[dict]:
         """Metadata of the live commits, oldest first."""
         return [json.loads(c.info) for c in self.live_commits(version)]
+
+
+BUCKETS = "buckets"
+
+
+class BucketedTable(VersionedTable):
+    """A versioned table split into hash buckets of a key; writes replace whole buckets.
+
+    An upsert rewrites only the buckets its keys fall into; every other
+    bucket keeps its files from earlier versions. Each commit lists the
+    buckets it replaced, so readers assemble the table from the newest
+    version of every bucket and a stopped write stays invisible.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: list[str], buckets: int = 64,
+                 bucket_by: list[str] | None = None):
+        super().__init__(spark, path)
+        self.key = list(key)
+        self.bucket_by = list(bucket_by or key)
+        self.buckets = buckets
+
+    def bucket(self, df: DataFrame) -> Column:
+        """Bucket number of each row: a hash of the ``bucket_by`` columns."""
+        return F.pmod(F.xxhash64(*[df[k] for k in self.bucket_by]),
+                      F.lit(self.buckets)).cast("int")
+
+    def replace_buckets(self, df: DataFrame, buckets: list[int], info: dict | None = None) -> int:
+        """Make ``df`` the whole content of ``buckets`` (its rows must fall into them)."""
+        batch = f"batch-{uuid.uuid4().hex}"
+        tagged = df.withColumn("_bucket", self.bucket(df))
+        tagged.write.mode("error").partitionBy("_bucket").parquet(f"{self.path}/data/{batch}")
+        written = self.spark.read.parquet(f"{self.path}/data/{batch}") \
+            .select("_bucket").distinct().collect() if self._has_files(batch) else []
+        meta = dict(info or {}, replaced=sorted(set(buckets)),
+                    present=sorted(r[0] for r in written))
+        return self._commit(BUCKETS, batch, df.schema, meta)
+
+    def _has_files(self, batch: str) -> bool:
+        try:
+            self.spark.read.parquet(f"{self.path}/data/{batch}").limit(1).count()
+            return True
+        except AnalysisException:
+            return False
+
+    def bucket_paths(self, version: int | None = None) -> dict[int, str]:
+        """Folder holding each non-empty bucket at ``version``."""
+        current: dict[int, str | None] = {}
+        for c in self.commits():
+            if version is not None and c.version > version:
+                break
+            if c.kind == REPLACE:
+                current = {}
+                if c.batch:
+                    raise ValueError("bucketed tables are written by replace_buckets only")
+            elif c.kind == BUCKETS:
+                info = json.loads(c.info)
+                for b in info["replaced"]:
+                    current[b] = (f"{self.path}/data/{c.batch}/_bucket={b}"
+                                  if b in info["present"] else None)
+        return {b: p for b, p in current.items() if p}
+
+    def read(self, version: int | None = None) -> DataFrame:
+        commits = [c for c in self.commits() if version is None or c.version <= version]
+        if not commits:
+            raise ValueError(f"table {self.path} has no version {version}")
+        schema = StructType.fromJson(json.loads(commits[-1].schema))
+        paths = list(self.bucket_paths(version).values())
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def upsert(self, updates: DataFrame, info: dict | None = None) -> int:
+        """Replace rows by key with ``updates`` (one row per key), touching only their buckets."""
+        touched = sorted(r[0] for r in updates.select(self.bucket(updates).alias("b"))
+                         .distinct().collect())
+        if not touched:
+            return self.version()
+        return self.replace_buckets(self._merged(touched, updates, updates), touched, info)
+
+    def replace_groups(self, rows: DataFrame, groups: DataFrame, info: dict | None = None) -> int:
+        """Replace every row whose key is in ``groups`` by ``rows`` (which may be fewer or more)."""
+        touched = sorted(r[0] for r in groups.select(self.bucket(groups).alias("b"))
+                         .distinct().collect())
+        if not touched:
+            return self.version()
+        return self.replace_buckets(self._merged(touched, groups, rows), touched, info)
+
+    def _merged(self, touched: list[int], keys: DataFrame, rows: DataFrame) -> DataFrame:
+        """New content of ``touched`` buckets: current rows not keyed in ``keys``, plus ``rows``."""
+        if not self.commits():
+            return rows
+        current = self.read()
+        current = current.filter(self.bucket(current).isin(touched))
+        return self._without(current, keys).unionByName(rows)
+
+    def _without(self, current: DataFrame, keys: DataFrame) -> DataFrame:
+        """Rows of ``current`` whose key is not in ``keys``; NULL key parts match NULL."""
+        renamed = keys.select(*[F.col(k).alias(f"_k_{k}") for k in self.key]).distinct()
+        cond = None
+        for k in self.key:
+            c = current[k].eqNullSafe(renamed[f"_k_{k}"])
+            cond = c if cond is None else cond & c
+        return current.join(renamed, cond, "left_anti")
