@@ -187,20 +187,42 @@ SALES_KEYS = ["cik", "company_name", "measure_description", "period_start_date",
               "period_end_date", "covered_qtrs", "product"]
 
 
+def sales_fact_rows(fact_docs: DataFrame) -> DataFrame:
+    """Net-sales facts passing every fact-side filter, typed: the join's fact side."""
+    return (_product_facts(fact_docs)
+            .withColumn("amount", F.col("value").try_cast("double"))
+            .filter((F.lower("measure_description") == NET_SALES)
+                    & F.col("qualifies")
+                    & F.col("covered_qtrs").isin(1, 4)
+                    & (F.col("amount") > 0))
+            .select("cik", "adsh", "measure_description", "amount",
+                    "period_start_date", "period_end_date", "covered_qtrs", "product"))
+
+
+def regular_index_rows(index_docs: DataFrame) -> DataFrame:
+    """Index rows of regular quarterly and annual filings: the join's index side."""
+    return (filing_index_view(index_docs)
+            .filter(F.col("form_type").isin(*REGULAR_FORMS))
+            .select("cik", "adsh", "company_name", "form_type", "filed_date"))
+
+
+def join_sales(facts: DataFrame, index: DataFrame) -> DataFrame:
+    """Pair typed sales facts with their regular index rows on (cik, adsh)."""
+    return facts.join(index, ["cik", "adsh"]).withColumnRenamed("amount", "value")
+
+
 def sales_candidates(fact_docs: DataFrame, index_docs: DataFrame) -> DataFrame:
     """Net-sales facts of regular filings that pass every filter, joined to their index row."""
-    facts = (_product_facts(fact_docs)
-             .withColumn("amount", F.col("value").try_cast("double"))
-             .filter((F.lower("measure_description") == NET_SALES)
-                     & F.col("qualifies")
-                     & F.col("covered_qtrs").isin(1, 4)
-                     & (F.col("amount") > 0))
-             .select("cik", "adsh", "measure_description", "amount",
-                     "period_start_date", "period_end_date", "covered_qtrs", "product"))
-    index = (filing_index_view(index_docs)
-             .filter(F.col("form_type").isin(*REGULAR_FORMS))
-             .select("cik", "adsh", "company_name", "form_type", "filed_date"))
-    return facts.join(index, ["cik", "adsh"]).withColumnRenamed("amount", "value")
+    return join_sales(sales_fact_rows(fact_docs), regular_index_rows(index_docs))
+
+
+def latest_of(candidates: DataFrame) -> DataFrame:
+    """Latest candidate per sales key: latest filing, then greater accession number, then value."""
+    latest = latest_per_key(candidates, SALES_KEYS, ["filed_date", "adsh", "value"],
+                            ["adsh", "form_type", "filed_date", "value"])
+    return latest.select("cik", "company_name", "adsh", "form_type", "filed_date",
+                         "measure_description", "value", "period_start_date",
+                         "period_end_date", "covered_qtrs", "product")
 
 
 def latest_sales_facts(fact_docs: DataFrame, index_docs: DataFrame) -> DataFrame:
@@ -209,11 +231,7 @@ def latest_sales_facts(fact_docs: DataFrame, index_docs: DataFrame) -> DataFrame
     The latest filing wins; ties go to the greater accession number, then
     the greater value.
     """
-    latest = latest_per_key(sales_candidates(fact_docs, index_docs), SALES_KEYS,
-                            ["filed_date", "adsh", "value"], ["adsh", "form_type", "filed_date", "value"])
-    return latest.select("cik", "company_name", "adsh", "form_type", "filed_date",
-                         "measure_description", "value", "period_start_date",
-                         "period_end_date", "covered_qtrs", "product")
+    return latest_of(sales_candidates(fact_docs, index_docs))
 
 
 def quarterly_values(facts: DataFrame) -> DataFrame:
