@@ -46,6 +46,18 @@ def as_timestamp(text: Column) -> Column:
 _END = "#end-of-wrapper#"
 
 
+def wrap_json_text(text: Column) -> Column:
+    """Parse ``text`` inside a wrapper array ending in a sentinel (see ``parse_json_text``)."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+
+
+def unwrap_json_text(wrapped: Column) -> Column:
+    """The parsed value from ``wrap_json_text``; SQL NULL unless the text was one JSON value."""
+    complete = ((F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END))
+                & (F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2))
+    return F.when(F.coalesce(complete, F.lit(False)), F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
 def parse_json_text(text: Column) -> Column:
     """Variant from JSON text; SQL NULL when the text is NULL or not valid JSON.
 
@@ -53,12 +65,10 @@ def parse_json_text(text: Column) -> Column:
     follows, so ``["a"] x`` would pass. The text is therefore parsed inside
     a wrapper array ending in a sentinel element: it is valid exactly when
     the wrapper parses to two elements, the second being the sentinel.
-    Surrounding white space is allowed.
+    Surrounding white space is allowed. Where the result is referenced more
+    than once, parse once with ``tessera.operators.pin.with_fields``.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
-    complete = ((F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END))
-                & (F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2))
-    return F.when(F.coalesce(complete, F.lit(False)), F.try_variant_get(wrapped, "$[0]", "variant"))
+    return unwrap_json_text(wrap_json_text(text))
 
 
 def compact_json(variant: Column) -> Column:

@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from tessera.functions.json import (
     DECIMAL_SHAPE, as_date, as_integer, as_timestamp, compact_json, has_only_key,
-    parse_json_text, string_fields)
+    parse_json_text, string_fields, unwrap_json_text, wrap_json_text)
 from tessera.functions.numeric import ratio
 from tessera.operators.latest import latest_per_key
+from tessera.operators.pin import with_columns_once, with_fields
 from tessera.sources.tables import read_table
 
 INDEX_KEYS = ["CIK", "COMPANY_NAME", "EIN", "ADSH", "TIMESTAMP_ACCEPTED", "FILED_DATE",
@@ -44,40 +45,44 @@ DEFAULT_CIK = "0004071993"
 
 def filing_index_view(docs: DataFrame) -> DataFrame:
     """Nine typed columns per filing index document, one row per document."""
-    f = string_fields(F.col("v"), INDEX_KEYS).alias("f")
-    return docs.select("source_file", "element_no", f).select(
+    f = with_fields(docs, string_fields(F.col("v"), INDEX_KEYS), ["source_file", "element_no"])
+    return f.select(
         "source_file", "element_no",
-        F.col("f.CIK").alias("cik"),
-        F.col("f.COMPANY_NAME").alias("company_name"),
-        as_integer(F.col("f.EIN")).alias("ein"),
-        F.col("f.ADSH").alias("adsh"),
-        as_timestamp(F.col("f.TIMESTAMP_ACCEPTED")).alias("timestamp_accepted"),
-        as_date(F.col("f.FILED_DATE")).alias("filed_date"),
-        F.col("f.FORM_TYPE").alias("form_type"),
-        F.col("f.FISCAL_PERIOD").alias("fiscal_period"),
-        F.col("f.FISCAL_YEAR").alias("fiscal_year"),
+        F.col("CIK").alias("cik"),
+        F.col("COMPANY_NAME").alias("company_name"),
+        as_integer(F.col("EIN")).alias("ein"),
+        F.col("ADSH").alias("adsh"),
+        as_timestamp(F.col("TIMESTAMP_ACCEPTED")).alias("timestamp_accepted"),
+        as_date(F.col("FILED_DATE")).alias("filed_date"),
+        F.col("FORM_TYPE").alias("form_type"),
+        F.col("FISCAL_PERIOD").alias("fiscal_period"),
+        F.col("FISCAL_YEAR").alias("fiscal_year"),
     )
 
 
 def _fact_columns(docs: DataFrame) -> DataFrame:
-    """Typed fact columns plus ``metadata_v``, the parsed metadata as a variant."""
-    f = string_fields(F.col("v"), FACT_KEYS).alias("f")
-    return docs.select("source_file", "element_no", f).select(
+    """Typed fact columns plus ``metadata_v``, the parsed metadata as a variant.
+
+    The document and its embedded metadata text are each parsed once.
+    """
+    f = with_fields(docs, string_fields(F.col("v"), FACT_KEYS), ["source_file", "element_no"])
+    f = with_columns_once(f, {"_meta": wrap_json_text(F.col("METADATA"))})
+    return f.select(
         "source_file", "element_no",
-        F.col("f.VARIABLE").alias("variable"),
-        F.col("f.CIK").alias("cik"),
-        F.col("f.ADSH").alias("adsh"),
-        F.col("f.MEASURE_DESCRIPTION").alias("measure_description"),
-        F.col("f.TAG").alias("tag"),
-        F.col("f.TAG_VERSION").alias("tag_version"),
-        F.col("f.UNIT_OF_MEASURE").alias("unit_of_measure"),
-        F.col("f.VALUE").alias("value"),
-        as_integer(F.col("f.REPORT")).alias("report"),
-        F.col("f.STATEMENT").alias("statement"),
-        as_date(F.col("f.PERIOD_START_DATE")).alias("period_start_date"),
-        as_date(F.col("f.PERIOD_END_DATE")).alias("period_end_date"),
-        as_integer(F.col("f.COVERED_QTRS")).alias("covered_qtrs"),
-        parse_json_text(F.col("f.METADATA")).alias("metadata_v"),
+        F.col("VARIABLE").alias("variable"),
+        F.col("CIK").alias("cik"),
+        F.col("ADSH").alias("adsh"),
+        F.col("MEASURE_DESCRIPTION").alias("measure_description"),
+        F.col("TAG").alias("tag"),
+        F.col("TAG_VERSION").alias("tag_version"),
+        F.col("UNIT_OF_MEASURE").alias("unit_of_measure"),
+        F.col("VALUE").alias("value"),
+        as_integer(F.col("REPORT")).alias("report"),
+        F.col("STATEMENT").alias("statement"),
+        as_date(F.col("PERIOD_START_DATE")).alias("period_start_date"),
+        as_date(F.col("PERIOD_END_DATE")).alias("period_end_date"),
+        as_integer(F.col("COVERED_QTRS")).alias("covered_qtrs"),
+        unwrap_json_text(F.col("_meta")).alias("metadata_v"),
     )
 
 
@@ -122,10 +127,9 @@ def metadata_key_filter(docs: DataFrame) -> DataFrame:
 
 def fact_document_validation(docs: DataFrame) -> DataFrame:
     """Fact documents a typed reader cannot use, with the first failing check."""
-    parsed = parse_json_text(F.col("v"))
-    f = string_fields(F.col("v"), FACT_KEYS)
-    checked = docs.select("source_file", "element_no",
-                          parsed.alias("p"), f.alias("f"))
+    checked = with_columns_once(
+        docs.select("source_file", "element_no", "v"),
+        {"p": parse_json_text(F.col("v")), "f": string_fields(F.col("v"), FACT_KEYS)})
     required = ["CIK", "ADSH", "MEASURE_DESCRIPTION", "VALUE", "PERIOD_END_DATE", "COVERED_QTRS"]
     missing = F.lit(False)
     for key in required:
@@ -142,8 +146,10 @@ def fact_document_validation(docs: DataFrame) -> DataFrame:
               .when(~F.col("f.VALUE").rlike(DECIMAL_SHAPE), "bad value")
               .when(bad_date("PERIOD_START_DATE") | bad_date("PERIOD_END_DATE"), "bad date")
               .when(metadata.isNotNull() & parse_json_text(metadata).isNull(), "bad metadata"))
-    return (checked.select("source_file", "element_no", reason.alias("reason"))
-            .filter(F.col("reason").isNotNull()))
+    return (with_columns_once(checked.select("source_file", "element_no", "p", "f"),
+                              {"reason": reason})
+            .filter(F.col("reason").isNotNull())
+            .select("source_file", "element_no", "reason"))
 
 
 def filing_fact_dedup(docs: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     # Streaming state (latest value per key) grows with the data; RocksDB
     # keeps it on local disk instead of the executor heap.
     "spark.sql.streaming.stateStore.providerClass":
