@@ -24,6 +24,7 @@ from tessera.functions.json import (
     parse_json_text, string_fields, unwrap_json_text, wrap_json_text)
 from tessera.functions.numeric import ratio
 from tessera.operators.latest import latest_per_key
+from tessera.operators.parallel import spread
 from tessera.operators.pin import with_columns_once, with_fields
 from tessera.sources.tables import read_table
 
@@ -45,7 +46,8 @@ DEFAULT_CIK = "0004071993"
 
 def filing_index_view(docs: DataFrame) -> DataFrame:
     """Nine typed columns per filing index document, one row per document."""
-    f = with_fields(docs, string_fields(F.col("v"), INDEX_KEYS), ["source_file", "element_no"])
+    f = with_fields(spread(docs), string_fields(F.col("v"), INDEX_KEYS),
+                    ["source_file", "element_no"])
     return f.select(
         "source_file", "element_no",
         F.col("CIK").alias("cik"),
@@ -65,7 +67,8 @@ def _fact_columns(docs: DataFrame) -> DataFrame:
 
     The document and its embedded metadata text are each parsed once.
     """
-    f = with_fields(docs, string_fields(F.col("v"), FACT_KEYS), ["source_file", "element_no"])
+    f = with_fields(spread(docs), string_fields(F.col("v"), FACT_KEYS),
+                    ["source_file", "element_no"])
     f = with_columns_once(f, {"_meta": wrap_json_text(F.col("METADATA"))})
     return f.select(
         "source_file", "element_no",
@@ -128,7 +131,7 @@ def metadata_key_filter(docs: DataFrame) -> DataFrame:
 def fact_document_validation(docs: DataFrame) -> DataFrame:
     """Fact documents a typed reader cannot use, with the first failing check."""
     checked = with_columns_once(
-        docs.select("source_file", "element_no", "v"),
+        spread(docs.select("source_file", "element_no", "v")),
         {"p": parse_json_text(F.col("v")), "f": string_fields(F.col("v"), FACT_KEYS)})
     required = ["CIK", "ADSH", "MEASURE_DESCRIPTION", "VALUE", "PERIOD_END_DATE", "COVERED_QTRS"]
     missing = F.lit(False)
