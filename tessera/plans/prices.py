@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numeric import micros_between, ratio
 from tessera.operators.latest import latest_per_key
+from tessera.operators.sequence import (DEFAULT_MAX_GROUP_ROWS, FRAME_COUNT, FRAME_SUM, PREV,
+                                        framed_values)
 from tessera.sources.tables import read_table
 
 # Variable names used in the feed.
@@ -40,42 +42,46 @@ def _listed_series(series: DataFrame, companies: DataFrame, variable: str) -> Da
     return rows.join(meta, rows["ticker"] == meta["primary_ticker"], "inner")
 
 
-def _ticker_order() -> Window:
-    # Ascending sorts put NULLs first, which is the order wanted for value
-    # and company_name; the trailing keys only break ties between repeats.
-    return Window.partitionBy("primary_ticker").orderBy(
-        "date", "loaded_at", "value", "company_name")
+TREND_ORDER = ["date", "loaded_at", "value", "company_name"]
 
 
-def price_trend(series: DataFrame, companies: DataFrame, rows: int = 5) -> DataFrame:
+def price_trend(series: DataFrame, companies: DataFrame, rows: int = 5,
+                max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
     """Closing price, its ratio to the previous close and its ``rows``-row average.
 
-    One output row per joined (price row, company row) pair. The ratio is a
-    plain ratio (no ``- 1``); "five day" means five rows, so calendar gaps
-    are ignored and the first rows average fewer values.
+    One output row per joined (price row, company row) pair, ordered per
+    ticker by date, arrival, value and company name (NULLs first). The ratio
+    is a plain ratio (no ``- 1``); "five day" means five rows, so calendar
+    gaps are ignored and the first rows average fewer values. A ticker with
+    more than ``max_group_rows`` rows is windowed per calendar year with the
+    year boundaries stitched together (``tessera.operators.sequence``).
     """
-    w = _ticker_order()
     joined = _listed_series(series, companies, CLOSE)
-    return joined.select(
+    framed = framed_values(joined, ["primary_ticker"], TREND_ORDER, "value", rows - 1,
+                           F.year("date"), max_group_rows)
+    return framed.select(
         "primary_ticker",
         "company_name",
         "date",
         F.col("value").alias("post_market_close"),
-        ratio(F.col("value"), F.lag("value", 1).over(w)).alias("daily_return"),
-        F.avg("value").over(w.rowsBetween(-(rows - 1), 0)).alias("five_day_moving_avg_price"),
+        ratio(F.col("value"), F.col(PREV)).alias("daily_return"),
+        F.try_divide(F.col(FRAME_SUM), F.col(FRAME_COUNT).cast("double"))
+        .alias("five_day_moving_avg_price"),
     )
 
 
-def volume_change(series: DataFrame, companies: DataFrame) -> DataFrame:
+def volume_change(series: DataFrame, companies: DataFrame,
+                  max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
     """Daily exchange volume and its ratio to the previous row's volume, per listed ticker."""
-    w = _ticker_order()
     joined = _listed_series(series, companies, VOLUME)
-    return joined.select(
+    framed = framed_values(joined, ["primary_ticker"], TREND_ORDER, "value", 0,
+                           F.year("date"), max_group_rows)
+    return framed.select(
         "primary_ticker",
         "company_name",
         "date",
         F.col("value").alias("nasdaq_volume"),
-        ratio(F.col("value"), F.lag("value", 1).over(w)).alias("volume_change"),
+        ratio(F.col("value"), F.col(PREV)).alias("volume_change"),
     )
 
 

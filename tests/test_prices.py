@@ -88,3 +88,39 @@ def test_approx_active_tickers_error(spark, sf001, odd):
         assert set(got) == set(exact)
         for day, n in exact.items():
             assert abs(got[day] - n) <= (1 if n < 30 else 0.03 * n), (day, got[day], n)
+
+
+@pytest.mark.parametrize("root_name", ["sf0.01", "odd"])
+def test_year_chunked_windows_match_single_window(spark, root_name):
+    import os
+    root = os.path.join(os.environ["TEST_DATA_DIR"], root_name)
+    series = read_table(spark, root, "price_series")
+    companies = read_table(spark, root, "companies")
+    # max_group_rows=0 forces every ticker through the chunked path.
+    for fn in (prices.price_trend, prices.volume_change):
+        chunked = fn(series, companies, max_group_rows=0)
+        whole = fn(series, companies, max_group_rows=10**12)
+        from tests.oracle import rows_of
+        assert rows_of(chunked.collect()) == rows_of(whole.collect())
+
+
+def test_chunked_windows_with_sparse_years(spark):
+    # Made-up closes: some years hold fewer rows than the five-row frame, one
+    # value is NULL and one date repeats with a correction.
+    import datetime as dt
+    rows = []
+    values = iter([3.0, 5.0, None, 8.0, 1.0, 2.0, 4.0, 7.0, 9.0, 6.0, 10.0, 11.0])
+    for year, days in [(2019, 1), (2020, 2), (2021, 1), (2022, 5), (2023, 1), (2024, 2)]:
+        for d in range(days):
+            rows.append(("AAA", "Post-Market Close", dt.date(year, 3, 1 + d), next(values),
+                         dt.datetime(year, 3, 1 + d, 1)))
+    rows.append(("AAA", "Post-Market Close", dt.date(2022, 3, 2), 12.0, dt.datetime(2022, 4, 1)))
+    series = spark.createDataFrame(
+        rows, "ticker string, variable_name string, date date, value double, loaded_at timestamp_ntz")
+    companies = spark.createDataFrame([("AAA", "Acme"), ("AAA", "Acme B")],
+                                      "primary_ticker string, company_name string")
+    from tests.oracle import rows_of
+    chunked = prices.price_trend(series, companies, max_group_rows=0).collect()
+    whole = prices.price_trend(series, companies, max_group_rows=10**12).collect()
+    assert len(chunked) == 2 * len(rows)
+    assert rows_of(chunked) == rows_of(whole)
