@@ -143,7 +143,8 @@ def price_late_arrivals(series: DataFrame, threshold_days: int = 3) -> DataFrame
     )
 
 
-def price_gap_days(series: DataFrame, min_days: int = 3) -> DataFrame:
+def price_gap_days(series: DataFrame, min_days: int = 3,
+                   max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
     """Runs of at least ``min_days`` trading days without a close, inside a ticker's close span.
 
     Trading days are the distinct dates of the whole feed. They are numbered
@@ -156,10 +157,11 @@ def price_gap_days(series: DataFrame, min_days: int = 3) -> DataFrame:
     closes = (series.filter(F.col("variable_name") == CLOSE)
               .select("ticker", "date").distinct()
               .join(numbered, "date"))
-    w = Window.partitionBy("ticker").orderBy("day_no")
-    gaps = closes.select(
+    framed = framed_values(closes, ["ticker"], ["day_no"], "day_no", 0, F.year("date"),
+                           max_group_rows)
+    gaps = framed.select(
         "ticker",
-        (F.lag("day_no", 1).over(w) + 1).alias("start_no"),
+        (F.col(PREV) + 1).alias("start_no"),
         (F.col("day_no") - 1).alias("end_no"),
     ).filter(F.col("end_no") - F.col("start_no") + 1 >= min_days)
     starts = numbered.select(F.col("day_no").alias("start_no"), F.col("date").alias("gap_start"))
@@ -198,11 +200,11 @@ def price_rolling_volatility(series: DataFrame, window_rows: int = 20) -> DataFr
         F.stddev_samp("log_return").over(w.rowsBetween(-(window_rows - 1), 0)).alias("rolling_vol_20"))
 
 
-def price_ratios(series: DataFrame) -> DataFrame:
+def price_ratios(series: DataFrame, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
     """Close-to-close ratios per ticker over the current closes: (ticker, date, ratio)."""
-    w = Window.partitionBy("ticker").orderBy("date")
-    return (current_closes(series)
-            .select("ticker", "date", ratio(F.col("close"), F.lag("close", 1).over(w)).alias("ratio"))
+    framed = framed_values(current_closes(series), ["ticker"], ["date"], "close", 0,
+                           F.year("date"), max_group_rows)
+    return (framed.select("ticker", "date", ratio(F.col("close"), F.col(PREV)).alias("ratio"))
             .filter(F.col("ratio").isNotNull()))
 
 

@@ -124,3 +124,11 @@ def test_chunked_windows_with_sparse_years(spark):
     whole = prices.price_trend(series, companies, max_group_rows=10**12).collect()
     assert len(chunked) == 2 * len(rows)
     assert rows_of(chunked) == rows_of(whole)
+
+
+def test_chunked_gaps_and_ratios_match(spark, sf001):
+    from tests.oracle import rows_of
+    series = read_table(spark, sf001, "price_series")
+    for fn in (prices.price_gap_days, prices.price_ratios):
+        assert rows_of(fn(series, max_group_rows=0).collect()) == \
+            rows_of(fn(series, max_group_rows=10**12).collect())
