@@ -34,7 +34,7 @@ statement) at once:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SUCCESS = "SUCCESS"
@@ -81,24 +81,30 @@ def table_status(log: DataFrame, points: DataFrame) -> DataFrame:
 
     ``points`` has columns ``point, database_name, table_name, at_seq``.
     Returns them with ``exists``, ``dropped``, ``start_seq``, ``start_type``
-    and ``source_table``.
+    and ``source_table``. Points and the table's events are merged in seq
+    order and the last event and last start are carried forward: a window
+    over statements (not rows), linear in the log's length.
     """
-    ev = table_events(log).alias("e")
-    p = points.alias("p")
-    matched = p.join(ev, (F.col("p.database_name") == F.col("e.database_name"))
-                     & (F.col("p.table_name") == F.col("e.table_name"))
-                     & (F.col("e.seq") <= F.col("p.at_seq")), "left")
-    is_start = F.col("e.query_type").isin(*START_TYPES)
-    agg = matched.groupBy("p.point", "p.database_name", "p.table_name", "p.at_seq").agg(
-        F.max(F.struct(F.col("e.seq"), F.col("e.query_type"))).alias("last"),
-        F.max(F.when(is_start, F.struct(F.col("e.seq").alias("seq"),
-                                        F.col("e.query_type").alias("query_type"),
-                                        F.col("e.source_table").alias("source_table"))))
-        .alias("start"))
-    return agg.select(
+    ev = table_events(log).select(
+        "database_name", "table_name", F.col("seq").alias("_s"), F.lit(0).alias("_k"),
+        "query_type", "source_table", F.lit(None).cast("string").alias("point"),
+        F.lit(None).cast("bigint").alias("at_seq"))
+    pts = points.select(
+        "database_name", "table_name", F.col("at_seq").alias("_s"), F.lit(1).alias("_k"),
+        F.lit(None).cast("string").alias("query_type"),
+        F.lit(None).cast("string").alias("source_table"), "point", "at_seq")
+    w = (Window.partitionBy("database_name", "table_name").orderBy("_s", "_k")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    is_start = F.col("query_type").isin(*START_TYPES)
+    carried = ev.unionByName(pts).select(
+        "*",
+        F.last("query_type", ignorenulls=True).over(w).alias("_last"),
+        F.last(F.when(is_start, F.struct(F.col("_s").alias("seq"), "query_type", "source_table")),
+               ignorenulls=True).over(w).alias("start"))
+    return carried.filter(F.col("_k") == 1).select(
         "point", "database_name", "table_name", "at_seq",
         F.col("start").isNotNull().alias("exists"),
-        F.coalesce(F.col("last.query_type") == "DROP", F.lit(False)).alias("dropped"),
+        F.coalesce(F.col("_last") == "DROP", F.lit(False)).alias("dropped"),
         F.col("start.seq").alias("start_seq"),
         F.col("start.query_type").alias("start_type"),
         F.col("start.source_table").alias("source_table"))

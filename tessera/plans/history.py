@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tessera.operators.history import (
     STATE_COLUMNS, VALUE_COLUMNS, counting_changes, counting_statements, end_points,
     known_tables, last_seq, live_points, point_id, state_at, table_events, table_status)
+from tessera.operators.intervals import interval_join
 from tessera.operators.versioned import VersionedTable
 from tessera.session import fresh_dir
 from tessera.sources.tables import read_table
@@ -168,13 +169,16 @@ def table_row_counts_over_time(log: DataFrame, changes: DataFrame) -> DataFrame:
         "CREATE_TABLE", "TRUNCATE_TABLE", "CREATE_TABLE_AS_SELECT", "CLONE"))
         .select("database_name", "table_name", F.col("seq").alias("epoch"),
                 F.col("query_type").alias("start_type")))
-    ch = counting_changes(log, changes).alias("c")
-    st = F.broadcast(starts).alias("s")
-    epoch_of = (ch.join(st, (F.col("c.database_name") == F.col("s.database_name"))
-                        & (F.col("c.table_name") == F.col("s.table_name"))
-                        & (F.col("s.epoch") <= F.col("c.seq")))
-                .groupBy("c.database_name", "c.table_name", "c.seq", "c.row_id", "c.change_type")
-                .agg(F.max("s.epoch").alias("epoch")))
+    # Epochs as [start, next start) intervals of seq; the last one runs past the log's end.
+    ends = last_seq(log)
+    nxt = Window.partitionBy("database_name", "table_name").orderBy("epoch")
+    epochs = (starts.join(ends, "database_name")
+              .select("database_name", "table_name", "epoch",
+                      F.coalesce(F.lead("epoch").over(nxt), F.col("end_seq") + 1).alias("_end")))
+    epoch_of = interval_join(
+        counting_changes(log, changes).select("database_name", "table_name", "seq", "row_id",
+                                              "change_type"),
+        epochs, ["database_name", "table_name"], "seq", "epoch", "_end").drop("_end")
     # Rows a clone epoch starts with: the source at the clone statement.
     clone_starts = starts.filter(F.col("start_type") == "CLONE")
     base_points = clone_starts.select(
