@@ -6,6 +6,8 @@ read one column and aggregate it by file.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,3 +55,60 @@ STAGE_PATTERN_MATCH_SQL = """
 SELECT DISTINCT file_name FROM staged_company_lines
 WHERE regexp_full_match(file_name, '.*csv.*')
 """
+
+
+def list_files(spark: SparkSession, root: str, pattern: str | None = None) -> DataFrame:
+    """Files under ``root`` as (file_name, length, last_modified), names relative to ``root``.
+
+    Spark's binary-file source lists the files; only the path, size and
+    modification time are selected, so no file content is read. With a
+    ``pattern``, only names the regular expression matches in full are kept.
+    """
+    bare = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//)?", "", root.rstrip("/")).lstrip("/")
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+             .select(F.regexp_extract("path", re.escape(bare) + "/(.*)$", 1).alias("file_name"),
+                     "length", F.col("modificationTime").cast("timestamp_ntz")
+                     .alias("last_modified")))
+    return files if pattern is None else files.filter(full_match(F.col("file_name"), pattern))
+
+
+COMPRESSED = r"\.(gz|bz2|deflate|zst|lz4|snappy)$"
+
+
+def read_stage_lines(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
+    """Staged text files (compressed or not) as one row per physical line.
+
+    Returns (file_name, line_no, line, last_modified) with 1-based line
+    numbers; lines end at ``\n`` only, so a carriage return stays data. A
+    compressed file is read by a single task in file order, so a line's
+    number is its per-task increasing id minus the file's first id, plus
+    one (the per-file first id is a small aggregate joined back). An
+    uncompressed file could be split across tasks, so it is read whole and
+    split into numbered lines instead.
+    """
+    bare = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//)?", "", root.rstrip("/")).lstrip("/")
+
+    def reader():
+        return spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", glob)
+
+    def name(meta):
+        return F.regexp_extract(meta.file_path, re.escape(bare) + "/(.*)$", 1)
+
+    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    packed = (reader().text(root, lineSep="\n").select("value", "_metadata")
+              .filter(F.col("_metadata.file_name").rlike(COMPRESSED))
+              .select(name(F.col("_metadata")).alias("file_name"),
+                      F.monotonically_increasing_id().alias("_id"),
+                      F.col("value").alias("line"), modified.alias("last_modified")))
+    first = packed.groupBy("file_name").agg(F.min("_id").alias("_first"))
+    packed = packed.join(first, "file_name").select(
+        "file_name", (F.col("_id") - F.col("_first") + 1).alias("line_no"), "line",
+        "last_modified")
+    whole = (reader().text(root, wholetext=True).select("value", "_metadata")
+             .filter(~F.col("_metadata.file_name").rlike(COMPRESSED))
+             .select(name(F.col("_metadata")).alias("file_name"), modified.alias("last_modified"),
+                     F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n"))
+                     .alias("_pos", "line"))
+             .select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line",
+                     "last_modified"))
+    return packed.unionByName(whole)
