@@ -251,6 +251,31 @@ class LabHistory:
             self.change_table.append(changes.select(*CHANGE_COLUMNS), {"op": "changes"})
         self.log_table.append(statements.select(*LOG_COLUMNS), {"op": "statements"})
 
+    def expired_before(self) -> dict[str, int]:
+        """Per database, the seq before which history has been compacted away."""
+        out: dict[str, int] = {}
+        for info in self.log_table.infos():
+            out.update(info.get("expired", {}))
+        return out
+
+    def state(self, points: DataFrame) -> DataFrame:
+        """Rows of each point (see ``state_at``); raises for points before an expiry cutoff."""
+        cutoffs = self.expired_before()
+        if cutoffs:
+            bounds = self.spark.createDataFrame(list(cutoffs.items()),
+                                                "database_name string, expired_at bigint")
+            early = (points.join(bounds, "database_name")
+                     .filter(F.col("at_seq") < F.col("expired_at")).limit(1).collect())
+            if early:
+                raise ValueError(f"history of {early[0].database_name} before seq "
+                                 f"{early[0].expired_at} has expired")
+        return state_at(self.log(), self.changes(), points)
+
+    def replace(self, log: DataFrame, changes: DataFrame, info: dict) -> None:
+        """Replace the whole history (changes first, log last) in two commits."""
+        self.change_table.overwrite(changes.select(*CHANGE_COLUMNS), info)
+        self.log_table.overwrite(log.select(*LOG_COLUMNS), info)
+
 
 def _new_statements(targets: DataFrame, query_type: str, text: Column, table: str,
                     source: str | None = None) -> DataFrame:
@@ -405,6 +430,46 @@ def apply_table_undrop(store: LabHistory) -> DataFrame:
         "database_name", "table_name", *STATE_COLUMNS)
 
 
+def apply_drop(store: LabHistory, table: str = COMPANY_TABLE) -> None:
+    """Log a DROP of ``table`` in every database where it exists; its rows stay in history."""
+    log = store.log()
+    points = last_seq(log).select(point_id("database_name").alias("point"), "database_name",
+                                  F.lit(table).alias("table_name"),
+                                  F.col("end_seq").alias("at_seq"))
+    seqs = _next_seq(log).join(live_points(log, points).select("database_name"), "database_name")
+    store.record(_new_statements(seqs, "DROP", F.lit(f"DROP TABLE {table};"), table))
+
+
+def apply_history_expire(store: LabHistory, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Compact history at ``cutoff``; reads of earlier states fail afterwards.
+
+    Every table live at the cutoff restarts there from its BASE rows (a clone
+    keeps its rows, so it no longer needs its source's older history);
+    statements and changes after the cutoff are kept. Tables dropped before
+    the cutoff can no longer be undropped.
+    """
+    log, changes = store.log(), store.changes()
+    b = seq_as_of(log, cutoff)
+    compacted = history_expire(log, changes, cutoff)
+    live = live_points(log, tables_at(log, b))
+    starts = live.select(
+        F.expr("uuid()").alias("query_id"), F.col("at_seq").alias("seq"),
+        F.lit(None).cast("bigint").alias("session_id"), "database_name",
+        F.lit("tessera").alias("user_name"), F.lit(cutoff).alias("start_time"),
+        F.lit(cutoff).alias("end_time"), F.lit("CREATE_TABLE").alias("query_type"),
+        F.concat(F.lit("BASE "), F.col("table_name")).alias("query_text"), "table_name",
+        F.lit(None).cast("string").alias("source_table"), F.lit("SUCCESS").alias("execution_status"),
+        F.lit(None).cast("bigint").alias("rows_affected"))
+    kept_log = (log.join(b, "database_name", "left")
+                .filter(F.col("at_seq").isNull() | (F.col("seq") > F.col("at_seq")))
+                .select(*LOG_COLUMNS))
+    untouched = changes.join(b, "database_name", "left_anti").select(*CHANGE_COLUMNS)
+    cut = {r.database_name: r.at_seq for r in b.collect()}
+    store.replace(kept_log.unionByName(starts), compacted.unionByName(untouched),
+                  {"op": "expire", "expired": cut})
+    return compacted
+
+
 def history_expire(log: DataFrame, changes: DataFrame,
                    cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """History compacted at ``cutoff``: one BASE version per live row, later changes kept."""
@@ -466,7 +531,8 @@ def table_row_counts_over_time_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def history_expire_job(spark: SparkSession, root: str) -> DataFrame:
-    return history_expire(*_history(spark, root))
+    """Compact a copy of the lab history at the default cutoff; returns the compacted rows."""
+    return apply_history_expire(_store(spark, root, "lab-expire"))
 
 
 def update_column_job(spark: SparkSession, root: str) -> DataFrame:

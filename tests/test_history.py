@@ -202,3 +202,36 @@ SQL_CASES = [
 def test_matches_reference_sql(spark, sf001, odd, name, job, sql):
     for root in (sf001, odd):
         assert_same(job(spark, root), sql, root)
+
+
+def test_expire_keeps_later_states_and_blocks_earlier_reads(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+    log = read_table(spark, sf001, "statement_log")
+    changes = read_table(spark, sf001, "table_changes")
+    store = history.LabHistory.seeded(spark, str(tmp_path), log, changes)
+    before_end = counter(history.table_current_state(log, changes).collect())
+    b = {r.database_name: r.at_seq
+         for r in history.seq_as_of(log, history.DEFAULT_CUTOFF).collect()}
+    history.apply_history_expire(store)
+    assert counter(history.table_current_state(store.log(), store.changes()).collect()) == \
+        before_end
+    # Every later statement sees the same table states as before compaction.
+    later = (history.counting_statements(log).filter(F.col("table_name").isNotNull())
+             .select(F.col("query_id").alias("point"), "database_name", "table_name",
+                     F.col("seq").alias("at_seq")))
+    later_rows = [r for r in later.collect() if r.database_name in b and r.at_seq > b[r.database_name]]
+    pts = spark.createDataFrame(later_rows, later.schema)
+    assert counter(store.state(pts).collect()) == counter(
+        history.state_at(log, changes, pts).collect())
+    early = [r for r in later.collect() if r.database_name in b and r.at_seq < b[r.database_name]]
+    if early:
+        with pytest.raises(ValueError):
+            store.state(spark.createDataFrame(early[:1], later.schema))
+    # A drop logged through the store hides the company table until undropped.
+    history.apply_drop(store)
+    state = history.table_current_state(store.log(), store.changes()).collect()
+    assert not [r for r in state if r.table_name == history.COMPANY_TABLE]
+    history.apply_table_undrop(store)
+    state = history.table_current_state(store.log(), store.changes()).collect()
+    assert counter(r for r in state if r.table_name == history.COMPANY_TABLE) == counter(
+        r for r in before_end if r[1] == history.COMPANY_TABLE)
