@@ -474,6 +474,29 @@ def next_quarter_sales_forecast(fact_docs: DataFrame, index_docs: DataFrame) ->
                       F.col("quarters_used").cast("bigint").alias("quarters_used"))
 
 
+def filings_per_filer_year(index_docs: DataFrame) -> DataFrame:
+    """Per filer and fiscal year: filings by kind and the span of their filing dates.
+
+    Counts distinct accession numbers, so repeated index documents count once.
+    """
+    idx = (filing_index_view(index_docs)
+           .filter(F.col("cik").isNotNull() & F.col("adsh").isNotNull())
+           .select("cik", "fiscal_year", "adsh", "form_type", "filed_date"))
+    form = F.col("form_type")
+
+    def count_of(cond):
+        return F.count_distinct(F.when(cond, F.col("adsh")))
+
+    return idx.groupBy("cik", "fiscal_year").agg(
+        count_of(form == "10-K").alias("annual_reports"),
+        count_of(form == "10-Q").alias("quarterly_reports"),
+        count_of(form.endswith("/A")).alias("amendments"),
+        count_of(form == "8-K").alias("current_reports"),
+        F.count_distinct("adsh").alias("filings"),
+        F.min("filed_date").alias("first_filed"),
+        F.max("filed_date").alias("last_filed"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over the raw tables under ``root``
 
@@ -564,6 +587,10 @@ def approx_distinct_products_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_distinct_products(read_table(spark, root, "filing_fact_docs"))
 
 
+def filings_per_filer_year_job(spark: SparkSession, root: str) -> DataFrame:
+    return filings_per_filer_year(read_table(spark, root, "filing_index_docs"))
+
+
 def next_quarter_sales_forecast_job(spark: SparkSession, root: str) -> DataFrame:
     return next_quarter_sales_forecast(*_docs(spark, root))
 
@@ -818,3 +845,16 @@ SELECT cik, lower(measure_description) AS measure_key,
 FROM f WHERE cik IS NOT NULL AND measure_description IS NOT NULL
 GROUP BY ALL HAVING count(DISTINCT measure_description) >= 2
 """
+
+FILINGS_PER_FILER_YEAR_SQL = """
+WITH i AS (""" + _INDEX_VIEW_BODY + """)
+SELECT cik, fiscal_year,
+       count(DISTINCT adsh) FILTER (WHERE form_type = '10-K') AS annual_reports,
+       count(DISTINCT adsh) FILTER (WHERE form_type = '10-Q') AS quarterly_reports,
+       count(DISTINCT adsh) FILTER (WHERE ends_with(form_type, '/A')) AS amendments,
+       count(DISTINCT adsh) FILTER (WHERE form_type = '8-K') AS current_reports,
+       count(DISTINCT adsh) AS filings,
+       min(filed_date) AS first_filed, max(filed_date) AS last_filed
+FROM i WHERE cik IS NOT NULL AND adsh IS NOT NULL
+GROUP BY cik, fiscal_year
+"""

@@ -246,6 +246,26 @@ def price_company_join_coverage(series: DataFrame, companies: DataFrame) -> Data
                     F.coalesce("company_rows", F.lit(0)).cast("bigint").alias("company_rows")))
 
 
+def price_bar_inconsistencies(series: DataFrame) -> DataFrame:
+    """Daily bars whose current figures contradict each other.
+
+    A bar is flagged when its high is below its low, or its open or close
+    lies outside [low, high]; only figures that are present are compared.
+    ``issue`` names the first contradiction in that order.
+    """
+    bars = daily_bars_wide(series)
+    low, high = F.col("low"), F.col("high")
+
+    def outside(c):
+        return (c < low) | (c > high)
+
+    issue = (F.when(high < low, "high below low")
+             .when(outside(F.col("open")), "open outside range")
+             .when(outside(F.col("close")), "close outside range"))
+    return (bars.select("ticker", "date", "open", "high", "low", "close", issue.alias("issue"))
+            .filter(F.col("issue").isNotNull()))
+
+
 # ---------------------------------------------------------------------------
 # Jobs: read the raw tables under ``root`` and run one analysis.
 
@@ -297,6 +317,10 @@ def approx_daily_active_tickers_job(spark: SparkSession, root: str) -> DataFrame
     return approx_daily_active_tickers(read_table(spark, root, "price_series"))
 
 
+def price_bar_inconsistencies_job(spark: SparkSession, root: str) -> DataFrame:
+    return price_bar_inconsistencies(read_table(spark, root, "price_series"))
+
+
 def price_company_join_coverage_job(spark: SparkSession, root: str) -> DataFrame:
     return price_company_join_coverage(*_tables(spark, root, "price_series", "companies"))
 
@@ -415,3 +439,15 @@ SELECT p.ticker, count(*) AS price_rows,
        (SELECT count(*) FROM companies c WHERE c.primary_ticker = p.ticker) AS company_rows
 FROM price_series p GROUP BY p.ticker
 """
+
+PRICE_BAR_INCONSISTENCIES_SQL = """
+WITH bars AS (""" + DAILY_BARS_WIDE_SQL + """)
+SELECT ticker, date, open, high, low, close,
+       CASE WHEN high < low THEN 'high below low'
+            WHEN open < low OR open > high THEN 'open outside range'
+            WHEN close < low OR close > high THEN 'close outside range' END AS issue
+FROM bars
+WHERE (CASE WHEN high < low THEN 'high below low'
+            WHEN open < low OR open > high THEN 'open outside range'
+            WHEN close < low OR close > high THEN 'close outside range' END) IS NOT NULL
+"""

@@ -36,6 +36,22 @@ def stage_file_listing_job(spark: SparkSession, root: str) -> DataFrame:
     return stage_file_listing(read_table(spark, root, "staged_company_lines"))
 
 
+def staged_duplicate_lines(lines: DataFrame) -> DataFrame:
+    """Non-empty lines after the header that occur more than once within the same file.
+
+    A delivery that repeats a line loads that row twice; this lists each
+    repeated text with its count and first line number.
+    """
+    data = lines.filter((F.col("line_no") > 1) & (F.col("line") != ""))
+    return (data.groupBy("file_name", "line")
+            .agg(F.count("*").alias("copies"), F.min("line_no").alias("first_line_no"))
+            .filter(F.col("copies") > 1))
+
+
+def staged_duplicate_lines_job(spark: SparkSession, root: str) -> DataFrame:
+    return staged_duplicate_lines(read_table(spark, root, "staged_company_lines"))
+
+
 def stage_pattern_match(lines: DataFrame, pattern: str = ".*csv.*") -> DataFrame:
     return select_files(lines, pattern)
 
@@ -51,6 +67,12 @@ SELECT file_name, count(*) AS lines, CAST(sum(strlen(line) + 1) AS BIGINT) AS te
 FROM staged_company_lines GROUP BY file_name
 """
 
+STAGED_DUPLICATE_LINES_SQL = """
+SELECT file_name, line, count(*) AS copies, min(line_no) AS first_line_no
+FROM staged_company_lines WHERE line_no > 1 AND line <> ''
+GROUP BY file_name, line HAVING count(*) > 1
+"""
+
 STAGE_PATTERN_MATCH_SQL = """
 SELECT DISTINCT file_name FROM staged_company_lines
 WHERE regexp_full_match(file_name, '.*csv.*')

@@ -29,6 +29,8 @@ CASES = [
      filings.TOP_FILERS_BY_ANNUAL_SALES_SQL),
     ("measure_wording_variants", filings.measure_wording_variants_job,
      filings.MEASURE_WORDING_VARIANTS_SQL),
+    ("filings_per_filer_year", filings.filings_per_filer_year_job,
+     filings.FILINGS_PER_FILER_YEAR_SQL),
 ]
 
 

@@ -81,6 +81,7 @@ def test_load_file_counts(spark, scale):
 SQL_CASES = [
     ("stage_file_listing", stage.stage_file_listing_job, stage.STAGE_FILE_LISTING_SQL),
     ("stage_pattern_match", stage.stage_pattern_match_job, stage.STAGE_PATTERN_MATCH_SQL),
+    ("staged_duplicate_lines", stage.staged_duplicate_lines_job, stage.STAGED_DUPLICATE_LINES_SQL),
     ("load_status_by_file", loads.load_status_by_file_job, loads.LOAD_STATUS_BY_FILE_SQL),
     ("company_ticker_conflicts", companies.company_ticker_conflicts_job,
      companies.COMPANY_TICKER_CONFLICTS_SQL),

@@ -17,6 +17,8 @@ CASES = [
      prices.PRICE_ROLLING_VOLATILITY_SQL),
     ("price_company_join_coverage", prices.price_company_join_coverage_job,
      prices.PRICE_COMPANY_JOIN_COVERAGE_SQL),
+    ("price_bar_inconsistencies", prices.price_bar_inconsistencies_job,
+     prices.PRICE_BAR_INCONSISTENCIES_SQL),
 ]
 
 
