@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 PREV = "_prev_value"
 FRAME_SUM = "_frame_sum"
 FRAME_COUNT = "_frame_count"
+FRAME_SUMSQ = "_frame_sumsq"
 DEFAULT_MAX_GROUP_ROWS = 2_000_000
 
 
@@ -37,27 +38,38 @@ def largest_group(df: DataFrame, part: Sequence[str]) -> int:
 
 
 def framed_values(df: DataFrame, part: Sequence[str], order: Sequence[str], value: str,
-                  k: int, chunk: Column, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS
-                  ) -> DataFrame:
+                  k: int, chunk: Column, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
+                  squares: bool = False, chunked: bool | None = None) -> DataFrame:
     """``df`` plus the previous row's ``value`` and the sum and count of non-null values
     of this row and up to ``k`` rows before it, within ``part`` ordered by ``order``.
 
+    With ``squares``, the frame's sum of squared values is added as well.
     ``order`` sorts ascending with NULLs first; ``chunk`` must not decrease along
     that order. Groups are split into chunks only when the largest group has
-    more than ``max_group_rows`` rows.
+    more than ``max_group_rows`` rows, unless ``chunked`` gives a decision
+    already taken (see ``is_chunked``).
     """
     part, order = list(part), list(order)
-    if largest_group(df, part) <= max_group_rows:
+    if chunked is None:
+        chunked = is_chunked(df, part, max_group_rows)
+    if not chunked:
         w = Window.partitionBy(*part).orderBy(*order)
         frame = w.rowsBetween(-k, 0)
+        extra = [F.sum(F.col(value) * F.col(value)).over(frame).alias(FRAME_SUMSQ)] \
+            if squares else []
         return df.select("*", F.lag(value, 1).over(w).alias(PREV),
                          F.sum(value).over(frame).alias(FRAME_SUM),
-                         F.count(value).over(frame).alias(FRAME_COUNT))
-    return _chunked(df, part, order, value, k, chunk)
+                         F.count(value).over(frame).alias(FRAME_COUNT), *extra)
+    return _chunked(df, part, order, value, k, chunk, squares)
+
+
+def is_chunked(df: DataFrame, part: Sequence[str], max_group_rows: int) -> bool:
+    """Whether ``framed_values`` splits groups of ``df``: its largest group is too big."""
+    return largest_group(df, list(part)) > max_group_rows
 
 
 def _chunked(df: DataFrame, part: list[str], order: list[str], value: str, k: int,
-             chunk: Column) -> DataFrame:
+             chunk: Column, squares: bool = False) -> DataFrame:
     keys = [*part, "_chunk"]
     need = max(k, 1)          # halo rows: the frame's k, and 1 for the previous value
     w = Window.partitionBy(*keys).orderBy(*order)
@@ -68,7 +80,8 @@ def _chunked(df: DataFrame, part: list[str], order: list[str], value: str, k: in
         F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("_n"),
         F.lag(value, 1).over(w).alias("_lag_in"),
         F.sum(value).over(frame).alias("_sum_in"),
-        F.count(value).over(frame).alias("_count_in"))
+        F.count(value).over(frame).alias("_count_in"),
+        F.sum(F.col(value) * F.col(value)).over(frame).alias("_sumsq_in"))
 
     # The last rows of every chunk, numbered along each group's order.
     tails = (data.filter(F.col("_n") - 1 - F.col("_pos") < need)
@@ -94,15 +107,20 @@ def _chunked(df: DataFrame, part: list[str], order: list[str], value: str, k: in
              .groupBy(*keys, "_pos")
              .agg(F.sum(F.when(in_frame, F.col("_hv"))).alias("_hsum"),
                   F.count(F.when(in_frame, F.col("_hv"))).alias("_hcount"),
+                  F.sum(F.when(in_frame, F.col("_hv") * F.col("_hv"))).alias("_hsumsq"),
                   F.max(F.when(F.col("_h") == 0, F.struct("_hv"))).alias("_h0")))
     fixed = head.join(fixes, [*keys, "_pos"], "left")
     prev = F.when(F.col("_pos") == 0, F.col("_h0._hv")).otherwise(F.col("_lag_in"))
     total = F.col("_count_in") + F.coalesce("_hcount", F.lit(0))
     fsum = F.when(total > 0, F.coalesce("_sum_in", F.lit(0.0)) + F.coalesce("_hsum", F.lit(0.0)))
+    fsq = F.when(total > 0,
+                 F.coalesce("_sumsq_in", F.lit(0.0)) + F.coalesce("_hsumsq", F.lit(0.0)))
     out_cols = df.columns
+    sq_fixed = [fsq.alias(FRAME_SUMSQ)] if squares else []
+    sq_rest = [F.col("_sumsq_in").alias(FRAME_SUMSQ)] if squares else []
     fixed = fixed.select(*out_cols, prev.alias(PREV), fsum.alias(FRAME_SUM),
-                         total.alias(FRAME_COUNT))
+                         total.alias(FRAME_COUNT), *sq_fixed)
     rest = data.filter(F.col("_pos") >= need).select(
         *out_cols, F.col("_lag_in").alias(PREV), F.col("_sum_in").alias(FRAME_SUM),
-        F.col("_count_in").alias(FRAME_COUNT))
+        F.col("_count_in").alias(FRAME_COUNT), *sq_rest)
     return rest.unionByName(fixed)

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numeric import micros_between, ratio
 from tessera.operators.latest import latest_per_key
-from tessera.operators.sequence import (DEFAULT_MAX_GROUP_ROWS, FRAME_COUNT, FRAME_SUM, PREV,
-                                        framed_values)
+from tessera.operators.sequence import (DEFAULT_MAX_GROUP_ROWS, FRAME_COUNT, FRAME_SUM,
+                                        FRAME_SUMSQ, PREV, framed_values, is_chunked)
 from tessera.sources.tables import read_table
 
 # Variable names used in the feed.
@@ -188,16 +188,33 @@ def price_monthly_returns(series: DataFrame) -> DataFrame:
         ratio(F.col("close"), F.lag("close", 1).over(w)).alias("monthly_return"))
 
 
-def price_rolling_volatility(series: DataFrame, window_rows: int = 20) -> DataFrame:
-    """Daily log return of the close and its sample deviation over the last ``window_rows`` returns."""
-    w = Window.partitionBy("ticker").orderBy("date")
-    prev = F.lag("close", 1).over(w)
-    with_returns = current_closes(series).select(
+def price_rolling_volatility(series: DataFrame, window_rows: int = 20,
+                             max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+    """Daily log return of the close and its sample deviation over the last ``window_rows`` returns.
+
+    Normally one per-ticker window with Spark's ``stddev_samp``. When a ticker
+    is too large for one task, both the previous close and the deviation come
+    from the year-chunked frames (``tessera.operators.sequence``), the
+    deviation then from the frame's count, sum and sum of squares.
+    """
+    closes = current_closes(series)
+    chunked = is_chunked(closes, ["ticker"], max_group_rows)
+    framed = framed_values(closes, ["ticker"], ["date"], "close", 0, F.year("date"),
+                           chunked=chunked)
+    prev = F.col(PREV)
+    returns = framed.select(
         "ticker", "date", "close",
         F.when((F.col("close") > 0) & (prev > 0), F.log(F.col("close") / prev)).alias("log_return"))
-    return with_returns.select(
-        "ticker", "date", "close", "log_return",
-        F.stddev_samp("log_return").over(w.rowsBetween(-(window_rows - 1), 0)).alias("rolling_vol_20"))
+    if not chunked:
+        w = Window.partitionBy("ticker").orderBy("date").rowsBetween(-(window_rows - 1), 0)
+        return returns.select("*", F.stddev_samp("log_return").over(w).alias("rolling_vol_20"))
+    stats = framed_values(returns, ["ticker"], ["date"], "log_return", window_rows - 1,
+                          F.year("date"), squares=True, chunked=True)
+    n, total, squares = F.col(FRAME_COUNT), F.col(FRAME_SUM), F.col(FRAME_SUMSQ)
+    variance = (squares - total * total / n) / (n - 1)
+    return stats.select("ticker", "date", "close", "log_return",
+                        F.when(n >= 2, F.sqrt(F.greatest(variance, F.lit(0.0))))
+                        .alias("rolling_vol_20"))
 
 
 def price_ratios(series: DataFrame, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:

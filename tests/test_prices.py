@@ -134,3 +134,21 @@ def test_chunked_gaps_and_ratios_match(spark, sf001):
     for fn in (prices.price_gap_days, prices.price_ratios):
         assert rows_of(fn(series, max_group_rows=0).collect()) == \
             rows_of(fn(series, max_group_rows=10**12).collect())
+
+
+def test_chunked_volatility_matches(spark, sf001):
+    series = read_table(spark, sf001, "price_series")
+    whole = {(r.ticker, r.date): r for r in
+             prices.price_rolling_volatility(series, max_group_rows=10**12).collect()}
+    chunked = {(r.ticker, r.date): r for r in
+               prices.price_rolling_volatility(series, max_group_rows=0).collect()}
+    assert set(whole) == set(chunked)
+    for key, w in whole.items():
+        c = chunked[key]
+        assert c.close == w.close
+        assert c.log_return == pytest.approx(w.log_return, rel=1e-12, abs=1e-15) \
+            if w.log_return is not None else c.log_return is None
+        if w.rolling_vol_20 is None:
+            assert c.rolling_vol_20 is None
+        else:
+            assert c.rolling_vol_20 == pytest.approx(w.rolling_vol_20, rel=1e-6, abs=1e-9)
