@@ -34,6 +34,11 @@ LOG_COLUMNS = ["query_id", "seq", "session_id", "database_name", "user_name", "s
 CHANGE_COLUMNS = ["seq", "database_name", "table_name", "row_id", "change_type", *VALUE_COLUMNS]
 
 
+def wall_clock(moment: datetime) -> Column:
+    """A timestamp-without-zone literal, independent of any session or process time zone."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 # ---------------------------------------------------------------------------
 # Reads
 
@@ -58,7 +63,7 @@ def table_before_statement(log: DataFrame, changes: DataFrame) -> DataFrame:
 
 def seq_as_of(log: DataFrame, as_of: datetime) -> DataFrame:
     """Per database, the last counting statement started at or before ``as_of``."""
-    return (counting_statements(log).filter(F.col("start_time") <= F.lit(as_of))
+    return (counting_statements(log).filter(F.col("start_time") <= wall_clock(as_of))
             .groupBy("database_name").agg(F.max("seq").alias("at_seq")))
 
 
@@ -223,28 +228,46 @@ def table_row_counts_over_time(log: DataFrame, changes: DataFrame) -> DataFrame:
 class LabHistory:
     """A statement log and its row versions kept as two append-only tables.
 
-    ``record`` appends row versions first and the statement rows last; the
-    state rule ignores versions whose statement is not logged as successful,
-    so a stopped write is invisible and earlier states stay readable.
+    A store can start from existing history (``base_log``, ``base_changes``),
+    which it reads in place and never copies; it persists only what is
+    recorded after that. ``record`` appends row versions first and the
+    statement rows last; the state rule ignores versions whose statement is
+    not logged as successful, so a stopped write is invisible and earlier
+    states stay readable.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, base_log: DataFrame | None = None,
+                 base_changes: DataFrame | None = None):
         self.spark = spark
         self.log_table = VersionedTable(spark, f"{path}/statement_log")
         self.change_table = VersionedTable(spark, f"{path}/table_changes")
+        self.base_log = base_log.select(*LOG_COLUMNS) if base_log is not None else None
+        self.base_changes = (base_changes.select(*CHANGE_COLUMNS)
+                             if base_changes is not None else None)
+        for table, base in ((self.log_table, self.base_log),
+                            (self.change_table, self.base_changes)):
+            if not table.commits():
+                schema = base.schema if base is not None else None
+                if schema is not None:
+                    table.create(schema, {"op": "create"})
 
     @classmethod
     def seeded(cls, spark: SparkSession, path: str, log: DataFrame, changes: DataFrame):
-        store = cls(spark, path)
-        store.change_table.overwrite(changes.select(*CHANGE_COLUMNS), {"op": "seed"})
-        store.log_table.overwrite(log.select(*LOG_COLUMNS), {"op": "seed"})
-        return store
+        """A store over existing history, which stays where it is."""
+        return cls(spark, path, log, changes)
+
+    def _read(self, table: VersionedTable, base: DataFrame | None) -> DataFrame:
+        replaced = any(i.get("op") == "replace" for i in table.infos())
+        own = table.read()
+        if base is None or replaced:
+            return own
+        return base.unionByName(own)
 
     def log(self) -> DataFrame:
-        return self.log_table.read()
+        return self._read(self.log_table, self.base_log)
 
     def changes(self) -> DataFrame:
-        return self.change_table.read()
+        return self._read(self.change_table, self.base_changes)
 
     def record(self, statements: DataFrame, changes: DataFrame | None = None) -> None:
         if changes is not None:
@@ -272,7 +295,8 @@ class LabHistory:
         return state_at(self.log(), self.changes(), points)
 
     def replace(self, log: DataFrame, changes: DataFrame, info: dict) -> None:
-        """Replace the whole history (changes first, log last) in two commits."""
+        """Replace the whole history, base included (changes first, log last)."""
+        info = dict(info, op="replace")
         self.change_table.overwrite(changes.select(*CHANGE_COLUMNS), info)
         self.log_table.overwrite(log.select(*LOG_COLUMNS), info)
 
@@ -455,8 +479,8 @@ def apply_history_expire(store: LabHistory, cutoff: datetime = DEFAULT_CUTOFF) -
     starts = live.select(
         F.expr("uuid()").alias("query_id"), F.col("at_seq").alias("seq"),
         F.lit(None).cast("bigint").alias("session_id"), "database_name",
-        F.lit("tessera").alias("user_name"), F.lit(cutoff).alias("start_time"),
-        F.lit(cutoff).alias("end_time"), F.lit("CREATE_TABLE").alias("query_type"),
+        F.lit("tessera").alias("user_name"), wall_clock(cutoff).alias("start_time"),
+        wall_clock(cutoff).alias("end_time"), F.lit("CREATE_TABLE").alias("query_type"),
         F.concat(F.lit("BASE "), F.col("table_name")).alias("query_text"), "table_name",
         F.lit(None).cast("string").alias("source_table"), F.lit("SUCCESS").alias("execution_status"),
         F.lit(None).cast("bigint").alias("rows_affected"))
