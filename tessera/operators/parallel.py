@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tessera.session import fresh_dir
+
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """``df`` itself, or ``df`` repartitioned round-robin to at least ``min_partitions``."""
@@ -18,3 +20,17 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet to a fresh folder in the shared checkpoint area; read it back.
+
+    For an intermediate result that several branches of one job read:
+    Catalyst prunes each branch differently, so the branches would not share
+    a shuffle and each would recompute (and re-parse) the input. The written
+    table also cuts the lineage, so a lost executor recomputes nothing before
+    it, and each branch reads only the columns it needs.
+    """
+    path = fresh_dir(df.sparkSession, "materialized")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -24,7 +24,7 @@ from tessera.functions.json import (
     parse_json_text, string_fields, unwrap_json_text, wrap_json_text)
 from tessera.functions.numeric import ratio
 from tessera.operators.latest import latest_per_key
-from tessera.operators.parallel import spread
+from tessera.operators.parallel import materialize, spread
 from tessera.operators.pin import with_columns_once, with_fields
 from tessera.sources.tables import read_table
 
@@ -282,7 +282,7 @@ def quarterly_sales_by_period(fact_docs: DataFrame, index_docs: DataFrame) -> Da
     keep the match linear, both sides meet on the calendar years the annual
     period spans (at most two for a fiscal year) before the range check.
     """
-    facts = latest_sales_facts(fact_docs, index_docs)
+    facts = materialize(latest_sales_facts(fact_docs, index_docs))
     series = ["cik", "measure_description", "product"]
     annual = (facts.filter(F.col("covered_qtrs") == 4)
               .select(*series, "period_start_date", "period_end_date",
@@ -337,7 +337,8 @@ def fiscal_year_end_month(fact_docs: DataFrame) -> DataFrame:
 
 def product_share_of_sales(fact_docs: DataFrame, index_docs: DataFrame) -> DataFrame:
     """Each product line's share of the consolidated annual net sales of the same period."""
-    annual = latest_sales_facts(fact_docs, index_docs).filter(F.col("covered_qtrs") == 4)
+    annual = materialize(latest_sales_facts(fact_docs, index_docs)
+                         .filter(F.col("covered_qtrs") == 4))
     keys = ["cik", "measure_description", "period_end_date"]
     totals = (annual.filter(F.col("product").isNull())
               .groupBy(*keys).agg(F.max("value").alias("total")))
@@ -391,8 +392,8 @@ def _year_earlier(d):
 
 def sales_growth_yoy(fact_docs: DataFrame, index_docs: DataFrame) -> DataFrame:
     """Quarterly sales against the same quarter a year earlier, per filer and product."""
-    q = (quarterly_sales(fact_docs, index_docs)
-         .filter((F.col("covered_qtrs") == 1) & F.col("quarterly_value").isNotNull()))
+    q = materialize(quarterly_sales(fact_docs, index_docs)
+                    .filter((F.col("covered_qtrs") == 1) & F.col("quarterly_value").isNotNull()))
     series = ["cik", "measure_description", "product"]
     prior = (q.groupBy(*series, "period_end_date")
              .agg(F.max("quarterly_value").alias("prior_value"))
