@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.parallel import materialize
+
 PREV = "_prev_value"
 FRAME_SUM = "_frame_sum"
 FRAME_COUNT = "_frame_count"
@@ -82,6 +84,9 @@ def _chunked(df: DataFrame, part: list[str], order: list[str], value: str, k: in
         F.sum(value).over(frame).alias("_sum_in"),
         F.count(value).over(frame).alias("_count_in"),
         F.sum(F.col(value) * F.col(value)).over(frame).alias("_sumsq_in"))
+    # Three branches read the windowed rows; write them once instead of
+    # shuffling and sorting the whole input three times.
+    data = materialize(data)
 
     # The last rows of every chunk, numbered along each group's order.
     tails = (data.filter(F.col("_n") - 1 - F.col("_pos") < need)
