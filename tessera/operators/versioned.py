@@ -46,17 +46,27 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._cached: list[Commit] | None = None
 
     # -- commit log ---------------------------------------------------------
     def commits(self) -> list[Commit]:
-        try:
-            rows = self.spark.read.schema(
-                "version long, kind string, batch string, schema string, info string"
-            ).json(f"{self.path}/_log/*").collect()
-        except AnalysisException:
-            return []
-        return sorted((Commit(r.version, r.kind, r.batch, r.schema, r.info) for r in rows),
-                      key=lambda c: c.version)
+        """The commit log, read once per instance and extended by its own commits.
+
+        Call ``refresh`` to see commits other writers made since.
+        """
+        if self._cached is None:
+            try:
+                rows = self.spark.read.schema(
+                    "version long, kind string, batch string, schema string, info string"
+                ).json(f"{self.path}/_log/*").collect()
+            except AnalysisException:
+                rows = []
+            self._cached = sorted((Commit(r.version, r.kind, r.batch, r.schema, r.info)
+                                   for r in rows), key=lambda c: c.version)
+        return list(self._cached)
+
+    def refresh(self) -> None:
+        self._cached = None
 
     def version(self) -> int:
         commits = self.commits()
@@ -66,9 +76,14 @@ class VersionedTable:
         version = self.version() + 1
         record = [(version, kind, batch, schema.json(), json.dumps(info, sort_keys=True))]
         # mode "error" fails if another writer took this version first.
-        (self.spark.createDataFrame(
-            record, "version long, kind string, batch string, schema string, info string")
-         .coalesce(1).write.mode("error").json(f"{self.path}/_log/{version:012d}"))
+        try:
+            (self.spark.createDataFrame(
+                record, "version long, kind string, batch string, schema string, info string")
+             .coalesce(1).write.mode("error").json(f"{self.path}/_log/{version:012d}"))
+        except AnalysisException:
+            self.refresh()
+            raise
+        self._cached = self.commits() + [Commit(*record[0])]
         return version
 
     # -- writes -------------------------------------------------------------
