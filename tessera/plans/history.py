@@ -319,18 +319,18 @@ def _next_seq(log: DataFrame) -> DataFrame:
     return last_seq(log).select("database_name", (F.col("end_seq") + 1).alias("seq"))
 
 
-def _live_company_tables(log: DataFrame) -> DataFrame:
-    """Databases whose company table exists and is not dropped at the end of the log."""
+def _live_company_tables(log: DataFrame, table: str = COMPANY_TABLE) -> DataFrame:
+    """Databases whose ``table`` exists and is not dropped at the end of the log."""
     points = last_seq(log).select(point_id("database_name").alias("point"), "database_name",
-                                  F.lit(COMPANY_TABLE).alias("table_name"),
+                                  F.lit(table).alias("table_name"),
                                   F.col("end_seq").alias("at_seq"))
     return live_points(log, points)
 
 
 def update_column(log: DataFrame, changes: DataFrame, column: str = "company_name",
-                  value: str = "oops") -> DataFrame:
-    """New row versions setting ``column`` to ``value`` in every company-table row."""
-    points = _live_company_tables(log)
+                  value: str = "oops", table: str = COMPANY_TABLE) -> DataFrame:
+    """New row versions setting ``column`` to ``value`` in every row of ``table``."""
+    points = _live_company_tables(log, table)
     state = state_at(log, changes, points)
     return state.select("database_name", "row_id",
                         *[F.lit(value).alias(c) if c == column else F.col(c)
@@ -338,16 +338,16 @@ def update_column(log: DataFrame, changes: DataFrame, column: str = "company_nam
 
 
 def apply_update_column(store: LabHistory, column: str = "company_name",
-                        value: str = "oops") -> DataFrame:
+                        value: str = "oops", table: str = COMPANY_TABLE) -> DataFrame:
     """Append the update as row versions plus one logged UPDATE per database."""
     log, changes = store.log(), store.changes()
-    versions = update_column(log, changes, column, value)
-    seqs = _next_seq(log).join(_live_company_tables(log).select("database_name"), "database_name")
+    versions = update_column(log, changes, column, value, table)
+    seqs = _next_seq(log).join(_live_company_tables(log, table).select("database_name"),
+                               "database_name")
     stmt = _new_statements(seqs, "UPDATE",
-                           F.lit(f"UPDATE {COMPANY_TABLE} SET {column} = '{value}';"),
-                           COMPANY_TABLE)
+                           F.lit(f"UPDATE {table} SET {column} = '{value}';"), table)
     new_changes = versions.join(seqs, "database_name").select(
-        "seq", "database_name", F.lit(COMPANY_TABLE).alias("table_name"), "row_id",
+        "seq", "database_name", F.lit(table).alias("table_name"), "row_id",
         F.lit("UPDATE").alias("change_type"), *VALUE_COLUMNS)
     store.record(stmt, new_changes)
     return versions

@@ -159,6 +159,14 @@ def test_history_store_laws(spark, sf001, tmp_path):
         .filter("table_name = 'company_metadata'").join(
             store.log().filter("user_name = 'tessera' AND query_type = 'UPDATE'")
             .select("query_id"), "query_id").drop("query_id").collect())
+    # A write to the clone does not show in its source either.
+    history.apply_update_column(store, "security_status", "Retired", history.CLONE_TABLE)
+    after = history.table_current_state(store.log(), store.changes()).collect()
+    assert counter(r for r in after if r.table_name == history.COMPANY_TABLE) == counter(
+        r for r in state if r.table_name == history.COMPANY_TABLE)
+    assert all(r.security_status == "Retired" for r in after
+               if r.table_name == history.CLONE_TABLE)
+    state = after
     # A change written without its statement row stays invisible.
     from pyspark.sql import functions as F
     store.change_table.append(store.changes().limit(5).withColumn("seq", F.col("seq") + 10**9))
