@@ -46,13 +46,14 @@ DEFAULT_CIK = "0004071993"
 
 def filing_index_view(docs: DataFrame) -> DataFrame:
     """Nine typed columns per filing index document, one row per document."""
-    f = with_fields(spread(docs), string_fields(F.col("v"), INDEX_KEYS),
-                    ["source_file", "element_no"])
+    f = with_fields(spread(docs).withColumn("_ein_is_text", F.col("v").rlike(EIN_AS_TEXT)),
+                    string_fields(F.col("v"), INDEX_KEYS),
+                    ["source_file", "element_no", "_ein_is_text"])
     return f.select(
         "source_file", "element_no",
         F.col("CIK").alias("cik"),
         F.col("COMPANY_NAME").alias("company_name"),
-        as_integer(F.col("EIN")).alias("ein"),
+        ein_value(F.col("EIN"), F.col("_ein_is_text")).alias("ein"),
         F.col("ADSH").alias("adsh"),
         as_timestamp(F.col("TIMESTAMP_ACCEPTED")).alias("timestamp_accepted"),
         as_date(F.col("FILED_DATE")).alias("filed_date"),
@@ -62,6 +63,16 @@ def filing_index_view(docs: DataFrame) -> DataFrame:
     )
 
 
+# The EIN key followed by a JSON string value, in document text.
+EIN_AS_TEXT = r'"EIN"\s*:\s*"'
+
+
+def ein_value(text, is_text):
+    """Employer id: a JSON integer, or a JSON string made only of digits; else NULL."""
+    return F.when(is_text, F.when(text.rlike(r"^\d+$"), text.try_cast("bigint"))) \
+        .otherwise(as_integer(text))
+
+
 def _fact_columns(docs: DataFrame) -> DataFrame:
     """Typed fact columns plus ``metadata_v``, the parsed metadata as a variant.
 
@@ -604,7 +615,10 @@ _INDEX_VIEW_BODY = r"""
 SELECT source_file, element_no,
        v->>'$.CIK' AS cik,
        v->>'$.COMPANY_NAME' AS company_name,
-       CASE WHEN regexp_full_match(v->>'$.EIN', '-?[0-9]+')
+       CASE WHEN json_type(v, '$.EIN') = 'VARCHAR'
+            THEN CASE WHEN regexp_full_match(v->>'$.EIN', '[0-9]+')
+                      THEN TRY_CAST(v->>'$.EIN' AS BIGINT) END
+            WHEN regexp_full_match(v->>'$.EIN', '-?[0-9]+')
             THEN TRY_CAST(v->>'$.EIN' AS BIGINT) END AS ein,
        v->>'$.ADSH' AS adsh,
        CASE WHEN regexp_full_match(v->>'$.TIMESTAMP_ACCEPTED',

@@ -51,3 +51,15 @@ def test_approx_distinct_products_error(spark, sf001, odd):
         assert set(got) == set(exact)
         for cik, n in exact.items():
             assert abs(got[cik] - n) <= (1 if n < 20 else 0.05 * n), (cik, got[cik], n)
+
+
+def test_ein_forms(spark):
+    # Made-up index documents with each form of the employer id.
+    docs = [('{"CIK":"1","EIN":12}',), ('{"CIK":"2","EIN":"0034"}',), ('{"CIK":"3","EIN":"-5"}',),
+            ('{"CIK":"4","EIN":-5}',), ('{"CIK":"5","EIN":null}',), ('{"CIK":"6"}',),
+            ('{"CIK":"7","EIN":"12-34"}',), ('{"CIK":"8","EIN":1.5}',)]
+    df = spark.createDataFrame([("f", i, d) for i, (d,) in enumerate(docs)],
+                               "source_file string, element_no bigint, v string")
+    got = {r.cik: r.ein for r in filings.filing_index_view(df).collect()}
+    assert got == {"1": 12, "2": 34, "3": None, "4": -5, "5": None, "6": None, "7": None,
+                   "8": None}
