@@ -17,14 +17,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+MAX_BUCKETS = 65_536
+
+
 def interval_join(rows: DataFrame, intervals: DataFrame, keys: Sequence[str], at: str,
-                  lo: str, hi: str, width: int = 1024) -> DataFrame:
+                  lo: str, hi: str, width: int | None = None) -> DataFrame:
     """Rows joined to intervals with equal ``keys`` and ``lo <= at < hi`` (inner join).
 
     ``hi`` must be set (use the end of the axis plus one for open intervals);
-    ``at``, ``lo`` and ``hi`` are integers.
+    ``at``, ``lo`` and ``hi`` are integers. Without a ``width``, the bucket
+    width is chosen so the intervals' whole span makes at most ``MAX_BUCKETS``
+    buckets, whatever the magnitude of the positions (one small aggregate).
     """
     keys = list(keys)
+    if width is None:
+        span = intervals.agg(F.min(lo).alias("a"), F.max(hi).alias("b")).first()
+        if span.a is None:
+            width = 1
+        else:
+            width = max(1, -(-(span.b - span.a) // MAX_BUCKETS))
     spread = intervals.withColumn("_b", F.explode(F.sequence(
         F.floor(F.col(lo) / width), F.floor((F.col(hi) - 1) / width))))
     tagged = rows.withColumn("_b", F.floor(F.col(at) / width))
