@@ -133,3 +133,12 @@ def test_incremental_load_skips_loaded_files_and_restarts(spark, sf001, tmp_path
     loader.load(lines, skip=skip)
     loader.load(lines, skip=skip)
     assert sorted(loader.read().collect()) == sorted(expected.collect())
+
+
+def test_null_markers(spark):
+    # Made-up lines: listed markers load as NULL, other text stays.
+    df = spark.createDataFrame([("s/a.csv", 1, "header"), ("s/a.csv", 2, r'1,NULL,"N/A",x,')],
+                               "file_name string, line_no bigint, line string")
+    row = loads.parsed_lines(df, null_markers=("", "NULL", "N/A")).collect()[0]
+    assert (row.company_id, row.company_name, row.permid_security_id, row.primary_ticker,
+            row.security_name) == ("1", None, None, "x", None)
