@@ -24,9 +24,10 @@ statement) at once:
    ranges whose changes make it up, following clones to their source;
 2. changes are matched to segments by an equi-join on the table with a
    range condition. Segments come from the statement log, so they number
-   at most the points times the clone depth; when that count is under
-   ``SEGMENT_BROADCAST_LIMIT`` they are broadcast and the changes never
-   shuffle for this step, otherwise the join shuffles on the table key;
+   at most the points times the clone depth; adaptive execution measures
+   them at run time and broadcasts them while they are under its broadcast
+   threshold, so the changes do not shuffle for this step, and otherwise
+   keeps a shuffled join on the table key;
 3. the newest version per (point, row_id) is kept by a partially
    aggregated ``max(struct(seq, ...))``, which spreads by row id, so a
    table holding most rows does not concentrate on one task.
@@ -42,7 +43,6 @@ START_TYPES = ["CREATE_TABLE", "TRUNCATE_TABLE", "CREATE_TABLE_AS_SELECT", "CLON
 DROP_TYPES = ["DROP", "UNDROP"]
 VALUE_COLUMNS = ["company_id", "company_name", "primary_ticker", "security_status"]
 STATE_COLUMNS = ["row_id", *VALUE_COLUMNS]
-SEGMENT_BROADCAST_LIMIT = 1_000_000
 MAX_CLONE_DEPTH = 64
 
 
@@ -143,18 +143,12 @@ def resolve_segments(log: DataFrame, points: DataFrame) -> DataFrame:
         [], "point string, database_name string, seg_table string, lo bigint, hi bigint")
 
 
-def _maybe_broadcast(df: DataFrame, limit: int = SEGMENT_BROADCAST_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when its counted size is under ``limit`` rows."""
-    df = df.cache()
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def state_at(log: DataFrame, changes: DataFrame, points: DataFrame) -> DataFrame:
     """Rows of each live point's table: ``point, database_name, table_name, row_id, values``.
 
     Points whose table does not exist or is dropped give no rows.
     """
-    segs = _maybe_broadcast(resolve_segments(log, points)).alias("s")
+    segs = resolve_segments(log, points).alias("s")
     ch = counting_changes(log, changes).alias("c")
     joined = ch.join(segs, (F.col("c.database_name") == F.col("s.database_name"))
                      & (F.col("c.table_name") == F.col("s.seg_table"))
