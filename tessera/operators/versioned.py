@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -122,10 +123,13 @@ class VersionedTable:
             if any(c.kind == REPLACE for c in commits) else 0
         return commits[start:]
 
-    def read(self, version: int | None = None) -> DataFrame:
+    def read(self, version: int | None = None,
+             keep: Callable[[dict], bool] | None = None) -> DataFrame:
+        """Rows of the table at ``version``; ``keep`` selects batches by commit metadata."""
         live = self.live_commits(version)
         schema = StructType.fromJson(json.loads(live[-1].schema))
-        paths = [f"{self.path}/data/{c.batch}" for c in live if c.batch]
+        paths = [f"{self.path}/data/{c.batch}" for c in live
+                 if c.batch and (keep is None or keep(json.loads(c.info)))]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

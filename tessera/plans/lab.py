@@ -35,7 +35,7 @@ def lab_full_run(spark: SparkSession, root: str, work: str | None = None) -> Dat
     loader.create()
     loader.load(lines)
     steps.append(("load company files", loader.read().count()))
-    steps.append(("lines set aside", loader.rejects.read().count()))
+    steps.append(("lines set aside", loader.rejected().count()))
     loader.truncate()
     steps.append(("truncate company table", loader.read().count()))
     loader.load(lines)

@@ -116,8 +116,12 @@ def test_truncate_and_reload(spark, sf001, tmp_path):
     assert loader.loaded_files() == set()
     loader.load(lines)
     assert loader.read().count() == n                  # reloaded once, not doubled
-    assert loader.rejects.read().count() == 2 * len(
+    assert loader.rejected().count() == 2 * len(
         csv_reference.load(staged_rows(sf001))[1])
+    # A load stopped after quarantining its rejects reports none of them.
+    loader.rejects.append(loads.company_csv_rejects(lines), {"op": "quarantine",
+                                                             "load_id": "stopped"})
+    assert loader.rejected().count() == 2 * len(csv_reference.load(staged_rows(sf001))[1])
 
 
 def test_incremental_load_skips_loaded_files_and_restarts(spark, sf001, tmp_path):
