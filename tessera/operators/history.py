@@ -85,12 +85,14 @@ def table_status(log: DataFrame, points: DataFrame) -> DataFrame:
     order and the last event and last start are carried forward: a window
     over statements (not rows), linear in the log's length.
     """
+    # At one seq, a start sorts before a drop or undrop, and both before a point.
     ev = table_events(log).select(
-        "database_name", "table_name", F.col("seq").alias("_s"), F.lit(0).alias("_k"),
+        "database_name", "table_name", F.col("seq").alias("_s"),
+        F.when(F.col("query_type").isin(*START_TYPES), 0).otherwise(1).alias("_k"),
         "query_type", "source_table", F.lit(None).cast("string").alias("point"),
         F.lit(None).cast("bigint").alias("at_seq"))
     pts = points.select(
-        "database_name", "table_name", F.col("at_seq").alias("_s"), F.lit(1).alias("_k"),
+        "database_name", "table_name", F.col("at_seq").alias("_s"), F.lit(2).alias("_k"),
         F.lit(None).cast("string").alias("query_type"),
         F.lit(None).cast("string").alias("source_table"), "point", "at_seq")
     w = (Window.partitionBy("database_name", "table_name").orderBy("_s", "_k")
@@ -101,7 +103,7 @@ def table_status(log: DataFrame, points: DataFrame) -> DataFrame:
         F.last("query_type", ignorenulls=True).over(w).alias("_last"),
         F.last(F.when(is_start, F.struct(F.col("_s").alias("seq"), "query_type", "source_table")),
                ignorenulls=True).over(w).alias("start"))
-    return carried.filter(F.col("_k") == 1).select(
+    return carried.filter(F.col("_k") == 2).select(
         "point", "database_name", "table_name", "at_seq",
         F.col("start").isNotNull().alias("exists"),
         F.coalesce(F.col("_last") == "DROP", F.lit(False)).alias("dropped"),

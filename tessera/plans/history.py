@@ -468,28 +468,48 @@ def apply_history_expire(store: LabHistory, cutoff: datetime = DEFAULT_CUTOFF) -
     """Compact history at ``cutoff``; reads of earlier states fail afterwards.
 
     Every table live at the cutoff restarts there from its BASE rows (a clone
-    keeps its rows, so it no longer needs its source's older history);
-    statements and changes after the cutoff are kept. Tables dropped before
-    the cutoff can no longer be undropped.
+    keeps its rows, so it no longer needs its source's older history); a
+    table dropped at the cutoff restarts from the rows it had when dropped,
+    followed by a DROP, so it can still be undropped. Statements and changes
+    after the cutoff are kept. Returns the compacted history of the live
+    tables and the later changes.
     """
     log, changes = store.log(), store.changes()
     b = seq_as_of(log, cutoff)
     compacted = history_expire(log, changes, cutoff)
-    live = live_points(log, tables_at(log, b))
-    starts = live.select(
-        F.expr("uuid()").alias("query_id"), F.col("at_seq").alias("seq"),
-        F.lit(None).cast("bigint").alias("session_id"), "database_name",
-        F.lit("tessera").alias("user_name"), wall_clock(cutoff).alias("start_time"),
-        wall_clock(cutoff).alias("end_time"), F.lit("CREATE_TABLE").alias("query_type"),
-        F.concat(F.lit("BASE "), F.col("table_name")).alias("query_text"), "table_name",
-        F.lit(None).cast("string").alias("source_table"), F.lit("SUCCESS").alias("execution_status"),
-        F.lit(None).cast("bigint").alias("rows_affected"))
+    status = table_status(log, tables_at(log, b)).filter(F.col("exists"))
+    drops = (table_events(log).filter(F.col("query_type") == "DROP").join(b, "database_name")
+             .filter(F.col("seq") <= F.col("at_seq"))
+             .groupBy("database_name", "table_name").agg(F.max("seq").alias("drop_seq")))
+    dropped = (status.filter("dropped").select("database_name", "table_name", "at_seq")
+               .join(drops, ["database_name", "table_name"]))
+    kept_dropped = state_at(log, changes, dropped.select(
+        point_id("database_name", "table_name").alias("point"), "database_name", "table_name",
+        (F.col("drop_seq") - 1).alias("at_seq"))).join(b, "database_name").select(
+        F.col("at_seq").alias("seq"), "database_name", "table_name", "row_id",
+        F.lit("BASE").alias("change_type"), *VALUE_COLUMNS)
+
+    def synthetic(tables: DataFrame, query_type: str, text: str) -> DataFrame:
+        return tables.select(
+            F.expr("uuid()").alias("query_id"), F.col("at_seq").alias("seq"),
+            F.lit(None).cast("bigint").alias("session_id"), "database_name",
+            F.lit("tessera").alias("user_name"), wall_clock(cutoff).alias("start_time"),
+            wall_clock(cutoff).alias("end_time"), F.lit(query_type).alias("query_type"),
+            F.concat(F.lit(text), F.col("table_name")).alias("query_text"), "table_name",
+            F.lit(None).cast("string").alias("source_table"),
+            F.lit("SUCCESS").alias("execution_status"),
+            F.lit(None).cast("bigint").alias("rows_affected"))
+
+    starts = synthetic(status.select("database_name", "table_name", "at_seq"),
+                       "CREATE_TABLE", "BASE ")
+    redrops = synthetic(dropped, "DROP", "DROP TABLE ")
     kept_log = (log.join(b, "database_name", "left")
                 .filter(F.col("at_seq").isNull() | (F.col("seq") > F.col("at_seq")))
                 .select(*LOG_COLUMNS))
     untouched = changes.join(b, "database_name", "left_anti").select(*CHANGE_COLUMNS)
     cut = {r.database_name: r.at_seq for r in b.collect()}
-    store.replace(kept_log.unionByName(starts), compacted.unionByName(untouched),
+    store.replace(kept_log.unionByName(starts).unionByName(redrops),
+                  compacted.unionByName(kept_dropped).unionByName(untouched),
                   {"op": "expire", "expired": cut})
     return compacted
 

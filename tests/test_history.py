@@ -243,3 +243,19 @@ def test_expire_keeps_later_states_and_blocks_earlier_reads(spark, sf001, tmp_pa
     state = history.table_current_state(store.log(), store.changes()).collect()
     assert counter(r for r in state if r.table_name == history.COMPANY_TABLE) == counter(
         r for r in before_end if r[1] == history.COMPANY_TABLE)
+
+
+def test_table_dropped_at_expiry_can_be_undropped(spark, sf001, tmp_path):
+    log = read_table(spark, sf001, "statement_log")
+    changes = read_table(spark, sf001, "table_changes")
+    store = history.LabHistory.seeded(spark, str(tmp_path), log, changes)
+    before = [r for r in history.table_current_state(log, changes).collect()
+              if r.table_name == history.COMPANY_TABLE]
+    history.apply_drop(store)
+    history.apply_history_expire(store, dt.datetime(2100, 1, 1))
+    state = history.table_current_state(store.log(), store.changes()).collect()
+    assert not [r for r in state if r.table_name == history.COMPANY_TABLE]
+    history.apply_table_undrop(store)
+    state = history.table_current_state(store.log(), store.changes()).collect()
+    assert counter(r for r in state if r.table_name == history.COMPANY_TABLE) == counter(before)
+
