@@ -125,7 +125,6 @@ def resolve_segments(log: DataFrame, points: DataFrame) -> DataFrame:
     status = table_status(log, points).filter(F.col("exists") & ~F.col("dropped"))
     segments = []
     for _ in range(MAX_CLONE_DEPTH):
-        status = status.cache()
         segments.append(status.select(
             "point", "database_name", F.col("table_name").alias("seg_table"),
             F.col("start_seq").alias("lo"), F.col("at_seq").alias("hi")))
