@@ -69,3 +69,13 @@ def test_plans_stay_in_the_jvm_and_push_filters(spark, sf001):
         assert "PythonUDF" not in text and "EvalPython" not in text
     facts_plan = plan_of(filings.filing_fact_view_job(spark, sf001))
     assert facts_plan.count("from_json") == 1
+
+
+def test_hot_groups_are_split_or_combined_before_the_shuffle(spark, sf001):
+    series = read_table(spark, sf001, "price_series")
+    companies = read_table(spark, sf001, "companies")
+    chunked = plan_of(prices.price_trend(series, companies, max_group_rows=0))
+    # Windows of the chunked path partition by ticker and year, not by ticker alone.
+    assert "windowspecdefinition(primary_ticker" in chunked and "_chunk" in chunked
+    latest = plan_of(filings.latest_sales_facts_job(spark, sf001))
+    assert "partial_max" in latest
