@@ -152,14 +152,22 @@ class BucketedTable(VersionedTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, key: list[str], buckets: int = 64,
-                 bucket_by: list[str] | None = None):
+                 bucket_by: list[str] | None = None,
+                 bucket_fn: Callable[[DataFrame], Column] | None = None):
         super().__init__(spark, path)
         self.key = list(key)
         self.bucket_by = list(bucket_by or key)
         self.buckets = buckets
+        self.bucket_fn = bucket_fn
 
     def bucket(self, df: DataFrame) -> Column:
-        """Bucket number of each row: a hash of the ``bucket_by`` columns."""
+        """Bucket number of each row: ``bucket_fn`` if given, else a hash of ``bucket_by``.
+
+        A ``bucket_fn`` such as the month of a date keeps new rows, which mostly
+        share recent months, in few buckets, so an upsert rewrites little.
+        """
+        if self.bucket_fn is not None:
+            return self.bucket_fn(df).cast("int")
         return F.pmod(F.xxhash64(*[df[k] for k in self.bucket_by]),
                       F.lit(self.buckets)).cast("int")
 

@@ -7,8 +7,9 @@ date), the row with the greatest ``loaded_at`` and the number of distinct
 arrival times. Late rows of any age are still applied: no watermark is
 set, so that state lives as long as the key (RocksDB keeps it on disk).
 In update mode each micro-batch emits only the keys it changed, with their
-full current value, and ``foreachBatch`` upserts them into a bucketed
-current-value table; replaying a batch writes the same values again.
+full current value, and ``foreachBatch`` upserts them into a current-value
+table bucketed by calendar month, so a batch rewrites only the months its
+rows fall in; replaying a batch writes the same values again.
 
 The trend job additionally rebuilds the trend rows of the tickers a batch
 changed (a late close changes the ratio and averages of the rows after it)
@@ -46,8 +47,15 @@ def current_value_stream(spark: SparkSession, source: str, max_files: int = 1) -
             .select(*KEY, "_latest.value", "_latest.loaded_at", "versions"))
 
 
-def current_value_table(spark: SparkSession, path: str, buckets: int = 64) -> BucketedTable:
-    return BucketedTable(spark, path, KEY, buckets, bucket_by=["ticker"])
+def month_number(df: DataFrame):
+    """Months since year 0 of the row's date: the current-value table's bucket."""
+    return F.year(df["date"]) * 12 + F.month(df["date"]) - 1
+
+
+def current_value_table(spark: SparkSession, path: str) -> BucketedTable:
+    """Current values, bucketed by calendar month: a batch of new and late rows rewrites only
+    the months it touches."""
+    return BucketedTable(spark, path, KEY, bucket_fn=month_number)
 
 
 def start_price_latest(spark: SparkSession, source: str, table_path: str, checkpoint: str,
