@@ -42,6 +42,17 @@ def as_timestamp(text: Column) -> Column:
     return F.when(text.rlike(TIMESTAMP_SHAPE), text.try_cast("timestamp_ntz"))
 
 
+def auto_date(text: Column, formats: Sequence[str] = ()) -> Column:
+    """Date from text: ISO ``YYYY-MM-DD`` first, then each of ``formats`` in order; else NULL."""
+    return F.coalesce(as_date(text), *[F.try_to_date(text, f) for f in formats])
+
+
+def auto_timestamp(text: Column, formats: Sequence[str] = ()) -> Column:
+    """Timestamp without zone from text: the ISO shapes first, then each of ``formats``."""
+    parsed = [F.try_to_timestamp(text, F.lit(f)).cast("timestamp_ntz") for f in formats]
+    return F.coalesce(as_timestamp(text), *parsed)
+
+
 # Marks the end of the wrapper array in ``parse_json_text``.
 _END = "#end-of-wrapper#"
 
