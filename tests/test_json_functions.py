@@ -6,6 +6,7 @@ from tessera.functions.json import auto_date, auto_timestamp, parse_json_text
 
 
 def test_date_and_timestamp_detection(spark):
+    # Made-up date texts in several shapes, some invalid.
     rows = [("2024-03-05",), ("05/03/2024",), ("2024-02-30",), ("March",), (None,),
             ("2024-03-05 10:11:12.5",), ("2024-03-05T10:11:12",), ("05/03/2024 10:11",)]
     df = spark.createDataFrame(rows, "t string")
@@ -18,6 +19,7 @@ def test_date_and_timestamp_detection(spark):
 
 
 def test_strict_json_text(spark):
+    # Made-up JSON texts, valid and broken.
     rows = [('["a"] x',), ('[ "a" , "b" ]',), ("{not json",), (" [1] ",), ('{"a":1,"a":2}',),
             ("1][",), ("1,2",), ("",), (None,), ('"x"',)]
     got = [r.c for r in spark.createDataFrame(rows, "t string").select(

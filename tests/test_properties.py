@@ -7,6 +7,7 @@ from tessera.functions.csv import split_fields, well_quoted
 from tessera.plans import filings, prices
 from tessera.sources.tables import read_table
 
+# Made-up field values built from the characters the escape rules care about.
 FIELD = st.text(alphabet=st.sampled_from(list('ab ,"\\\réx')), max_size=8)
 
 
