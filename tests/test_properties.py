@@ -80,3 +80,26 @@ def test_hot_groups_are_split_or_combined_before_the_shuffle(spark, sf001):
     assert "windowspecdefinition(primary_ticker" in chunked and "_chunk" in chunked
     latest = plan_of(filings.latest_sales_facts_job(spark, sf001))
     assert "partial_max" in latest
+
+
+# Made-up rows: small keys and orders with NULLs, so ties and NULL handling occur.
+ROW = st.tuples(st.sampled_from(["a", "b", None]), st.one_of(st.none(), st.integers(0, 3)),
+                st.one_of(st.none(), st.integers(0, 3)), st.integers(0, 9))
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(ROW, min_size=1, max_size=30))
+def test_latest_per_key_matches_brute_force(spark, rows):
+    from tessera.operators.latest import latest_per_key
+    df = spark.createDataFrame(rows, "k string, o1 int, o2 int, v int")
+    got = {r.k: (r.o1, r.o2, r.v) for r in latest_per_key(df, ["k"], ["o1", "o2", "v"]).collect()}
+
+    def rank(r):
+        # NULL sorts lowest, then values ascending; the greatest wins.
+        return tuple((x is not None, x if x is not None else 0) for x in r[1:])
+
+    want = {}
+    for r in rows:
+        if r[0] not in want or rank(r) > rank(want[r[0]]):
+            want[r[0]] = r
+    assert got == {k: r[1:] for k, r in want.items()}
