@@ -103,3 +103,25 @@ def test_latest_per_key_matches_brute_force(spark, rows):
         if r[0] not in want or rank(r) > rank(want[r[0]]):
             want[r[0]] = r
     assert got == {k: r[1:] for k, r in want.items()}
+
+
+# Made-up sequences: few keys, sparse years, NULL values and repeated positions.
+SEQ_ROW = st.tuples(st.sampled_from(["x", "y"]), st.integers(2000, 2006), st.integers(1, 3),
+                    st.one_of(st.none(), st.floats(-5, 5, allow_nan=False).map(lambda f: round(f, 2))))
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(SEQ_ROW, min_size=1, max_size=25), st.integers(0, 4))
+def test_chunked_frames_match_single_window(spark, rows, k):
+    from tessera.operators.sequence import FRAME_COUNT, FRAME_SUM, FRAME_SUMSQ, PREV, framed_values
+    df = spark.createDataFrame([(g, y * 10 + d, y, v) for g, y, d, v in rows],
+                               "g string, pos int, year int, v double")
+    cols = ["g", "pos", "v", PREV, FRAME_SUM, FRAME_COUNT, FRAME_SUMSQ]
+
+    def run(chunked):
+        out = framed_values(df, ["g"], ["pos", "v"], "v", k, F.col("year"), squares=True,
+                            chunked=chunked).select(*cols).collect()
+        return sorted((r[0], r[1], tuple((x is None, 0.0 if x is None else round(x, 6))
+                                         for x in r[2:])) for r in out)
+
+    assert run(True) == run(False)
