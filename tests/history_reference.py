@@ -35,7 +35,9 @@ class Replay:
             elif kind == "UNDROP":
                 dropped.discard(t)
             for c in sorted(self.changes[(db, s["seq"])], key=lambda c: c["row_id"]):
-                rows = tables.setdefault(c["table_name"], {})
+                if c["table_name"] not in tables:
+                    continue            # a table never created has no rows
+                rows = tables[c["table_name"]]
                 if c["change_type"] == "DELETE":
                     rows.pop(c["row_id"], None)
                 else:
