@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import chat_format, contamination, exact_dedup, license_scan, source_mix, toxicity
+from tessera.llm import chat_format, contamination, exact_dedup, lattice, license_scan, near_duplicates as near, source_mix, toxicity
 from tessera.sources.tables import read_table
 
 
@@ -18,9 +18,8 @@ def _joined(labels) -> F.Column:
     return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
 
 
-def chat_texts(spark: SparkSession, root: str, turns: DataFrame | None = None) -> DataFrame:
+def chat_texts(turns: DataFrame) -> DataFrame:
     """Digests of every formatted conversation, read back from the formatted text and its loss mask."""
-    turns = read_table(spark, root, "conversations") if turns is None else turns
     done = chat_format.format_conversations(turns).select(
         "conv_id", "formatted", chat_format.read_turns(F.col("formatted")).alias("turns"),
         F.array_join(chat_format.loss_texts(F.col("segments")), "").alias("loss"))
@@ -67,3 +66,15 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.fit(docs.filter(_fold(5) != 0), labels)
     return toxicity.score_documents(docs, model).select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least three quarters of their five-word shingles."""
+    return near.near_duplicate_groups(read_table(spark, root, "documents"))
+
+
+def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of every document under the subword lattice, with a fifth held out from training."""
+    held_out = _fold(5) == 1
+    return lattice.score_texts(read_table(spark, root, "documents"), ~held_out).select(
+        "doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
