@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import chat_format, contamination, exact_dedup, lattice, license_scan, near_duplicates as near, source_mix, toxicity
+from tessera.llm import (chat_format, contamination, exact_dedup, lattice, license_scan, pseudonyms, source_mix,
+                         token_shards as shards, toxicity)
+from tessera.llm import near_duplicates as near
 from tessera.sources.tables import read_table
 
 
@@ -78,3 +80,14 @@ def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
     held_out = _fold(5) == 1
     return lattice.score_texts(read_table(spark, root, "documents"), ~held_out).select(
         "doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def pseudonymised_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its personal numbers and dates replaced, and the kinds that were found."""
+    key = spark.conf.get("spark.tessera.pseudonymKey", "example key")
+    return pseudonyms.pseudonymise(read_table(spark, root, "documents").select("doc_id", "text"), key)
+
+
+def token_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document's tokens stand in the shards of a training run."""
+    return shards.write_shards(read_table(spark, root, "documents"))
