@@ -40,7 +40,7 @@ class WordHashes(dict):
     """64-bit hashes of words, remembered for as long as there is room."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 250_000:
             self.clear()
         code = self[word] = xxhash.xxh3_64_intdigest(word)
         return code
@@ -107,7 +107,7 @@ def shared_shingles(docs: DataFrame, slices: int) -> DataFrame:
                 ids.append(doc_id)
                 sets.append(shingle_set(data.as_py(), known))
                 held += len(sets[-1])
-                if held > 3_000_000:
+                if held > 1_000_000:
                     yield _slices(ids, sets, slices, np.uint32)
                     ids, sets, held = [], [], 0
         yield _slices(ids, sets, slices, np.uint32)
@@ -278,7 +278,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     linked and has a null component. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    slices = block_count(docs, block_bytes=64 << 20)
+    slices = block_count(docs, block_bytes=24 << 20)
     sizes = stored(shared_shingles(docs, slices), "shingle-counts")
     hopeful = sizes.filter((F.col("n_shared") * 100 >= F.col("n_shingles") * percent) & F.col("doc_id").isNotNull())
     sets = shingle_sets(docs.join(small_side(hopeful.select("doc_id")), "doc_id"))
