@@ -23,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,37 +62,57 @@ def shingle_set(data: bytes, known: WordHashes) -> np.ndarray:
     return np.unique(mixed ^ (mixed >> np.uint64(32)))
 
 
-_SLICED = pa.schema([("slice", pa.int32()), ("ids", pa.binary()), ("sizes", pa.binary()), ("codes", pa.binary())])
+_SLICED = pa.schema([("slice", pa.int32()), ("block", pa.int64()), ("ids", pa.binary()), ("sizes", pa.binary()),
+                     ("codes", pa.binary())])
+SLICED = "slice int, block long, ids binary, sizes binary, codes binary"
+BLOCK_SHINGLES = 1_000_000
 
 
-def _slices(ids: list[int], sets: list[np.ndarray], n: int, code: type) -> pa.RecordBatch:
-    """Deal the shingles of some documents out by hash range: one row per range."""
+def _deal(sets: Iterator[tuple[int, np.ndarray]], slices: int, code: type) -> Iterator[pa.RecordBatch]:
+    """Deal the shingles of some documents at a time, a block, out by hash range: one row per block and range.
+
+    Answers per shingle can then go back to the block in as few rows.
+    """
+    block, ids, held, size = TaskContext.get().partitionId() << 32, [], [], 0
+    for doc_id, codes in sets:
+        ids.append(doc_id)
+        held.append(codes)
+        size += len(codes)
+        if size > BLOCK_SHINGLES:
+            yield _slices(block, ids, held, slices, code)
+            block, ids, held, size = block + 1, [], [], 0
+    yield _slices(block, ids, held, slices, code)
+
+
+def _slices(block: int, ids: list[int], sets: list[np.ndarray], n: int, code: type) -> pa.RecordBatch:
     codes = np.concatenate(sets) if sets else np.empty(0, np.uint64)
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    place = ((codes >> np.uint64(32)) * np.uint64(n)) >> np.uint64(32)
-    order = np.argsort(place.astype(np.int32), kind="stable")
+    owner = np.repeat(np.arange(len(sets), dtype=np.int32), [len(s) for s in sets])
+    place = (((codes >> np.uint64(32)) * np.uint64(n)) >> np.uint64(32)).astype(np.int32)
+    order = np.argsort(place, kind="stable")
     codes, owner = codes[order].astype(code), owner[order]
     bounds = np.searchsorted(place[order], np.arange(n + 1))
     ids, rows = np.array(ids, np.int64), []
     for k in np.flatnonzero(np.diff(bounds)):
         part = owner[bounds[k]:bounds[k + 1]]
         starts = np.flatnonzero(np.diff(part, prepend=-1))
-        rows.append((int(k), ids[part[starts]].tobytes(), np.diff(starts, append=len(part)).astype(np.uint32).tobytes(),
+        rows.append((int(k), block, ids[part[starts]].tobytes(), np.diff(starts, append=len(part)).astype(np.uint32).tobytes(),
                      codes[bounds[k]:bounds[k + 1]].tobytes()))
-    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(list(zip(*rows)) or [()] * 4, _SLICED)],
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(list(zip(*rows)) or [()] * 5, _SLICED)],
                                       schema=_SLICED)
 
 
-def _gathered(table: pa.Table, code: type) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(ids, sizes, codes, how many documents hold each code) of one hash range."""
-    ids, sizes, codes = (np.frombuffer(b"".join(table.column(c).to_pylist()), t)
-                         for c, t in (("ids", np.int64), ("sizes", np.uint32), ("codes", code)))
+def _holders(codes: np.ndarray) -> np.ndarray:
+    """How many documents hold each code of one hash range."""
     order = np.argsort(codes)
     runs = np.flatnonzero(np.append(True, np.diff(codes[order]) != 0))
-    lengths = np.diff(runs, append=len(codes))
-    holders = np.empty(len(codes), np.int64)
+    lengths = np.diff(runs, append=len(codes)).astype(np.int32)
+    holders = np.empty(len(codes), np.int32)
     holders[order] = np.repeat(lengths, lengths)
-    return ids, sizes, codes, holders
+    return holders
+
+
+def _arrays(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    return [np.frombuffer(data, kind) for data in column.to_pylist()]
 
 
 def shared_shingles(docs: DataFrame, slices: int) -> DataFrame:
@@ -101,26 +122,27 @@ def shared_shingles(docs: DataFrame, slices: int) -> DataFrame:
     shared shingles than it should, which costs a comparison later and loses nothing.
     """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, ids, sets, held = WordHashes(), [], [], 0
-        for batch in batches:
-            for doc_id, data in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids.append(doc_id)
-                sets.append(shingle_set(data.as_py(), known))
-                held += len(sets[-1])
-                if held > 1_000_000:
-                    yield _slices(ids, sets, slices, np.uint32)
-                    ids, sets, held = [], [], 0
-        yield _slices(ids, sets, slices, np.uint32)
+        known = WordHashes()
+        yield from _deal(((doc_id, shingle_set(data.as_py(), known)) for batch in batches
+                          for doc_id, data in zip(batch.column(0).to_pylist(), batch.column(1))), slices, np.uint32)
 
     def count(table: pa.Table) -> pa.Table:
-        ids, sizes, _, holders = _gathered(table, np.uint32)
-        starts = np.cumsum(sizes, dtype=np.int64) - sizes
-        return pa.table({"doc_id": ids, "n": sizes.astype(np.int64),
-                         "shared": np.add.reduceat((holders > 1).astype(np.int64), starts)})
-
-    return (docs.select("doc_id", text_bytes(F.col("text")))
-            .mapInArrow(deal, "slice int, ids binary, sizes binary, codes binary").groupBy("slice")
-            .applyInArrow(count, "doc_id long, n long, shared long").groupBy("doc_id")
+        codes = _arrays(table.column("codes"), np.uint32)
+        shared = np.split(_holders(np.concatenate(codes)) > 1, np.cumsum([len(c) for c in codes])[:-1])
+        sums = [np.add.reduceat(found, np.cumsum(n, dtype=np.int64) - n, dtype=np.int64).astype(np.uint32).tobytes()
+                for found, n in zip(shared, _arrays(table.column("sizes"), np.uint32))]
+        return pa.table({"block": table.column("block"), "ids": table.column("ids"), "sizes": table.column("sizes"),
+                         "shared": pa.array(sums, pa.binary())})
+
+    def total(table: pa.Table) -> pa.Table:
+        ids, place = np.unique(np.concatenate(_arrays(table.column("ids"), np.int64)), return_inverse=True)
+        n, shared = (np.bincount(place, np.concatenate(_arrays(table.column(c), np.uint32)), len(ids)).astype(np.int64)
+                     for c in ("sizes", "shared"))
+        return pa.table({"doc_id": ids, "n": n, "shared": shared})
+
+    return (docs.filter("doc_id is not null").select("doc_id", text_bytes(F.col("text"))).mapInArrow(deal, SLICED)
+            .groupBy("slice").applyInArrow(count, "block long, ids binary, sizes binary, shared binary")
+            .groupBy("block").applyInArrow(total, "doc_id long, n long, shared long").groupBy("doc_id")
             .agg(F.sum("n").alias("n_shingles"), F.sum("shared").alias("n_shared")))
 
 
@@ -136,45 +158,39 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
 
 
 def prefix_keys(sets: DataFrame, slices: int, percent: int) -> DataFrame:
-    """``key, id``: the rarest shingles of every set, one of which two linked sets must share.
+    """``key, id`` for stored sets (``id, codes``): the rarest shingles of every set, one of which two linked sets must share.
 
     Rarer shingles come first, so a passage that stands in very many documents is in nobody's prefix
     unless the document has little else.
     """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield _slices(batch.column(0).to_pylist(), [np.frombuffer(c.as_py(), np.uint64) for c in batch.column(1)],
-                          slices, np.uint64)
-
-    def spread(table: pa.Table) -> pa.Table:
-        """The shared shingles of each document in this range, with the order of their frequency."""
-        ids, sizes, codes, holders = _gathered(table, np.uint64)
-        ends = np.cumsum(sizes, dtype=np.int64)
-        rank, shared = np.log2(holders).astype(np.uint8), holders > 1
-        rows = [(codes[a:b][shared[a:b]].tobytes(), rank[a:b][shared[a:b]].tobytes())
-                for a, b in zip(ends - sizes, ends)]
-        return pa.table({"id": ids, "n": sizes.astype(np.int64), "codes": pa.array([r[0] for r in rows], pa.binary()),
-                         "ranks": pa.array([r[1] for r in rows], pa.binary())})
-
-    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, owners = [], []
-            for doc_id, n, parts in zip(*(c.to_pylist() for c in batch.columns)):
-                codes = np.frombuffer(b"".join(p["codes"] for p in parts), np.uint64)
-                ranks = np.frombuffer(b"".join(p["ranks"] for p in parts), np.uint8)
-                # Shingles of one document alone are the rarest; they take their places but find nobody.
-                places = n - -(-percent * n // 100) + 1 - (n - len(codes))
-                if places > 0:
-                    keys.append(codes[np.lexsort((codes, ranks))[:places]])
-                    owners.append(np.full(len(keys[-1]), doc_id, np.int64))
-            if keys:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)),
-                                                  pa.array(np.concatenate(owners))], ["key", "id"])
-
-    return (sets.select("id", "codes").mapInArrow(deal, "slice int, ids binary, sizes binary, codes binary")
-            .groupBy("slice").applyInArrow(spread, "id long, n long, codes binary, ranks binary").groupBy("id")
-            .agg(F.sum("n").alias("n"), F.collect_list(F.struct("codes", "ranks")).alias("parts"))
-            .mapInArrow(first, "key long, id long"))
+        yield from _deal(((set_id, np.frombuffer(codes.as_py(), np.uint64)) for batch in batches
+                          for set_id, codes in zip(batch.column(0).to_pylist(), batch.column(1))), slices, np.uint64)
+
+    def rank(table: pa.Table) -> pa.Table:
+        """The order of each shingle's frequency; 0 for those of one document alone."""
+        codes = _arrays(table.column("codes"), np.uint64)
+        ranks = np.ceil(np.log2(_holders(np.concatenate(codes)))).astype(np.uint8)
+        parts = [p.tobytes() for p in np.split(ranks, np.cumsum([len(c) for c in codes])[:-1])]
+        return table.drop_columns(["slice"]).append_column("ranks", pa.array(parts, pa.binary()))
+
+    def first(table: pa.Table) -> pa.Table:
+        """A block is whole again: the first places of each document's order that others share."""
+        sizes = np.concatenate(_arrays(table.column("sizes"), np.uint32))
+        owner = np.repeat(np.concatenate(_arrays(table.column("ids"), np.int64)), sizes)
+        codes = np.concatenate(_arrays(table.column("codes"), np.uint64))
+        ranks = np.concatenate(_arrays(table.column("ranks"), np.uint8))
+        order = np.lexsort((codes, ranks, owner))
+        owner, codes, ranks = owner[order], codes[order], ranks[order]
+        starts = np.flatnonzero(np.append(True, np.diff(owner) != 0))
+        n = np.diff(starts, append=len(owner))
+        place = np.arange(len(owner)) - np.repeat(starts, n)
+        kept = (place < np.repeat(n - -(-percent * n // 100) + 1, n)) & (ranks > 0)
+        return pa.table({"key": codes[kept].view(np.int64), "id": owner[kept]})
+
+    return (sets.select("id", "codes").mapInArrow(deal, SLICED).groupBy("slice")
+            .applyInArrow(rank, "block long, ids binary, sizes binary, codes binary, ranks binary")
+            .groupBy("block").applyInArrow(first, "key long, id long"))
 
 
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -274,20 +290,21 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     One row per input row. Two documents link when ``100 * intersection >= percent * union`` of their
     shingle sets; ``component_id`` is the smallest id that links lead to, the document's own included.
     Null and empty texts have no shingles and link with nothing. Rows that repeat an id count as one
-    document if their texts agree; otherwise each text's links count for the id. A null id is never
-    linked and has a null component. Other columns are ignored.
+    document if their texts agree; otherwise their shingles are counted together, and each text's links count for the id. A document
+    with a null id is never linked; it has no component and 0 shingles. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     slices = block_count(docs, block_bytes=24 << 20)
     sizes = stored(shared_shingles(docs, slices), "shingle-counts")
-    hopeful = sizes.filter((F.col("n_shared") * 100 >= F.col("n_shingles") * percent) & F.col("doc_id").isNotNull())
+    hopeful = sizes.filter((F.col("n_shared") * 100 >= F.col("n_shingles") * percent))
     sets = shingle_sets(docs.join(small_side(hopeful.select("doc_id")), "doc_id"))
     sets = stored(sets.filter(F.octet_length("codes") > 0).withColumn("digest", F.sha2("codes", 256)), "shingle-sets")
     # Equal sets are one node; the smallest id stands for them.
     same = stored(sets.groupBy("digest").agg(F.min("doc_id").alias("id")), "equal-sets")
     unique = stored(sets.join(same, (sets.digest == same.digest) & (F.col("doc_id") == F.col("id")))
                     .select("id", "codes", same.digest).dropDuplicates(["digest"]).select("id", "codes"), "distinct-sets")
-    keys = stored(prefix_keys(unique, slices, percent), "prefix-keys")
+    codes = unique.agg(F.sum(F.octet_length("codes").cast("long"))).first()[0] or 0
+    keys = stored(prefix_keys(unique, 1 + codes // (24 << 20), percent), "prefix-keys")
     first = keys.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1")
     pairs = (keys.join(first, "key").filter("id != first")
              .select(F.col("id").alias("src"), F.col("first").alias("dst")).distinct())
