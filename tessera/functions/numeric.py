@@ -16,8 +16,11 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 
 
 def text_to_double(text: Column) -> Column:
-    """Parse number text to double, NULL when it is not a number."""
-    return text.try_cast("double")
+    """Parse decimal number text to double; NULL for any other text.
+
+    A cast alone would also take ``NaN``, ``Infinity`` and Java suffixes such as ``12d``.
+    """
+    return F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast("double"))
 
 
 def micros_between(start: Column, end: Column) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tessera.session import checkpoint_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node id of its component.
 
     ``nodes`` has one column ``id``; ``edges`` has columns ``src`` and
@@ -33,7 +33,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             .distinct()
             .checkpoint())
     labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         from_neighbours = (both.join(labels.withColumnRenamed("id", "dst"), "dst")
                            .groupBy(F.col("src").alias("id"))
                            .agg(F.min("label").alias("n_label")))
@@ -50,4 +50,3 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         labels = jumped
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")

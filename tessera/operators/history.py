@@ -43,7 +43,6 @@ START_TYPES = ["CREATE_TABLE", "TRUNCATE_TABLE", "CREATE_TABLE_AS_SELECT", "CLON
 DROP_TYPES = ["DROP", "UNDROP"]
 VALUE_COLUMNS = ["company_id", "company_name", "primary_ticker", "security_status"]
 STATE_COLUMNS = ["row_id", *VALUE_COLUMNS]
-MAX_CLONE_DEPTH = 64
 
 
 def counting_statements(log: DataFrame) -> DataFrame:
@@ -124,7 +123,7 @@ def resolve_segments(log: DataFrame, points: DataFrame) -> DataFrame:
     spark = points.sparkSession
     status = table_status(log, points).filter(F.col("exists") & ~F.col("dropped"))
     segments = []
-    for _ in range(MAX_CLONE_DEPTH):
+    while True:  # a clone's source state is older, so this ends
         segments.append(status.select(
             "point", "database_name", F.col("table_name").alias("seg_table"),
             F.col("start_seq").alias("lo"), F.col("at_seq").alias("hi")))
@@ -135,8 +134,6 @@ def resolve_segments(log: DataFrame, points: DataFrame) -> DataFrame:
             break
         # The clone's base is its source as it stood at the clone statement.
         status = table_status(log, clones).filter(F.col("exists"))
-    else:
-        raise RuntimeError("clone chain deeper than MAX_CLONE_DEPTH")
     out = segments[0]
     for s in segments[1:]:
         out = out.unionByName(s)

@@ -1,131 +1,44 @@
-"""Row-framed window values that stay parallel when one group holds most rows.
+"""Row-framed windows that stay parallel when one group holds most rows.
 
-``lag(v, 1)`` and ``sum/count(v)`` over ``ROWS BETWEEN k PRECEDING AND CURRENT
-ROW`` need each group's rows in order on one task, so a ticker holding a
-third of the feed would be sorted and scanned by a single task. When a size
-check finds such a group, the group is cut into chunks that follow the
-order (for example the calendar year of the first order column), each
-chunk is windowed on its own, and only the first ``k`` rows of every chunk
-are corrected with a halo: the ``k`` rows that precede the chunk in the
-group's order.
+``lag(v, 1)`` or an aggregate over ``ROWS BETWEEN k PRECEDING AND CURRENT ROW`` needs each group's rows
+in order on one task, so a ticker with a third of the feed would be sorted by a single task. Here
+every group is cut into chunks that follow the order, such as calendar years. Each chunk gets
+copies of the ``k`` rows before it, the ordinary window runs per chunk, and the copies are dropped.
 
-The halo of a chunk is found among the chunks' last ``k`` rows (any row
-among the ``k`` rows before a chunk is among the last ``k`` of its own
-chunk). Those tail rows are numbered per group; the halo of chunk c is the
-``k`` tail rows numbered just below the first tail number of c. All steps
-are windows over bounded chunks, windows over the small tail table, and
-equi-joins; no step pairs up rows of a whole group.
+The rows before a chunk are among the last ``k`` rows of the chunks before it. Those are few, and
+numbering them per group finds each chunk's copies by an equi-join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tessera.operators.parallel import materialize
 
-PREV = "_prev_value"
-FRAME_SUM = "_frame_sum"
-FRAME_COUNT = "_frame_count"
-FRAME_SUMSQ = "_frame_sumsq"
-DEFAULT_MAX_GROUP_ROWS = 2_000_000
+def with_window_values(df: DataFrame, part: Sequence[str], order: Sequence[str], k: int, chunk: Column,
+                       values: Mapping[str, Callable[[WindowSpec], Column]]) -> DataFrame:
+    """``df`` plus one column per entry of ``values``, a function of the window it is taken over.
 
-
-def largest_group(df: DataFrame, part: Sequence[str]) -> int:
-    """Rows in the largest group (one partially aggregated pass)."""
-    row = df.groupBy(*part).count().agg(F.max("count")).first()
-    return int(row[0] or 0)
-
-
-def framed_values(df: DataFrame, part: Sequence[str], order: Sequence[str], value: str,
-                  k: int, chunk: Column, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
-                  squares: bool = False, chunked: bool | None = None) -> DataFrame:
-    """``df`` plus the previous row's ``value`` and the sum and count of non-null values
-    of this row and up to ``k`` rows before it, within ``part`` ordered by ``order``.
-
-    With ``squares``, the frame's sum of squared values is added as well.
-    ``order`` sorts ascending with NULLs first; ``chunk`` must not decrease along
-    that order. Groups are split into chunks only when the largest group has
-    more than ``max_group_rows`` rows, unless ``chunked`` gives a decision
-    already taken (see ``is_chunked``).
+    The window holds ``part`` in ascending ``order`` (NULLs first), and a value may look at most ``k`` rows
+    back. ``chunk`` must not decrease along the order. Rows of ``part`` that are NULL form groups too.
     """
-    part, order = list(part), list(order)
-    if chunked is None:
-        chunked = is_chunked(df, part, max_group_rows)
-    if not chunked:
-        w = Window.partitionBy(*part).orderBy(*order)
-        frame = w.rowsBetween(-k, 0)
-        extra = [F.sum(F.col(value) * F.col(value)).over(frame).alias(FRAME_SUMSQ)] \
-            if squares else []
-        return df.select("*", F.lag(value, 1).over(w).alias(PREV),
-                         F.sum(value).over(frame).alias(FRAME_SUM),
-                         F.count(value).over(frame).alias(FRAME_COUNT), *extra)
-    return _chunked(df, part, order, value, k, chunk, squares)
-
-
-def is_chunked(df: DataFrame, part: Sequence[str], max_group_rows: int) -> bool:
-    """Whether ``framed_values`` splits groups of ``df``: its largest group is too big."""
-    return largest_group(df, list(part)) > max_group_rows
-
-
-def _chunked(df: DataFrame, part: list[str], order: list[str], value: str, k: int,
-             chunk: Column, squares: bool = False) -> DataFrame:
-    keys = [*part, "_chunk"]
-    need = max(k, 1)          # halo rows: the frame's k, and 1 for the previous value
-    w = Window.partitionBy(*keys).orderBy(*order)
-    frame = w.rowsBetween(-k, 0)
-    data = df.withColumn("_chunk", chunk).select(
-        "*",
-        (F.row_number().over(w) - 1).alias("_pos"),
-        F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("_n"),
-        F.lag(value, 1).over(w).alias("_lag_in"),
-        F.sum(value).over(frame).alias("_sum_in"),
-        F.count(value).over(frame).alias("_count_in"),
-        F.sum(F.col(value) * F.col(value)).over(frame).alias("_sumsq_in"))
-    # Three branches read the windowed rows; write them once instead of
-    # shuffling and sorting the whole input three times.
-    data = materialize(data)
-
-    # The last rows of every chunk, numbered along each group's order.
-    tails = (data.filter(F.col("_n") - 1 - F.col("_pos") < need)
-             .select(*keys, F.col(value).alias("_hv"), "_pos"))
-    tails = tails.withColumn("_tidx", F.row_number().over(
-        Window.partitionBy(*part).orderBy("_chunk", "_pos")))
-    firsts = tails.groupBy(*keys).agg(F.min("_tidx").alias("_first"))
-    # Halo slot h (0 = the row just before the chunk) holds tail number first - 1 - h.
-    slots = (firsts.select(*keys, "_first",
-                           F.explode(F.sequence(F.lit(0), F.lit(need - 1))).alias("_h"))
-             .withColumn("_tidx", F.col("_first") - 1 - F.col("_h"))
-             .filter(F.col("_tidx") >= 1))
-    halo = slots.join(tails.select(*part, "_tidx", "_hv"), [*part, "_tidx"]).select(
-        *keys, "_h", "_hv")
-
-    # A row at position p in its chunk sums halo slots h < k - p; position 0 takes
-    # slot 0 as its previous value.
-    head = data.filter(F.col("_pos") < need)
-    in_frame = F.col("_h") < k - F.col("_pos")
-    fixes = (head.select(*keys, "_pos").distinct()
-             .join(halo, keys)
-             .filter(F.col("_h") < need - F.col("_pos"))
-             .groupBy(*keys, "_pos")
-             .agg(F.sum(F.when(in_frame, F.col("_hv"))).alias("_hsum"),
-                  F.count(F.when(in_frame, F.col("_hv"))).alias("_hcount"),
-                  F.sum(F.when(in_frame, F.col("_hv") * F.col("_hv"))).alias("_hsumsq"),
-                  F.max(F.when(F.col("_h") == 0, F.struct("_hv"))).alias("_h0")))
-    fixed = head.join(fixes, [*keys, "_pos"], "left")
-    prev = F.when(F.col("_pos") == 0, F.col("_h0._hv")).otherwise(F.col("_lag_in"))
-    total = F.col("_count_in") + F.coalesce("_hcount", F.lit(0))
-    fsum = F.when(total > 0, F.coalesce("_sum_in", F.lit(0.0)) + F.coalesce("_hsum", F.lit(0.0)))
-    fsq = F.when(total > 0,
-                 F.coalesce("_sumsq_in", F.lit(0.0)) + F.coalesce("_hsumsq", F.lit(0.0)))
-    out_cols = df.columns
-    sq_fixed = [fsq.alias(FRAME_SUMSQ)] if squares else []
-    sq_rest = [F.col("_sumsq_in").alias(FRAME_SUMSQ)] if squares else []
-    fixed = fixed.select(*out_cols, prev.alias(PREV), fsum.alias(FRAME_SUM),
-                         total.alias(FRAME_COUNT), *sq_fixed)
-    rest = data.filter(F.col("_pos") >= need).select(
-        *out_cols, F.col("_lag_in").alias(PREV), F.col("_sum_in").alias(FRAME_SUM),
-        F.col("_count_in").alias(FRAME_COUNT), *sq_rest)
-    return rest.unionByName(fixed)
+    part, columns = list(part), df.columns
+    rows = df.withColumn("_chunk", chunk)
+    newest_first = Window.partitionBy(*part, "_chunk").orderBy(*[F.desc_nulls_last(c) for c in order])
+    ends = rows.withColumn("_back", F.row_number().over(newest_first)).filter(F.col("_back") <= k)
+    ends = ends.withColumn("_n", F.row_number().over(
+        Window.partitionBy(*part).orderBy("_chunk", F.desc("_back"))))
+    wanted = (ends.groupBy(*part, "_chunk").agg(F.min("_n").alias("_first"))
+              .select(*[F.col(c).alias(f"_to_{c}") for c in part], F.col("_chunk").alias("_to"),
+                      F.explode(F.sequence(F.col("_first") - k, F.col("_first") - 1)).alias("_before"))
+              .filter("_before > 0"))
+    same = F.col("_n") == F.col("_before")
+    for c in part:
+        same = same & F.col(c).eqNullSafe(F.col(f"_to_{c}"))
+    copies = ends.join(wanted, same).select(*columns, F.col("_to").alias("_chunk"), F.lit(True).alias("_copy"))
+    window = Window.partitionBy(*part, "_chunk").orderBy(*order)
+    return (rows.withColumn("_copy", F.lit(False)).unionByName(copies)
+            .select("*", *[value(window).alias(name) for name, value in values.items()])
+            .filter(~F.col("_copy")).drop("_chunk", "_copy"))

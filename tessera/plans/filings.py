@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tessera.functions.json import (
     DECIMAL_SHAPE, as_date, as_integer, as_timestamp, compact_json, has_only_key,
     parse_json_text, string_fields, unwrap_json_text, wrap_json_text)
-from tessera.functions.numeric import ratio
+from tessera.functions.numeric import ratio, text_to_double
 from tessera.operators.latest import latest_per_key
 from tessera.operators.parallel import materialize, spread
 from tessera.operators.pin import with_columns_once, with_fields
@@ -210,7 +210,7 @@ SALES_KEYS = ["cik", "company_name", "measure_description", "period_start_date",
 def sales_fact_rows(fact_docs: DataFrame) -> DataFrame:
     """Net-sales facts passing every fact-side filter, typed: the join's fact side."""
     return (_product_facts(fact_docs)
-            .withColumn("amount", F.col("value").try_cast("double"))
+            .withColumn("amount", text_to_double(F.col("value")))
             .filter((F.lower("measure_description") == NET_SALES)
                     & F.col("qualifies")
                     & F.col("covered_qtrs").isin(1, 4)
@@ -377,7 +377,7 @@ def annual_product_sales(fact_docs: DataFrame, index_docs: DataFrame) -> DataFra
 def restatement_changes(fact_docs: DataFrame, index_docs: DataFrame) -> DataFrame:
     """Figures whose value differs between the first and the latest filing reporting them."""
     facts = (filing_fact_view(fact_docs)
-             .withColumn("amount", F.col("value").try_cast("double"))
+             .withColumn("amount", text_to_double(F.col("value")))
              .filter(F.col("amount").isNotNull()))
     index = filing_index_view(index_docs).select("cik", "adsh", "filed_date")
     figure = ["cik", "tag", "unit_of_measure", "period_start_date", "period_end_date",
@@ -458,28 +458,36 @@ def next_quarter_sales_forecast(fact_docs: DataFrame, index_docs: DataFrame) ->
     (reported quarters plus the fourth quarter derived from the annual
     total). The forecast for the quarter after the latest one is the value
     of the same quarter a year earlier, scaled by the growth of the last
-    four quarters over the four before them. With less than eight quarters
-    of history the trend factor is 1; with less than four quarters the
-    forecast is the mean of the quarters present.
+    four quarters over the four before them. Quarters are told apart by
+    calendar distance from the latest one, so a missing quarter shifts no
+    other. The trend factor is 1 unless all eight quarters are there; if the
+    same quarter a year earlier is missing, the forecast is the mean of the
+    quarters present.
     """
     series = ["cik", "measure_description", "product"]
     q = (quarterly_sales_by_period(fact_docs, index_docs)
          .filter(F.col("quarterly_value").isNotNull())
          .groupBy(*series, "period_end_date")
          .agg(F.max("quarterly_value").alias("v")))
-    w = Window.partitionBy(*series).orderBy(F.desc("period_end_date"))
-    recent = q.withColumn("age", F.row_number().over(w)).filter(F.col("age") <= 8)
-    agg = recent.groupBy(*series).agg(
-        F.max("period_end_date").alias("last_end"),
+    return forecast_next_quarter(q, series)
+
+
+def forecast_next_quarter(quarters: DataFrame, series: list[str]) -> DataFrame:
+    """Forecast from quarterly values (``period_end_date``, ``v``) per ``series``."""
+    latest = F.max("period_end_date").over(Window.partitionBy(*series))
+    # Fiscal quarters may end some days off a month's end, so distances are rounded to quarters.
+    age = F.round(F.datediff(latest, "period_end_date") / (365.25 / 4)).cast("int")
+    recent = (quarters.withColumn("last_end", latest).withColumn("age", age).filter(F.col("age") <= 7)
+              .groupBy(*series, "last_end", "age").agg(F.max(F.struct("period_end_date", "v")).getField("v").alias("v")))
+    agg = recent.groupBy(*series, "last_end").agg(
         F.count("*").alias("quarters_used"),
-        F.sum(F.when(F.col("age") <= 4, F.col("v"))).alias("last4"),
-        F.sum(F.when(F.col("age") > 4, F.col("v"))).alias("prev4"),
-        F.max(F.when(F.col("age") == 4, F.col("v"))).alias("same_quarter"),
+        F.sum(F.when(F.col("age") <= 3, F.col("v"))).alias("last4"),
+        F.sum(F.when(F.col("age") > 3, F.col("v"))).alias("prev4"),
+        F.max(F.when(F.col("age") == 3, F.col("v"))).alias("same_quarter"),
         F.avg("v").alias("mean_v"))
     trend = F.when(F.col("quarters_used") == 8,
                    F.coalesce(ratio(F.col("last4"), F.col("prev4")), F.lit(1.0))).otherwise(1.0)
-    forecast = F.when(F.col("quarters_used") >= 4, F.col("same_quarter") * trend) \
-        .otherwise(F.col("mean_v"))
+    forecast = F.coalesce(F.col("same_quarter") * trend, F.col("mean_v"))
     return agg.select(*series,
                       F.last_day(F.add_months("last_end", 3)).alias("forecast_period_end"),
                       forecast.alias("forecast_value"),

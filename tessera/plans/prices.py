@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numeric import micros_between, ratio
 from tessera.operators.latest import latest_per_key
-from tessera.operators.sequence import (DEFAULT_MAX_GROUP_ROWS, FRAME_COUNT, FRAME_SUM,
-                                        FRAME_SUMSQ, PREV, framed_values, is_chunked)
+from tessera.operators.sequence import with_window_values
 from tessera.sources.tables import read_table
 
 # Variable names used in the feed.
@@ -45,43 +44,45 @@ def _listed_series(series: DataFrame, companies: DataFrame, variable: str) -> Da
 TREND_ORDER = ["date", "loaded_at", "value", "company_name"]
 
 
-def price_trend(series: DataFrame, companies: DataFrame, rows: int = 5,
-                max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+def _before(column: str):
+    """The previous row's ``column`` in a window."""
+    return lambda window: F.lag(column, 1).over(window)
+
+
+def price_trend(series: DataFrame, companies: DataFrame, rows: int = 5) -> DataFrame:
     """Closing price, its ratio to the previous close and its ``rows``-row average.
 
     One output row per joined (price row, company row) pair, ordered per
     ticker by date, arrival, value and company name (NULLs first). The ratio
     is a plain ratio (no ``- 1``); "five day" means five rows, so calendar
-    gaps are ignored and the first rows average fewer values. A ticker with
-    more than ``max_group_rows`` rows is windowed per calendar year with the
-    year boundaries stitched together (``tessera.operators.sequence``).
+    gaps are ignored and the first rows average fewer values. Each ticker is
+    windowed per calendar year (``tessera.operators.sequence``).
     """
     joined = _listed_series(series, companies, CLOSE)
-    framed = framed_values(joined, ["primary_ticker"], TREND_ORDER, "value", rows - 1,
-                           F.year("date"), max_group_rows)
+    framed = with_window_values(joined, ["primary_ticker"], TREND_ORDER, max(rows - 1, 1), F.year("date"), {
+        "_previous": _before("value"),
+        "_average": lambda window: F.avg("value").over(window.rowsBetween(1 - rows, 0))})
     return framed.select(
         "primary_ticker",
         "company_name",
         "date",
         F.col("value").alias("post_market_close"),
-        ratio(F.col("value"), F.col(PREV)).alias("daily_return"),
-        F.try_divide(F.col(FRAME_SUM), F.col(FRAME_COUNT).cast("double"))
-        .alias("five_day_moving_avg_price"),
+        ratio(F.col("value"), F.col("_previous")).alias("daily_return"),
+        F.col("_average").alias("five_day_moving_avg_price"),
     )
 
 
-def volume_change(series: DataFrame, companies: DataFrame,
-                  max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+def volume_change(series: DataFrame, companies: DataFrame) -> DataFrame:
     """Daily exchange volume and its ratio to the previous row's volume, per listed ticker."""
     joined = _listed_series(series, companies, VOLUME)
-    framed = framed_values(joined, ["primary_ticker"], TREND_ORDER, "value", 0,
-                           F.year("date"), max_group_rows)
+    framed = with_window_values(joined, ["primary_ticker"], TREND_ORDER, 1, F.year("date"),
+                                {"_previous": _before("value")})
     return framed.select(
         "primary_ticker",
         "company_name",
         "date",
         F.col("value").alias("nasdaq_volume"),
-        ratio(F.col("value"), F.col(PREV)).alias("volume_change"),
+        ratio(F.col("value"), F.col("_previous")).alias("volume_change"),
     )
 
 
@@ -143,8 +144,7 @@ def price_late_arrivals(series: DataFrame, threshold_days: int = 3) -> DataFrame
     )
 
 
-def price_gap_days(series: DataFrame, min_days: int = 3,
-                   max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+def price_gap_days(series: DataFrame, min_days: int = 3) -> DataFrame:
     """Runs of at least ``min_days`` trading days without a close, inside a ticker's close span.
 
     Trading days are the distinct dates of the whole feed. They are numbered
@@ -157,11 +157,10 @@ def price_gap_days(series: DataFrame, min_days: int = 3,
     closes = (series.filter(F.col("variable_name") == CLOSE)
               .select("ticker", "date").distinct()
               .join(numbered, "date"))
-    framed = framed_values(closes, ["ticker"], ["day_no"], "day_no", 0, F.year("date"),
-                           max_group_rows)
+    framed = with_window_values(closes, ["ticker"], ["day_no"], 1, F.year("date"), {"_previous": _before("day_no")})
     gaps = framed.select(
         "ticker",
-        (F.col(PREV) + 1).alias("start_no"),
+        (F.col("_previous") + 1).alias("start_no"),
         (F.col("day_no") - 1).alias("end_no"),
     ).filter(F.col("end_no") - F.col("start_no") + 1 >= min_days)
     starts = numbered.select(F.col("day_no").alias("start_no"), F.col("date").alias("gap_start"))
@@ -188,40 +187,23 @@ def price_monthly_returns(series: DataFrame) -> DataFrame:
         ratio(F.col("close"), F.lag("close", 1).over(w)).alias("monthly_return"))
 
 
-def price_rolling_volatility(series: DataFrame, window_rows: int = 20,
-                             max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
-    """Daily log return of the close and its sample deviation over the last ``window_rows`` returns.
-
-    Normally one per-ticker window with Spark's ``stddev_samp``. When a ticker
-    is too large for one task, both the previous close and the deviation come
-    from the year-chunked frames (``tessera.operators.sequence``), the
-    deviation then from the frame's count, sum and sum of squares.
-    """
-    closes = current_closes(series)
-    chunked = is_chunked(closes, ["ticker"], max_group_rows)
-    framed = framed_values(closes, ["ticker"], ["date"], "close", 0, F.year("date"),
-                           chunked=chunked)
-    prev = F.col(PREV)
-    returns = framed.select(
+def price_rolling_volatility(series: DataFrame, window_rows: int = 20) -> DataFrame:
+    """Daily log return of the close and its sample deviation over the last ``window_rows`` returns."""
+    closes = with_window_values(current_closes(series), ["ticker"], ["date"], 1, F.year("date"),
+                                {"_previous": _before("close")})
+    prev = F.col("_previous")
+    returns = closes.select(
         "ticker", "date", "close",
         F.when((F.col("close") > 0) & (prev > 0), F.log(F.col("close") / prev)).alias("log_return"))
-    if not chunked:
-        w = Window.partitionBy("ticker").orderBy("date").rowsBetween(-(window_rows - 1), 0)
-        return returns.select("*", F.stddev_samp("log_return").over(w).alias("rolling_vol_20"))
-    stats = framed_values(returns, ["ticker"], ["date"], "log_return", window_rows - 1,
-                          F.year("date"), squares=True, chunked=True)
-    n, total, squares = F.col(FRAME_COUNT), F.col(FRAME_SUM), F.col(FRAME_SUMSQ)
-    variance = (squares - total * total / n) / (n - 1)
-    return stats.select("ticker", "date", "close", "log_return",
-                        F.when(n >= 2, F.sqrt(F.greatest(variance, F.lit(0.0))))
-                        .alias("rolling_vol_20"))
-
-
-def price_ratios(series: DataFrame, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+    return with_window_values(returns, ["ticker"], ["date"], max(window_rows - 1, 1), F.year("date"), {
+        "rolling_vol_20": lambda window: F.stddev_samp("log_return").over(window.rowsBetween(1 - window_rows, 0))})
+
+
+def price_ratios(series: DataFrame) -> DataFrame:
     """Close-to-close ratios per ticker over the current closes: (ticker, date, ratio)."""
-    framed = framed_values(current_closes(series), ["ticker"], ["date"], "close", 0,
-                           F.year("date"), max_group_rows)
-    return (framed.select("ticker", "date", ratio(F.col("close"), F.col(PREV)).alias("ratio"))
+    framed = with_window_values(current_closes(series), ["ticker"], ["date"], 1, F.year("date"),
+                                {"_previous": _before("close")})
+    return (framed.select("ticker", "date", ratio(F.col("close"), F.col("_previous")).alias("ratio"))
             .filter(F.col("ratio").isNotNull()))
 
 

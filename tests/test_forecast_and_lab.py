@@ -28,22 +28,30 @@ def test_forecast_matches_brute_force(spark, sf001):
            for r in filings.next_quarter_sales_forecast(facts, index).collect()}
     assert set(got) == set(series)
     for key, points in series.items():
-        recent = [points[d] for d in sorted(points, reverse=True)[:8]]
         last = max(points)
-        if len(recent) >= 4:
-            trend = 1.0
-            if len(recent) == 8:
-                prev4 = sum(recent[4:])
-                trend = sum(recent[:4]) / prev4 if prev4 else 1.0
-            want = recent[3] * trend
-        else:
-            want = sum(recent) / len(recent)
+        by_age = {round((last - d).days / 91.3125): points[d] for d in sorted(points)}
+        recent = {age: v for age, v in by_age.items() if age <= 7}
+        trend = 1.0
+        if len(recent) == 8:
+            prev4 = sum(recent[a] for a in range(4, 8))
+            trend = sum(recent[a] for a in range(4)) / prev4 if prev4 else 1.0
+        want = recent[3] * trend if 3 in recent else sum(recent.values()) / len(recent)
         row = got[key]
         assert row.quarters_used == len(recent)
         assert row.forecast_period_end == month_end_after(last, 3)
         assert row.forecast_value == pytest.approx(want, rel=1e-9)
 
 
+def test_forecast_takes_the_same_quarter_of_last_year_when_one_is_missing(spark):
+    # Made-up quarters: the fourth quarter of 2023 is missing, and the next one is Q3 2024.
+    import datetime as dt
+    rows = [("f", dt.date(2023, 6, 30), 20.0), ("f", dt.date(2023, 9, 30), 30.0),
+            ("f", dt.date(2024, 3, 31), 50.0), ("f", dt.date(2024, 6, 30), 60.0)]
+    quarters = spark.createDataFrame(rows, "cik string, period_end_date date, v double")
+    (row,) = filings.forecast_next_quarter(quarters, ["cik"]).collect()
+    assert (row.forecast_period_end, row.forecast_value, row.quarters_used) == (dt.date(2024, 9, 30), 30.0, 4)
+
+
 def test_lab_full_run_steps_agree_with_the_jobs(spark, sf001, tmp_path):
     steps = dict(lab.lab_full_run(spark, sf001, str(tmp_path)).collect())
     lines = read_table(spark, sf001, "staged_company_lines")

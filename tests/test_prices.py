@@ -92,20 +92,6 @@ def test_approx_active_tickers_error(spark, sf001, odd):
             assert abs(got[day] - n) <= (1 if n < 30 else 0.03 * n), (day, got[day], n)
 
 
-@pytest.mark.parametrize("root_name", ["sf0.01", "odd"])
-def test_year_chunked_windows_match_single_window(spark, root_name):
-    import os
-    root = os.path.join(os.environ["TEST_DATA_DIR"], root_name)
-    series = read_table(spark, root, "price_series")
-    companies = read_table(spark, root, "companies")
-    # max_group_rows=0 forces every ticker through the chunked path.
-    for fn in (prices.price_trend, prices.volume_change):
-        chunked = fn(series, companies, max_group_rows=0)
-        whole = fn(series, companies, max_group_rows=10**12)
-        from tests.oracle import rows_of
-        assert rows_of(chunked.collect()) == rows_of(whole.collect())
-
-
 def test_chunked_windows_with_sparse_years(spark):
     # Made-up closes: some years hold fewer rows than the five-row frame, one
     # value is NULL and one date repeats with a correction.
@@ -121,34 +107,26 @@ def test_chunked_windows_with_sparse_years(spark):
         rows, "ticker string, variable_name string, date date, value double, loaded_at timestamp_ntz")
     companies = spark.createDataFrame([("AAA", "Acme"), ("AAA", "Acme B")],
                                       "primary_ticker string, company_name string")
-    from tests.oracle import rows_of
-    chunked = prices.price_trend(series, companies, max_group_rows=0).collect()
-    whole = prices.price_trend(series, companies, max_group_rows=10**12).collect()
-    assert len(chunked) == 2 * len(rows)
-    assert rows_of(chunked) == rows_of(whole)
-
-
-def test_chunked_gaps_and_ratios_match(spark, sf001):
-    from tests.oracle import rows_of
-    series = read_table(spark, sf001, "price_series")
-    for fn in (prices.price_gap_days, prices.price_ratios):
-        assert rows_of(fn(series, max_group_rows=0).collect()) == \
-            rows_of(fn(series, max_group_rows=10**12).collect())
+    got = sorted((r.date, r.company_name, r.post_market_close, r.daily_return, r.five_day_moving_avg_price)
+                 for r in prices.price_trend(series, companies).collect() if r.company_name == "Acme" and r.date.year < 2022)
+    # Each close stands twice, once per company, so a row's previous row is often its own copy.
+    assert got == [(dt.date(2019, 3, 1), "Acme", 3.0, None, 3.0),
+                   (dt.date(2020, 3, 1), "Acme", 5.0, 5 / 3, 11 / 3),
+                   (dt.date(2020, 3, 2), "Acme", None, None, 4.0),
+                   (dt.date(2021, 3, 1), "Acme", 8.0, None, 6.0)]
 
 
-def test_chunked_volatility_matches(spark, sf001):
-    series = read_table(spark, sf001, "price_series")
-    whole = {(r.ticker, r.date): r for r in
-             prices.price_rolling_volatility(series, max_group_rows=10**12).collect()}
-    chunked = {(r.ticker, r.date): r for r in
-               prices.price_rolling_volatility(series, max_group_rows=0).collect()}
-    assert set(whole) == set(chunked)
-    for key, w in whole.items():
-        c = chunked[key]
-        assert c.close == w.close
-        assert c.log_return == pytest.approx(w.log_return, rel=1e-12, abs=1e-15) \
-            if w.log_return is not None else c.log_return is None
-        if w.rolling_vol_20 is None:
-            assert c.rolling_vol_20 is None
-        else:
-            assert c.rolling_vol_20 == pytest.approx(w.rolling_vol_20, rel=1e-6, abs=1e-9)
+def test_nearly_constant_returns_have_a_tiny_deviation(spark):
+    # Made-up closes that grow by almost the same factor every day, across a year's end.
+    import datetime as dt
+    import math
+    import statistics
+    closes = [100 * 1.01 ** i + (1e-9 if i % 2 else 0) for i in range(40)]
+    start = dt.date(2020, 12, 10)
+    series = spark.createDataFrame(
+        [("AAA", "Post-Market Close", start + dt.timedelta(days=i), c, dt.datetime(2021, 3, 1)) for i, c in enumerate(closes)],
+        "ticker string, variable_name string, date date, value double, loaded_at timestamp_ntz")
+    got = {r.date: r.rolling_vol_20 for r in prices.price_rolling_volatility(series).collect()}
+    returns = [math.log(b / a) for a, b in zip(closes, closes[1:])]
+    want = statistics.stdev(returns[-20:])
+    assert got[start + dt.timedelta(days=39)] == pytest.approx(want, rel=1e-3)

@@ -1,6 +1,7 @@
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tessera.functions.csv import split_fields, well_quoted
@@ -75,8 +76,8 @@ def test_plans_stay_in_the_jvm_and_push_filters(spark, sf001):
 def test_hot_groups_are_split_or_combined_before_the_shuffle(spark, sf001):
     series = read_table(spark, sf001, "price_series")
     companies = read_table(spark, sf001, "companies")
-    chunked = plan_of(prices.price_trend(series, companies, max_group_rows=0))
-    # Windows of the chunked path partition by ticker and year, not by ticker alone.
+    chunked = plan_of(prices.price_trend(series, companies))
+    # Windows partition by ticker and year, not by ticker alone.
     assert "windowspecdefinition(primary_ticker" in chunked and "_chunk" in chunked
     latest = plan_of(filings.latest_sales_facts_job(spark, sf001))
     assert "partial_max" in latest
@@ -113,15 +114,17 @@ SEQ_ROW = st.tuples(st.sampled_from(["x", "y"]), st.integers(2000, 2006), st.int
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(SEQ_ROW, min_size=1, max_size=25), st.integers(0, 4))
 def test_chunked_frames_match_single_window(spark, rows, k):
-    from tessera.operators.sequence import FRAME_COUNT, FRAME_SUM, FRAME_SUMSQ, PREV, framed_values
+    from tessera.operators.sequence import with_window_values
     df = spark.createDataFrame([(g, y * 10 + d, y, v) for g, y, d, v in rows],
                                "g string, pos int, year int, v double")
-    cols = ["g", "pos", "v", PREV, FRAME_SUM, FRAME_COUNT, FRAME_SUMSQ]
+    values = {"prev": lambda w: F.lag("v", 1).over(w),
+              "total": lambda w: F.sum("v").over(w.rowsBetween(-k, 0)),
+              "n": lambda w: F.count("v").over(w.rowsBetween(-k, 0))}
 
-    def run(chunked):
-        out = framed_values(df, ["g"], ["pos", "v"], "v", k, F.col("year"), squares=True,
-                            chunked=chunked).select(*cols).collect()
-        return sorted((r[0], r[1], tuple((x is None, 0.0 if x is None else round(x, 6))
-                                         for x in r[2:])) for r in out)
+    def rounded(out):
+        return sorted((r.g, r.pos, tuple((x is None, 0.0 if x is None else round(x, 6))
+                                         for x in (r.v, r.prev, r.total, r.n))) for r in out.collect())
 
-    assert run(True) == run(False)
+    whole = Window.partitionBy("g").orderBy("pos", "v")
+    assert rounded(with_window_values(df, ["g"], ["pos", "v"], max(k, 1), F.col("year"), values)) == \
+        rounded(df.select("*", *[f(whole).alias(n) for n, f in values.items()]))
