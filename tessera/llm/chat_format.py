@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 END, NEXT = "<|end|>", "<|next|>"
 # Markers of other common templates that a trainer's tokenizer may treat as control tokens.
-FOREIGN = r"/?s>|/?SYS>>|<SYS>>|/?INST\]"
+FOREIGN = r"/?s>|/?SYS>>|/?INST\]"
 _TAIL = rf"(?=\||>|{FOREIGN})"
 _OPEN = rf"([<|\[]⁠*){_TAIL}"
 _SHUT = rf"([<|\[]⁠*)⁠{_TAIL}"
