@@ -82,6 +82,21 @@ def parse_json_text(text: Column) -> Column:
     return unwrap_json_text(wrap_json_text(text))
 
 
+# Spark's JSON reader takes single quotes and NaN unless told otherwise.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_json_text(text: Column) -> Column:
+    """True when ``text`` is one JSON value; unlike a variant, its objects may repeat a key."""
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), "array<string>", _STRICT)
+    return F.coalesce((F.size(wrapped) == 2) & (F.get(wrapped, F.lit(1)) == _END), F.lit(False))
+
+
+def without_json_space(text: Column) -> Column:
+    """JSON text without the white space outside its strings; all else stays as written."""
+    return F.regexp_replace(text, r'(?s)("[^"\\]*+(?:\\.[^"\\]*+)*+")|\s+', "$1")
+
+
 def compact_json(variant: Column) -> Column:
     """Compact JSON text of a variant, object keys in ascending order."""
     return F.to_json(variant)

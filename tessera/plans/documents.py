@@ -2,31 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators.versioned import VersionedTable
-from tessera.plans.filings import FACT_KEYS, INDEX_KEYS
 from tessera.sources.json_docs import read_json_arrays
 
 
-def load_json_documents(spark: SparkSession, stage: str, keys: Sequence[str],
-                        table_path: str, glob: str = "*.json*") -> DataFrame:
-    """Load every staged JSON-array file into the document table at ``table_path``.
+def load_json_documents(spark: SparkSession, stage: str, table_path: str, glob: str = "*") -> DataFrame:
+    """Load the JSON-array files under ``stage`` into the document table at ``table_path``.
 
-    Rows are ``source_file, element_no, doc``; the table is written in one
-    commit and read back.
+    Every file is loaded unless ``glob`` selects some by name. Rows are
+    ``source_file, element_no, doc``; the table is written in one commit and
+    read back.
     """
     table = VersionedTable(spark, table_path)
-    docs = read_json_arrays(spark, stage, keys, glob)
-    table.append(docs, {"op": "load", "stage": stage})
+    table.append(read_json_arrays(spark, stage, glob), {"op": "load", "stage": stage})
     return table.read()
-
-
-def load_filing_index_documents(spark: SparkSession, stage: str, table_path: str) -> DataFrame:
-    return load_json_documents(spark, stage, INDEX_KEYS, table_path, "report_index_*.json*")
-
-
-def load_filing_fact_documents(spark: SparkSession, stage: str, table_path: str) -> DataFrame:
-    return load_json_documents(spark, stage, FACT_KEYS, table_path, "report_attributes_*.json*")

@@ -16,6 +16,8 @@ share of all facts does not land its whole history on one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from tessera.functions.numeric import ratio, text_to_double
 from tessera.operators.latest import latest_per_key
 from tessera.operators.parallel import materialize, spread
 from tessera.operators.pin import with_columns_once, with_fields
+from tessera.session import fresh_dir
 from tessera.sources.tables import read_table
 
 INDEX_KEYS = ["CIK", "COMPANY_NAME", "EIN", "ADSH", "TIMESTAMP_ACCEPTED", "FILED_DATE",
@@ -73,36 +76,29 @@ def ein_value(text, is_text):
         .otherwise(as_integer(text))
 
 
-def _fact_columns(docs: DataFrame) -> DataFrame:
-    """Typed fact columns plus ``metadata_v``, the parsed metadata as a variant.
+# Keys whose text is read as another type; the others stay text.
+FACT_TYPES = {"REPORT": as_integer, "PERIOD_START_DATE": as_date, "PERIOD_END_DATE": as_date,
+              "COVERED_QTRS": as_integer}
+
+
+def fact_fields(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Typed columns, named in lower case, for the given document keys; other keys are not parsed.
 
-    The document and its embedded metadata text are each parsed once.
+    Metadata comes as ``metadata_v``, the parsed variant. The document and its
+    embedded metadata text are each parsed once.
     """
-    f = with_fields(spread(docs), string_fields(F.col("v"), FACT_KEYS),
-                    ["source_file", "element_no"])
+    plain = [k for k in keys if k != "METADATA"]
+    f = with_fields(spread(docs), string_fields(F.col("v"), keys), ["source_file", "element_no"])
+    typed = [FACT_TYPES.get(k, lambda text: text)(F.col(k)).alias(k.lower()) for k in plain]
+    if len(plain) == len(keys):
+        return f.select("source_file", "element_no", *typed)
     f = with_columns_once(f, {"_meta": wrap_json_text(F.col("METADATA"))})
-    return f.select(
-        "source_file", "element_no",
-        F.col("VARIABLE").alias("variable"),
-        F.col("CIK").alias("cik"),
-        F.col("ADSH").alias("adsh"),
-        F.col("MEASURE_DESCRIPTION").alias("measure_description"),
-        F.col("TAG").alias("tag"),
-        F.col("TAG_VERSION").alias("tag_version"),
-        F.col("UNIT_OF_MEASURE").alias("unit_of_measure"),
-        F.col("VALUE").alias("value"),
-        as_integer(F.col("REPORT")).alias("report"),
-        F.col("STATEMENT").alias("statement"),
-        as_date(F.col("PERIOD_START_DATE")).alias("period_start_date"),
-        as_date(F.col("PERIOD_END_DATE")).alias("period_end_date"),
-        as_integer(F.col("COVERED_QTRS")).alias("covered_qtrs"),
-        unwrap_json_text(F.col("_meta")).alias("metadata_v"),
-    )
+    return f.select("source_file", "element_no", *typed, unwrap_json_text(F.col("_meta")).alias("metadata_v"))
 
 
 def filing_fact_view(docs: DataFrame) -> DataFrame:
     """Fourteen typed columns per fact document; metadata as sorted compact JSON text."""
-    cols = _fact_columns(docs)
+    cols = fact_fields(docs, FACT_KEYS)
     return cols.select(*[c for c in cols.columns if c != "metadata_v"],
                        compact_json(F.col("metadata_v")).alias("metadata"))
 
@@ -122,7 +118,7 @@ def _product_facts(docs: DataFrame) -> DataFrame:
     or is an object whose only key is ``ProductOrService``; the product is
     that key's text with surrounding spaces trimmed.
     """
-    cols = _fact_columns(docs)
+    cols = fact_fields(docs, FACT_KEYS)
     meta = F.col("metadata_v")
     return cols.withColumn(
         "qualifies", meta.isNull() | has_only_key(meta, PRODUCT_KEY)
@@ -139,8 +135,8 @@ def metadata_key_filter(docs: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Document quality
 
-def fact_document_validation(docs: DataFrame) -> DataFrame:
-    """Fact documents a typed reader cannot use, with the first failing check."""
+def checked_facts(docs: DataFrame) -> DataFrame:
+    """Fact documents with ``reason``: the first check they fail, or NULL if a typed reader can use them."""
     checked = with_columns_once(
         spread(docs.select("source_file", "element_no", "v")),
         {"p": parse_json_text(F.col("v")), "f": string_fields(F.col("v"), FACT_KEYS)})
@@ -160,12 +156,30 @@ def fact_document_validation(docs: DataFrame) -> DataFrame:
               .when(~F.col("f.VALUE").rlike(DECIMAL_SHAPE), "bad value")
               .when(bad_date("PERIOD_START_DATE") | bad_date("PERIOD_END_DATE"), "bad date")
               .when(metadata.isNotNull() & parse_json_text(metadata).isNull(), "bad metadata"))
-    return (with_columns_once(checked.select("source_file", "element_no", "p", "f"),
-                              {"reason": reason})
-            .filter(F.col("reason").isNotNull())
+    return (with_columns_once(checked, {"reason": reason})
+            .select("source_file", "element_no", "v", "reason"))
+
+
+def fact_document_validation(docs: DataFrame) -> DataFrame:
+    """Fact documents a typed reader cannot use, with the first failing check."""
+    return (checked_facts(docs).filter(F.col("reason").isNotNull())
             .select("source_file", "element_no", "reason"))
 
 
+def quarantine_facts(docs: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write documents that fail a check apart from the others; returns (quarantined, usable) tables.
+
+    One write below ``path`` makes both: the folder ``usable=false`` is the
+    quarantine, with each document's text and reason, and ``usable=true``
+    holds the documents that every analysis can read.
+    """
+    checked = checked_facts(docs).withColumn("usable", F.col("reason").isNull())
+    checked.write.partitionBy("usable").parquet(path)
+    written = docs.sparkSession.read.schema(checked.schema).parquet(path)
+    return (written.filter(~F.col("usable")).drop("usable"),
+            written.filter("usable").select("source_file", "element_no", "v"))
+
+
 def filing_fact_dedup(docs: DataFrame) -> DataFrame:
     """One row per distinct document text, with its copy count and first location."""
     return docs.groupBy("v").agg(
@@ -178,7 +192,7 @@ def filing_fact_dedup(docs: DataFrame) -> DataFrame:
 
 def fact_index_orphans(fact_docs: DataFrame, index_docs: DataFrame) -> DataFrame:
     """(cik, adsh) pairs of facts that no index document describes, with their fact count."""
-    facts = (filing_fact_view(fact_docs).select("cik", "adsh")
+    facts = (fact_fields(fact_docs, ["CIK", "ADSH"])
              .filter(F.col("cik").isNotNull() & F.col("adsh").isNotNull())
              .groupBy("cik", "adsh").agg(F.count("*").alias("fact_rows")))
     index = filing_index_view(index_docs).select("cik", "adsh")
@@ -192,7 +206,7 @@ def filing_timeliness(index_docs: DataFrame, fact_docs: DataFrame) -> DataFrame:
                .filter(F.col("cik").isNotNull() & F.col("adsh").isNotNull()
                        & F.col("filed_date").isNotNull())
                .distinct())
-    ends = (filing_fact_view(fact_docs)
+    ends = (fact_fields(fact_docs, ["CIK", "ADSH", "PERIOD_END_DATE"])
             .filter(F.col("period_end_date").isNotNull())
             .groupBy("cik", "adsh").agg(F.max("period_end_date").alias("period_end")))
     return filings.join(ends, ["cik", "adsh"]).select(
@@ -334,7 +348,7 @@ def quarterly_sales_by_period(fact_docs: DataFrame, index_docs: DataFrame) -> Da
 
 def fiscal_year_end_month(fact_docs: DataFrame) -> DataFrame:
     """Each filer's most frequent period-end month among its annual facts (ties: smaller)."""
-    annual = (filing_fact_view(fact_docs)
+    annual = (fact_fields(fact_docs, ["CIK", "PERIOD_END_DATE", "COVERED_QTRS"])
               .filter((F.col("covered_qtrs") == 4) & F.col("cik").isNotNull()
                       & F.col("period_end_date").isNotNull())
               .groupBy("cik", F.month("period_end_date").alias("m"))
@@ -435,7 +449,7 @@ def top_filers_by_annual_sales(fact_docs: DataFrame, index_docs: DataFrame,
 
 def measure_wording_variants(fact_docs: DataFrame) -> DataFrame:
     """Measure descriptions of one filer that differ only in letter case."""
-    facts = (filing_fact_view(fact_docs)
+    facts = (fact_fields(fact_docs, ["CIK", "MEASURE_DESCRIPTION"])
              .filter(F.col("cik").isNotNull() & F.col("measure_description").isNotNull()))
     out = facts.groupBy("cik", F.lower("measure_description").alias("measure_key")).agg(
         F.sort_array(F.collect_set("measure_description")).alias("spellings"),
@@ -539,7 +553,10 @@ def filing_fact_view_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_document_validation_job(spark: SparkSession, root: str) -> DataFrame:
-    return fact_document_validation(read_table(spark, root, "filing_fact_docs"))
+    """Quarantine unusable fact documents; returns where each is and why."""
+    quarantined, _ = quarantine_facts(read_table(spark, root, "filing_fact_docs"),
+                                      fresh_dir(spark, "fact-quarantine"))
+    return quarantined.select("source_file", "element_no", "reason")
 
 
 def filing_fact_dedup_job(spark: SparkSession, root: str) -> DataFrame:

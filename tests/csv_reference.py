@@ -49,11 +49,22 @@ def split(line: str):
 
 
 def compact(text: str):
+    """(text without white space outside strings, is it JSON)."""
     try:
-        value = json.loads(text)
+        json.loads(text)
     except ValueError:
         return None, False
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False, sort_keys=True), True
+    out, quoted, escaped = [], False, False
+    for ch in text:
+        if quoted or ch not in " \t\r\n":
+            out.append(ch)
+        if escaped:
+            escaped = False
+        elif ch == "\\":
+            escaped = True
+        elif ch == '"':
+            quoted = not quoted
+    return "".join(out), True
 
 
 def load(rows, pattern: str = ".*csv.*"):
