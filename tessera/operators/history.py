@@ -99,7 +99,9 @@ def table_status(log: DataFrame, points: DataFrame) -> DataFrame:
     is_start = F.col("query_type").isin(*START_TYPES)
     carried = ev.unionByName(pts).select(
         "*",
-        F.last("query_type", ignorenulls=True).over(w).alias("_last"),
+        # Only an UNDROP ends a drop, even if the name is created again.
+        F.last(F.when(F.col("query_type").isin(*DROP_TYPES), F.col("query_type")),
+               ignorenulls=True).over(w).alias("_last"),
         F.last(F.when(is_start, F.struct(F.col("_s").alias("seq"), "query_type", "source_table")),
                ignorenulls=True).over(w).alias("start"))
     return carried.filter(F.col("_k") == 2).select(
@@ -118,10 +120,10 @@ def live_points(log: DataFrame, points: DataFrame) -> DataFrame:
         "point", "database_name", "table_name", "at_seq")
 
 
-def resolve_segments(log: DataFrame, points: DataFrame) -> DataFrame:
+def resolve_segments(log: DataFrame, points: DataFrame, with_dropped: bool = False) -> DataFrame:
     """Segments (point, database_name, seg_table, lo, hi) whose changes build each live point."""
     spark = points.sparkSession
-    status = table_status(log, points).filter(F.col("exists") & ~F.col("dropped"))
+    status = table_status(log, points).filter(F.col("exists") & (F.lit(with_dropped) | ~F.col("dropped")))
     segments = []
     while True:  # a clone's source state is older, so this ends
         segments.append(status.select(
@@ -141,12 +143,14 @@ def resolve_segments(log: DataFrame, points: DataFrame) -> DataFrame:
         [], "point string, database_name string, seg_table string, lo bigint, hi bigint")
 
 
-def state_at(log: DataFrame, changes: DataFrame, points: DataFrame) -> DataFrame:
+def state_at(log: DataFrame, changes: DataFrame, points: DataFrame,
+             with_dropped: bool = False) -> DataFrame:
     """Rows of each live point's table: ``point, database_name, table_name, row_id, values``.
 
-    Points whose table does not exist or is dropped give no rows.
+    Points whose table does not exist give no rows. Nor do those whose table is dropped, unless
+    ``with_dropped`` asks for the rows an UNDROP would bring back.
     """
-    segs = resolve_segments(log, points).alias("s")
+    segs = resolve_segments(log, points, with_dropped).alias("s")
     ch = counting_changes(log, changes).alias("c")
     joined = ch.join(segs, (F.col("c.database_name") == F.col("s.database_name"))
                      & (F.col("c.table_name") == F.col("s.seg_table"))

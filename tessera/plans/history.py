@@ -189,7 +189,7 @@ def table_row_counts_over_time(log: DataFrame, changes: DataFrame) -> DataFrame:
     base_points = clone_starts.select(
         point_id("database_name", "table_name", "epoch").alias("point"),
         "database_name", "table_name", F.col("epoch").alias("at_seq"))
-    base = state_at(log, changes, base_points)
+    base = state_at(log, changes, base_points, with_dropped=True)
     base_rows = base.select("point", "row_id", F.lit(True).alias("in_base"))
     base_counts = base.groupBy("point").agg(F.count("*").alias("base_count"))
     w = Window.partitionBy("database_name", "table_name", "epoch", "row_id").orderBy("seq")
@@ -406,6 +406,11 @@ def apply_company_clone(store: LabHistory) -> DataFrame:
                            F.lit(f"CREATE TABLE {CLONE_TABLE} CLONE {COMPANY_TABLE};"),
                            CLONE_TABLE, COMPANY_TABLE)
     store.record(stmt)
+    # A dropped name stays dropped until an UNDROP, so its new clone needs one to be readable.
+    dropped = dropped_tables(log).filter(F.col("table_name") == CLONE_TABLE).select("database_name")
+    hidden = seqs.join(dropped, "database_name").withColumn("seq", F.col("seq") + 1)
+    if not hidden.isEmpty():
+        store.record(_new_statements(hidden, "UNDROP", F.lit(f"UNDROP TABLE {CLONE_TABLE};"), CLONE_TABLE))
     log = store.log()
     points = last_seq(log).select(point_id("database_name").alias("point"), "database_name",
                                   F.lit(CLONE_TABLE).alias("table_name"),
@@ -427,7 +432,8 @@ def table_undrop(log: DataFrame, changes: DataFrame) -> DataFrame:
     points = dropped_tables(log).select(
         point_id("database_name", "table_name").alias("point"), "database_name", "table_name",
         (F.col("drop_seq") - 1).alias("at_seq"))
-    return state_at(log, changes, points).select("database_name", "table_name", *STATE_COLUMNS)
+    return state_at(log, changes, points, with_dropped=True).select(
+        "database_name", "table_name", *STATE_COLUMNS)
 
 
 def apply_table_undrop(store: LabHistory) -> DataFrame:

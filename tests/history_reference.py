@@ -26,10 +26,8 @@ class Replay:
             t, kind = s["table_name"], s["query_type"]
             if kind in STARTS:
                 tables[t] = {}
-                dropped.discard(t)
             elif kind == "CLONE":
                 tables[t] = copy.deepcopy(tables.get(s["source_table"], {}))
-                dropped.discard(t)
             elif kind == "DROP":
                 dropped.add(t)
             elif kind == "UNDROP":
