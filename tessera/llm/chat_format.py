@@ -48,19 +48,14 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant") -> Data
     def segment(text: Column, loss: Column) -> Column:
         return F.struct(text.alias("text"), loss.alias("loss"))
 
-    def add(state: Column, t: Column) -> Column:
+    def add(t: Column, i: Column) -> Column:
         """Open a block, or go on with the last one when the role stays."""
-        same = state.role.eqNullSafe(t.role)
-        opening = F.concat(F.when(state.role.isNull(), "").otherwise(END), F.lit("<|"), t.role, F.lit("|>"))
-        marker = segment(F.when(same, NEXT).otherwise(opening), F.lit(False))
-        piece = segment(t.text, t.role == F.lit(loss_role))
-        return F.struct(t.role.alias("role"), F.concat(state.blocks, F.array(F.array(marker, piece))).alias("blocks"))
-
-    # Each step adds one small array; they are flattened once at the end.
-    start = F.struct(F.lit(None).cast("string").alias("role"),
-                     F.array().cast("array<array<struct<text:string,loss:boolean>>>").alias("blocks"))
-    pieces = F.aggregate("turns", start, add, lambda s: F.concat(
-        F.flatten(s.blocks), F.array(segment(F.lit(END), F.lit(False)))))
+        same = (i > 0) & (F.get("turns", i - 1).role == t.role)
+        opening = F.concat(F.when(i == 0, "").otherwise(END), F.lit("<|"), t.role, F.lit("|>"))
+        return F.array(segment(F.when(same, NEXT).otherwise(opening), F.lit(False)), segment(t.text, t.role == F.lit(loss_role)))
+
+    # Each turn looks at the one before only, so the work grows with the turns, however many a conversation has.
+    pieces = F.concat(F.flatten(F.transform("turns", add)), F.array(segment(F.lit(END), F.lit(False))))
     return (rows.select("conv_id", escaped.alias("turns")).select("conv_id", pieces.alias("segments"))
             .select("conv_id", F.array_join(F.transform("segments", lambda s: s.text), "").alias("formatted"), "segments"))
 

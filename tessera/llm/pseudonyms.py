@@ -1,7 +1,7 @@
 """Replace personal numbers and dates by pseudonyms of the same format.
 
-Each value is checked first (card numbers by their check digit, phone and social security numbers
-by the numbering rules, dates by the calendar). A valid one is turned into an index among all valid
+Each value is checked first (card numbers by their check digit, social security numbers by the
+numbering rules, network addresses by the range of their parts, dates by the calendar). A valid one is turned into an index among all valid
 values of its format, the index is permuted by a keyed Feistel network, and the result is written
 back in the same format. The permutation is one-to-one and depends on the key alone, so a value
 has the same pseudonym in every document, and different values never share one. All steps are
@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 # Candidates, by kind. No digit may touch them on either side.
 PATTERNS = {
-    "phone": r"(?:\+1[ -]?)?\([2-9]\d{2}\) ?[2-9]\d{2}-\d{4}",
+    "phone": r"(?:\+1[ -]?)?\(\d{3}\) ?\d{3}-\d{4}",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "date": r"(?:18|19|20|21)\d{2}-\d{2}-\d{2}",
     "card": r"\d{13,19}",
+    "address": r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)",
 }
 ANY = r"(?<![\d-])(?:" + "|".join(PATTERNS.values()) + r")(?![\d-])"
 # 400 years from 1800-01-01 have this many days, the product of the two moduli below.
@@ -76,16 +77,37 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """Area and exchange codes start with 2 to 9. The way the number is written stays."""
+    """Area and exchange codes in use start with 2 to 9; such numbers are permuted among themselves, and so are the
+    others, which are private numbers with a slip more often than not. The way the number is written stays."""
     digits = F.right(F.regexp_replace(value, r"\D", ""), F.lit(10))
     area, exchange, line = (F.substring(digits, a, n).cast("long") for a, n in ((1, 3), (4, 3), (7, 4)))
-    index = ((area - 200) * 800 + exchange - 200) * 10_000 + line
-    new = permute(index, F.lit(80_000), F.lit(80_000), key, "phone")
-    codes = _div(new, F.lit(10_000))
-    area, exchange = _div(codes, F.lit(800)) + 200, F.pmod(codes, F.lit(800)) + 200
-    head = F.substring_index(value, "(", 1)
-    gap = F.when(F.contains(value, F.lit(") ")), ") ").otherwise(")")
-    return F.concat(head, F.lit("("), area.cast("string"), gap, exchange.cast("string"), F.lit("-"), _pad(F.pmod(new, F.lit(10_000)), 4))
+    in_use = (area >= 200) & (exchange >= 200)
+    # The 360,000 other pairs of codes: those with a low area code, then those with a low exchange code alone.
+    codes = (F.when(in_use, (area - 200) * 800 + exchange - 200).when(area < 200, area * 1000 + exchange)
+             .otherwise(200_000 + (area - 200) * 200 + exchange))
+    modulus = F.when(in_use, F.lit(80_000)).otherwise(F.lit(60_000))
+    new = permute(codes * 10_000 + line, modulus, modulus, key, "phone")
+
+    def written(number: Column) -> Column:
+        codes = _div(number, F.lit(10_000))
+        rest = codes - 200_000
+        pair = (F.when(in_use, (_div(codes, F.lit(800)) + 200) * 1000 + F.pmod(codes, F.lit(800)) + 200)
+                .when(rest < 0, codes).otherwise((_div(rest, F.lit(200)) + 200) * 1000 + F.pmod(rest, F.lit(200))))
+        return F.concat(_pad(pair, 6), _pad(F.pmod(number, F.lit(10_000)), 4))
+
+    # A one-element transform computes the permutation once for all its uses.
+    number = F.get(F.transform(F.array(new), written), F.lit(0))
+    return F.concat(F.substring_index(value, "(", 1),
+                    F.regexp_replace(number, r"^(...)(...)", F.when(F.contains(value, F.lit(") ")), "($1) $2-").otherwise("($1)$2-")))
+
+
+def _address(value: Column, key: str) -> Column:
+    """Four numbers from 0 to 255, without leading zeros."""
+    parts = F.transform(F.split(value, r"\."), lambda p: p.cast("long"))
+    new = permute(F.aggregate(parts, F.lit(0).cast("long"), lambda n, p: n * 256 + p), F.lit(1 << 16), F.lit(1 << 16), key, "address")
+    written = F.get(F.transform(F.array(new), lambda n: F.concat_ws(".", *[
+        F.shiftright(n, shift).bitwiseAND(255).cast("string") for shift in (24, 16, 8, 0)])), F.lit(0))
+    return F.when(F.forall(parts, lambda p: p < 256) & ~value.rlike(r"(^|\.)0\d"), written)
 
 
 def _ssn(value: Column, key: str) -> Column:
@@ -109,8 +131,10 @@ def _date(value: Column, key: str) -> Column:
 def pseudonym(value: Column, key: str) -> Column:
     """(kind, new value) of a candidate; null if it isn't valid."""
     kind = (F.when(F.contains(value, F.lit("(")), "phone").when(value.rlike(r"^\d+$"), "card")
+            .when(F.contains(value, F.lit(".")), "address")
             .when(value.rlike(r"^\d{4}-"), "date").otherwise("ssn"))
     new = (F.when(kind == "phone", _phone(value, key)).when(kind == "card", _card(value, key))
+           .when(kind == "address", _address(value, key))
            .when(kind == "date", _date(value, key)).otherwise(_ssn(value, key)))
     return F.when(new.isNotNull(), F.struct(kind.alias("kind"), new.alias("value")))
 

@@ -14,12 +14,13 @@ import base64
 import os
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.storage import stored
@@ -89,6 +90,22 @@ def shard_path(folder: str, shard: int) -> str:
     return f"{folder}/shard-{shard:08d}.bin"
 
 
+@contextmanager
+def splits_for(spark: SparkSession, cores: int) -> Iterator[None]:
+    """Read tables in the splits that ``cores`` cores get, whatever the cluster has by now.
+
+    Spark sizes splits by the cores at hand, so the loss of an executor would change them between two reads.
+    """
+    name = "spark.sql.leafNodeDefaultParallelism"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, before or str(cores))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+
+
 def write_shards(docs: DataFrame, folder: str | None = None, length: int = 1024, per_shard: int = 16_384, key: int = 29,
                  vocabulary: str | None = None) -> DataFrame:
     """Write the texts of ``docs`` (``doc_id, text``) as shards below ``folder`` and tell where each one is.
@@ -98,8 +115,8 @@ def write_shards(docs: DataFrame, folder: str | None = None, length: int = 1024,
     Null and empty texts are an end-of-text alone; repeated rows are written as often as they occur. An
     empty table writes no shard. Other columns are ignored.
 
-    ``docs`` must be a stored table: it is read twice, to count and to write, which takes less room than
-    keeping the tokens. Should a partition not hold the same texts the second time, the job stops.
+    ``docs`` must be a stored table: it is read twice in the same splits, to count and to write, which takes less
+    room than keeping the tokens. Should a partition not hold the same texts the second time, the job stops.
     A shard is written under another name first, so a lost or repeated task leaves no partial file.
     ``folder`` defaults to a new one in the shared checkpoint folder.
     """
@@ -116,7 +133,10 @@ def write_shards(docs: DataFrame, folder: str | None = None, length: int = 1024,
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([part] * len(sizes), pa.int32()),
                                               pa.array(starts), pa.array(sizes)], ["doc_id", "part", "start", "n_tokens"])
 
-    places = stored(rows.mapInArrow(count, "doc_id long, part int, start long, n_tokens long"), "token-places")
+    spark = docs.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    with splits_for(spark, cores):
+        places = stored(rows.mapInArrow(count, "doc_id long, part int, start long, n_tokens long"), "token-places")
     # One number per read partition: where its sequences start among all.
     first, total = {}, 0
     for part in places.groupBy("part").agg(F.sum("n_tokens").alias("n")).orderBy("part").collect():
@@ -177,11 +197,13 @@ def write_shards(docs: DataFrame, folder: str | None = None, length: int = 1024,
         yield pa.RecordBatch.from_arrays([pa.array([s for s, _ in written], pa.int64()), pa.array([n for _, n in written], pa.int64())],
                                          ["shard", "sequences"])
 
-    packed = rows.mapInArrow(pack, "slot long, tokens binary")
-    shards = -(-total // per_shard)
     if total:
-        done = (packed.repartition(shards, F.floor(F.col("slot") / per_shard)).sortWithinPartitions("slot")
-                .mapInArrow(write, "shard long, sequences long").agg(F.sum("sequences")).first()[0])
+        # Each range of slots is a partition of its own: no hashing, and no pass to find the borders.
+        ranges = rows.mapInArrow(pack, "slot long, tokens binary").repartitionById(
+            -(-total // per_shard), F.floor(F.col("slot") / per_shard).cast("int"))
+        with splits_for(spark, cores):
+            done = (ranges.sortWithinPartitions("slot").mapInArrow(write, "shard long, sequences long")
+                    .agg(F.sum("sequences")).first()[0])
         if done != total:
             raise RuntimeError(f"{done} of {total} sequences were written")
 

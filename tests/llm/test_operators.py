@@ -9,6 +9,7 @@ import hashlib
 import itertools
 import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -266,6 +267,41 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert got[3].text is None and got[3].kinds == [] and got[4].text == ""
 
 
+def test_addresses_and_phones_out_of_use_keep_their_format(spark):
+    # Made-up values: two addresses, a version number with five parts, a part above 255, phones without a code in use.
+    values = ["97.51.17.173", "0.0.0.0", "1.2.3.4.5", "1.2.3.256", "+1 (017) 555-7713", "(917)055-7713", "(917) 199-0000"]
+    docs = spark.createDataFrame([(1, " ; ".join(values))], "doc_id long, text string")
+    got = pseudonyms.pseudonymise(docs, "key").first()
+    new = got.text.split(" ; ")
+    assert got.kinds == ["address"] * 2 + ["phone"] * 3 and new[2:4] == values[2:4]
+    assert all(0 <= int(p) < 256 and str(int(p)) == p for a in new[:2] for p in a.split(".")) and new[0] != values[0]
+    for old, made in zip(values[4:], new[4:]):
+        assert re.sub(r"\d", "9", made[2:]) == re.sub(r"\d", "9", old[2:]) and made != old
+        area, exchange = re.findall(r"\d{3}", made.split("(")[1])[:2]
+        assert area < "200" or exchange < "200"
+
+
+def test_phones_never_share_a_pseudonym(spark):
+    phones = (spark.range(0, 1_000_000, 7).select(F.lpad(F.col("id").cast("string"), 6, "0").alias("c"))
+              .select(F.concat(F.lit("("), F.substring("c", 1, 3), F.lit(") "), F.substring("c", 4, 3), F.lit("-0000")).alias("p")))
+    new = phones.select(pseudonyms.pseudonym(F.col("p"), "key").value.alias("n"))
+    assert new.filter(r"n rlike '^\\(\\d{3}\\) \\d{3}-\\d{4}$'").distinct().count() == phones.count()
+
+
+def test_shards_do_not_depend_on_the_cores_at_hand(spark, tmp_path):
+    spark.range(3000).selectExpr("id AS doc_id", "repeat(concat('w', id, ' '), 5) AS text").repartition(7).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    splits = []
+    for cores in (2, 31):
+        with token_shards.splits_for(spark, cores):
+            splits.append(docs.select("text").rdd.getNumPartitions())
+    assert spark.conf.get("spark.sql.leafNodeDefaultParallelism", None) is None and splits[0] < splits[1]
+    token_shards.write_shards(docs, str(tmp_path / "s"), length=64, per_shard=16)
+    files = [f for f in (tmp_path / "s").iterdir() if f.suffix == ".bin"]
+    assert sum(f.stat().st_size for f in files) == 128 * len(list(token_shards.read_sequences(str(tmp_path / "s"), 0, 64, 16)))
+    assert all(f.stat().st_size == 128 * 16 for f in sorted(files)[:-1])
+
+
 def test_permutation_is_one_to_one(spark):
     moved = spark.range(2100).select(pseudonyms.permute(F.col("id"), F.lit(30), F.lit(70), "k", "t").alias("n"))
     assert sorted(r.n for r in moved.collect()) == list(range(2100))
