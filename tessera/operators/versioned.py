@@ -24,9 +24,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 APPEND = "append"
 REPLACE = "replace"
@@ -139,112 +139,69 @@ class VersionedTable:
         return [json.loads(c.info) for c in self.live_commits(version)]
 
 
-BUCKETS = "buckets"
+WRITE = "_write"
 
 
-class BucketedTable(VersionedTable):
-    """A versioned table split into hash buckets of a key; writes replace whole buckets.
+class GroupedTable(VersionedTable):
+    """A versioned table that is changed group by group; a group is all rows that share a key.
 
-    An upsert rewrites only the buckets its keys fall into; every other
-    bucket keeps its files from earlier versions. Each commit lists the
-    buckets it replaced, so readers assemble the table from the newest
-    version of every bucket and a stopped write stays invisible.
+    A write appends the new rows of the groups it changes and a list of those groups, both stamped
+    with its version, in one commit. No other group is read or written. Readers take each group from
+    the newest write that lists it, so a group that is listed without rows is deleted. After
+    ``compact_after`` writes the current rows are written once as a new base.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: list[str], buckets: int = 64,
-                 bucket_by: list[str] | None = None,
-                 bucket_fn: Callable[[DataFrame], Column] | None = None):
+    def __init__(self, spark: SparkSession, path: str, key: list[str], compact_after: int = 50):
         super().__init__(spark, path)
         self.key = list(key)
-        self.bucket_by = list(bucket_by or key)
-        self.buckets = buckets
-        self.bucket_fn = bucket_fn
+        self.compact_after = compact_after
 
-    def bucket(self, df: DataFrame) -> Column:
-        """Bucket number of each row: ``bucket_fn`` if given, else a hash of ``bucket_by``.
+    def replace_groups(self, rows: DataFrame, groups: DataFrame, info: dict | None = None) -> int:
+        """Make ``rows`` the whole content of the groups whose keys are in ``groups``."""
+        stamp = F.lit(self.version() + 1).cast("long")
+        batch = self._write_batch(rows.withColumn(WRITE, stamp))
+        return self._commit_groups(batch, rows.schema, groups.select(*self.key).distinct(), info)
+
+    def upsert(self, rows: DataFrame, info: dict | None = None) -> int:
+        """Replace rows by key with ``rows`` (one row per key)."""
+        stamp = F.lit(self.version() + 1).cast("long")
+        batch = self._write_batch(rows.withColumn(WRITE, stamp))
+        # The keys come from the written rows, so ``rows`` is computed once.
+        written = self.spark.read.schema(rows.schema).parquet(f"{self.path}/data/{batch}")
+        return self._commit_groups(batch, rows.schema, written.select(*self.key), info)
+
+    def _commit_groups(self, batch: str, schema: StructType, groups: DataFrame, info: dict | None) -> int:
+        stamp = F.lit(self.version() + 1).cast("long")
+        groups.withColumn(WRITE, stamp).write.mode("error").parquet(f"{self.path}/groups/{batch}")
+        version = self._commit(APPEND, batch, schema, info or {"op": "replace groups"})
+        if sum(c.kind == APPEND for c in self.live_commits()) >= self.compact_after:
+            version = self.overwrite(self.read(), {"op": "compact"})
+        return version
 
-        A ``bucket_fn`` such as the month of a date keeps new rows, which mostly
-        share recent months, in few buckets, so an upsert rewrites little.
-        """
-        if self.bucket_fn is not None:
-            return self.bucket_fn(df).cast("int")
-        return F.pmod(F.xxhash64(*[df[k] for k in self.bucket_by]),
-                      F.lit(self.buckets)).cast("int")
+    def _listed(self, commits: list[Commit]) -> DataFrame:
+        """The groups that some writes listed, with the version of each write."""
+        schema = StructType.fromJson(json.loads(commits[-1].schema))
+        stamped = StructType([*[schema[k] for k in self.key], StructField(WRITE, LongType())])
+        return self.spark.read.schema(stamped).parquet(*[f"{self.path}/groups/{c.batch}" for c in commits])
 
-    def replace_buckets(self, df: DataFrame, buckets: list[int], info: dict | None = None) -> int:
-        """Make ``df`` the whole content of ``buckets`` (its rows must fall into them)."""
-        batch = f"batch-{uuid.uuid4().hex}"
-        tagged = df.withColumn("_bucket", self.bucket(df))
-        tagged.write.mode("error").partitionBy("_bucket").parquet(f"{self.path}/data/{batch}")
-        written = self.spark.read.parquet(f"{self.path}/data/{batch}") \
-            .select("_bucket").distinct().collect() if self._has_files(batch) else []
-        meta = dict(info or {}, replaced=sorted(set(buckets)),
-                    present=sorted(r[0] for r in written))
-        return self._commit(BUCKETS, batch, df.schema, meta)
-
-    def _has_files(self, batch: str) -> bool:
-        try:
-            self.spark.read.parquet(f"{self.path}/data/{batch}").limit(1).count()
-            return True
-        except AnalysisException:
-            return False
-
-    def bucket_paths(self, version: int | None = None) -> dict[int, str]:
-        """Folder holding each non-empty bucket at ``version``."""
-        current: dict[int, str | None] = {}
-        for c in self.commits():
-            if version is not None and c.version > version:
-                break
-            if c.kind == REPLACE:
-                current = {}
-                if c.batch:
-                    raise ValueError("bucketed tables are written by replace_buckets only")
-            elif c.kind == BUCKETS:
-                info = json.loads(c.info)
-                for b in info["replaced"]:
-                    current[b] = (f"{self.path}/data/{c.batch}/_bucket={b}"
-                                  if b in info["present"] else None)
-        return {b: p for b, p in current.items() if p}
+    def last_changed(self) -> DataFrame:
+        """Keys of the groups that the last write changed."""
+        return self._listed([c for c in self.commits() if c.kind == APPEND][-1:]).drop(WRITE)
 
     def read(self, version: int | None = None) -> DataFrame:
-        commits = [c for c in self.commits() if version is None or c.version <= version]
-        if not commits:
-            raise ValueError(f"table {self.path} has no version {version}")
-        schema = StructType.fromJson(json.loads(commits[-1].schema))
-        paths = list(self.bucket_paths(version).values())
-        if not paths:
+        live = self.live_commits(version)
+        schema = StructType.fromJson(json.loads(live[-1].schema))
+        batches = [c.batch for c in live if c.batch]
+        if not batches:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def upsert(self, updates: DataFrame, info: dict | None = None) -> int:
-        """Replace rows by key with ``updates`` (one row per key), touching only their buckets."""
-        touched = sorted(r[0] for r in updates.select(self.bucket(updates).alias("b"))
-                         .distinct().collect())
-        if not touched:
-            return self.version()
-        return self.replace_buckets(self._merged(touched, updates, updates), touched, info)
-
-    def replace_groups(self, rows: DataFrame, groups: DataFrame, info: dict | None = None) -> int:
-        """Replace every row whose key is in ``groups`` by ``rows`` (which may be fewer or more)."""
-        touched = sorted(r[0] for r in groups.select(self.bucket(groups).alias("b"))
-                         .distinct().collect())
-        if not touched:
-            return self.version()
-        return self.replace_buckets(self._merged(touched, groups, rows), touched, info)
-
-    def _merged(self, touched: list[int], keys: DataFrame, rows: DataFrame) -> DataFrame:
-        """New content of ``touched`` buckets: current rows not keyed in ``keys``, plus ``rows``."""
-        if not self.commits():
-            return rows
-        current = self.read()
-        current = current.filter(self.bucket(current).isin(touched))
-        return self._without(current, keys).unionByName(rows)
-
-    def _without(self, current: DataFrame, keys: DataFrame) -> DataFrame:
-        """Rows of ``current`` whose key is not in ``keys``; NULL key parts match NULL."""
-        renamed = keys.select(*[F.col(k).alias(f"_k_{k}") for k in self.key]).distinct()
-        cond = None
-        for k in self.key:
-            c = current[k].eqNullSafe(renamed[f"_k_{k}"])
-            cond = c if cond is None else cond & c
-        return current.join(renamed, cond, "left_anti")
+        stamped = StructType([*schema.fields, StructField(WRITE, LongType())])
+        rows = self.spark.read.schema(stamped).parquet(*[f"{self.path}/data/{b}" for b in batches])
+        changes = [c for c in live if c.kind == APPEND]
+        if not changes:
+            return rows.drop(WRITE)
+        newest = (self._listed(changes).groupBy(*[F.col(k).alias(f"_key_{k}") for k in self.key])
+                  .agg(F.max(WRITE).alias("_newest")))
+        same = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in self.key]
+        return (rows.join(newest, same, "left")
+                .filter(F.col("_newest").isNull() | (F.col(WRITE) == F.col("_newest")))
+                .select(*schema.names))

@@ -4,8 +4,8 @@ The store keeps, besides the result, the typed sales facts and regular
 index rows seen so far (the two sides of the revenue join), so a refresh
 parses only the new documents. A batch can only change groups (filer,
 measure wording, product) that gain a new fact-index pair; those groups are
-recomputed from the stored rows of their filers and replace their old rows,
-touching only the hash buckets the groups fall into. Documents from a
+recomputed from the stored rows of their filers and replace their old rows;
+all other groups stay as written. Documents from a
 source file that is already stored are ignored, so merging the same batch
 twice changes nothing.
 """
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.versioned import BucketedTable, VersionedTable
+from tessera.operators.versioned import GroupedTable, VersionedTable
 from tessera.plans.filings import (join_sales, latest_of, quarterly_values,
                                    regular_index_rows, sales_fact_rows)
 
@@ -25,24 +25,23 @@ GROUP = ["cik", "measure_description", "product"]
 class QuarterlySalesStore:
     """Typed join inputs plus the quarterly-sales result, under one folder."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.facts = VersionedTable(spark, f"{path}/sales_facts")
         self.index = VersionedTable(spark, f"{path}/regular_index")
         self.files = VersionedTable(spark, f"{path}/source_files")
-        self.result = BucketedTable(spark, f"{path}/quarterly_sales", GROUP, buckets,
-                                    bucket_by=["cik"])
+        self.result = GroupedTable(spark, f"{path}/quarterly_sales", GROUP)
 
     @classmethod
     def build(cls, spark: SparkSession, path: str, fact_docs: DataFrame,
-              index_docs: DataFrame, buckets: int = 64) -> "QuarterlySalesStore":
+              index_docs: DataFrame) -> "QuarterlySalesStore":
         """Create the store from the documents so far, computing the full result once."""
-        store = cls(spark, path, buckets)
+        store = cls(spark, path)
         store.files.overwrite(_source_files(fact_docs, index_docs), {"op": "build"})
         store.facts.overwrite(sales_fact_rows(fact_docs), {"op": "build"})
         store.index.overwrite(regular_index_rows(index_docs), {"op": "build"})
         rows = quarterly_values(latest_of(join_sales(store.facts.read(), store.index.read())))
-        store.result.replace_buckets(rows, list(range(buckets)), {"op": "build"})
+        store.result.overwrite(rows, {"op": "build"})
         return store
 
     def refresh(self, fact_docs: DataFrame, index_docs: DataFrame) -> int:

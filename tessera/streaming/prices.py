@@ -8,8 +8,8 @@ arrival times. Late rows of any age are still applied: no watermark is
 set, so that state lives as long as the key (RocksDB keeps it on disk).
 In update mode each micro-batch emits only the keys it changed, with their
 full current value, and ``foreachBatch`` upserts them into a current-value
-table bucketed by calendar month, so a batch rewrites only the months its
-rows fall in; replaying a batch writes the same values again.
+table, which writes only those keys; replaying a batch writes the same
+values again.
 
 The trend job additionally rebuilds the trend rows of the tickers a batch
 changed (a late close changes the ratio and averages of the rows after it)
@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (DateType, DoubleType, StringType, StructField, StructType,
                                TimestampNTZType)
 
-from tessera.operators.versioned import BucketedTable
+from tessera.operators.versioned import GroupedTable
 from tessera.plans.prices import CLOSE, price_trend
 
 PRICE_SCHEMA = StructType([StructField("ticker", StringType()),
@@ -36,10 +36,16 @@ KEY = ["ticker", "variable_name", "date"]
 CURRENT_COLUMNS = [*KEY, "value", "loaded_at", "versions"]
 
 
-def current_value_stream(spark: SparkSession, source: str, max_files: int = 1) -> DataFrame:
-    """Streaming current value per key; emits changed keys with their full current value."""
+def current_value_stream(spark: SparkSession, source: str, max_files: int = 1,
+                         variable: str | None = None) -> DataFrame:
+    """Streaming current value per key; emits changed keys with their full current value.
+
+    With ``variable``, state is kept for the rows of that variable only.
+    """
     rows = (spark.readStream.schema(PRICE_SCHEMA)
             .option("maxFilesPerTrigger", max_files).parquet(source))
+    if variable is not None:
+        rows = rows.filter(F.col("variable_name") == variable)
     return (rows.dropDuplicates([*KEY, "loaded_at"])
             .groupBy(*KEY)
             .agg(F.max(F.struct("loaded_at", "value")).alias("_latest"),
@@ -47,15 +53,8 @@ def current_value_stream(spark: SparkSession, source: str, max_files: int = 1) -
             .select(*KEY, "_latest.value", "_latest.loaded_at", "versions"))
 
 
-def month_number(df: DataFrame):
-    """Months since year 0 of the row's date: the current-value table's bucket."""
-    return F.year(df["date"]) * 12 + F.month(df["date"]) - 1
-
-
-def current_value_table(spark: SparkSession, path: str) -> BucketedTable:
-    """Current values, bucketed by calendar month: a batch of new and late rows rewrites only
-    the months it touches."""
-    return BucketedTable(spark, path, KEY, bucket_fn=month_number)
+def current_value_table(spark: SparkSession, path: str) -> GroupedTable:
+    return GroupedTable(spark, path, KEY)
 
 
 def start_price_latest(spark: SparkSession, source: str, table_path: str, checkpoint: str,
@@ -81,8 +80,8 @@ def read_current(spark: SparkSession, table_path: str) -> DataFrame:
     return table.read().select(*CURRENT_COLUMNS)
 
 
-def trend_table(spark: SparkSession, path: str, buckets: int = 64) -> BucketedTable:
-    return BucketedTable(spark, path, ["primary_ticker"], buckets)
+def trend_table(spark: SparkSession, path: str) -> GroupedTable:
+    return GroupedTable(spark, path, ["primary_ticker"])
 
 
 def start_price_trend(spark: SparkSession, source: str, companies: DataFrame, work: str,
@@ -92,17 +91,15 @@ def start_price_trend(spark: SparkSession, source: str, companies: DataFrame, wo
     trend = trend_table(spark, f"{work}/trend")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.filter(F.col("variable_name") == CLOSE).select(*CURRENT_COLUMNS).cache()
-        closes.upsert(changed, {"batch_id": batch_id})
-        tickers = changed.select(F.col("ticker").alias("primary_ticker")).distinct()
+        closes.upsert(batch.select(*CURRENT_COLUMNS), {"batch_id": batch_id})
+        tickers = closes.last_changed().select(F.col("ticker").alias("primary_ticker")).distinct()
         current = closes.read()
         affected = current.join(tickers.withColumnRenamed("primary_ticker", "ticker"),
                                 "ticker", "left_semi")
         rows = price_trend(affected, companies)
         trend.replace_groups(rows, tickers, {"batch_id": batch_id})
-        changed.unpersist()
 
-    writer = (current_value_stream(spark, source).writeStream.outputMode("update")
+    writer = (current_value_stream(spark, source, variable=CLOSE).writeStream.outputMode("update")
               .foreachBatch(refresh).option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)

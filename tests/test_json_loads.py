@@ -40,6 +40,14 @@ def test_batch_load_keeps_every_key_and_file(spark, tmp_path):
     assert loaded(load_json_documents(spark, str(tmp_path / "stage"), str(tmp_path / "table"))) == expected
 
 
+def test_documents_keep_the_order_of_their_keys(spark, tmp_path):
+    docs = [{"Z": "1", "B": "2"}, {"Z": "1", "M": "x", "B": "2", "A": "{\"B\": 1}"}, {"M": "1", "A": "2"}]
+    with open(tmp_path / "a.json", "w") as f:
+        json.dump(docs, f)
+    got = load_json_documents(spark, str(tmp_path), str(tmp_path / "table")).orderBy("element_no").collect()
+    assert [r.doc for r in got] == [json.dumps(d, separators=(",", ":")) for d in docs]
+
+
 def test_stream_load_keeps_every_key_and_file(spark, tmp_path):
     from tessera.operators.versioned import VersionedTable
     expected = stage(str(tmp_path / "stage"))
