@@ -3,9 +3,12 @@
 Each value is checked first (card numbers by their check digit, social security numbers by the
 numbering rules, network addresses by the range of their parts, dates by the calendar). A valid one is turned into an index among all valid
 values of its format, the index is permuted by a keyed Feistel network, and the result is written
-back in the same format. The permutation is one-to-one and depends on the key alone, so a value
-has the same pseudonym in every document, and different values never share one. All steps are
-Spark expressions.
+with the separators of the original. The permutation is one-to-one and depends on the key and the bare value
+alone, so a value has the same pseudonym in every document and every spelling, and different values
+never share one. All steps are Spark expressions.
+
+A date such as 03/04/1987 is read with the month first, and with the day first if dots stand between; the other
+order applies where that gives no month. The pseudonym is written in the order that was read.
 
 The network alternates between two moduli whose product is the number of valid values, so its
 results need no second try to stay inside the format.
@@ -17,15 +20,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
-# Candidates, by kind. No digit may touch them on either side.
+# What may stand between two digits of a number with a country code; (0) is a prefix for calls inside the country.
+_BETWEEN = r"(?: ?\(0\) ?| ?\(|\) ?|[ ./-])?"
+_COUNTRY = r"(?:7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-689]\d\d)"
+# Countries whose numbers have one length, so that a number that follows isn't taken for a part of them.
+_LENGTHS = {8: "4[57]|65", 9: "27|3[134]|4[18]|61|66", 10: "7|20|44|52|57|63|9[0128]", 11: "86"}
+# Candidates, by kind. No digit may touch them on either side, nor a hyphen with a digit behind it.
 PATTERNS = {
-    "phone": r"(?:\+1[ -]?)?\(\d{3}\) ?\d{3}-\d{4}",
-    "ssn": r"\d{3}-\d{2}-\d{4}",
-    "date": r"(?:18|19|20|21)\d{2}-\d{2}-\d{2}",
-    "card": r"\d{13,19}",
+    "phone": (r"\+1(?:" + _BETWEEN + r"\d){10}|(?:1[ .-])?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}|"
+              + "".join(rf"\+(?:{codes})(?:{_BETWEEN}\d){{{n}}}(?!\d)|" for n, codes in _LENGTHS.items())
+              + rf"\+{_COUNTRY}(?:{_BETWEEN}\d){{6,12}}"),
+    "ssn": r"\d{3}-\d{2}-\d{4}|\d{3} \d{2} \d{4}",
+    "date": r"(?:18|19|20|21)\d{2}-\d{2}-\d{2}|\d{1,2}-\d{1,2}-(?:18|19|20|21)\d{2}",
+    # In groups of four, or of four, six and the rest. The first digits are those of card networks, which years don't have.
+    "card": (r"\d{13,19}|" + "|".join(rf"(?:[3-6]\d|2[2-7])\d\d{s}(?:\d{{4}}{s}\d{{4}}{s}\d{{1,4}}(?:(?<={s}\d{{4}}){s}\d{{1,3}})?|\d{{6}}{s}\d{{4,5}})"
+                                     for s in " -")),
     "address": r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)",
 }
-ANY = r"(?<![\d-])(?:" + "|".join(PATTERNS.values()) + r")(?![\d-])"
+# Dates with slashes or dots; a hyphen beside them joins two dates.
+SPAN_DATE = "|".join(rf"(?<!\d{s})(?:(?:18|19|20|21)\d{{2}}{s}\d{{1,2}}{s}\d{{1,2}}|\d{{1,2}}{s}\d{{1,2}}{s}(?:18|19|20|21)\d{{2}})(?!{s}?\d)"
+                     for s in ("/", r"\."))
+ANY = r"(?=[\d(+])(?<!\d)(?:(?<!\d-)(?:" + "|".join(PATTERNS.values()) + r")(?!-?\d)|" + SPAN_DATE + ")"
 # 400 years from 1800-01-01 have this many days, the product of the two moduli below.
 FIRST_DAY, DAY_MODULI = "1800-01-01", (189, 773)
 
@@ -64,7 +79,25 @@ def _pad(number: Column, width: Column | int) -> Column:
     return F.lpad(number.cast("string"), width, "0")
 
 
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, r"\D", "")
+
+
+def _rewrite(value: Column, digits: Column) -> Column:
+    """``value`` with its digits replaced in turn by ``digits``, and all that stands between them kept."""
+    return F.array_join(F.zip_with(F.split(value, r"\d"), F.regexp_extract_all(digits, F.lit(r"\d"), F.lit(0)),
+                                   lambda gap, digit: F.concat(gap, F.coalesce(digit, F.lit("")))), "")
+
+
 def _card(value: Column, key: str) -> Column:
+    """A last group that only looks like a part of the number, such as a security code, stays."""
+    digits = _digits(value)
+    shorter = F.when((F.char_length(digits) > 16) & (digits != value),
+                     F.concat(_card_digits(F.left(digits, F.lit(16)), key), F.substring(digits, 17, 3)))
+    return _rewrite(value, F.coalesce(_card_digits(digits, key), shorter))
+
+
+def _card_digits(value: Column, key: str) -> Column:
     """Keeps the first digit, which names the network, and the length."""
     n = F.char_length(value)
     inner = value.substr(F.lit(2), n - 2)
@@ -79,7 +112,8 @@ def _card(value: Column, key: str) -> Column:
 def _phone(value: Column, key: str) -> Column:
     """Area and exchange codes in use start with 2 to 9; such numbers are permuted among themselves, and so are the
     others, which are private numbers with a slip more often than not. The way the number is written stays."""
-    digits = F.right(F.regexp_replace(value, r"\D", ""), F.lit(10))
+    whole = _digits(value)
+    digits = F.right(whole, F.lit(10))
     area, exchange, line = (F.substring(digits, a, n).cast("long") for a, n in ((1, 3), (4, 3), (7, 4)))
     in_use = (area >= 200) & (exchange >= 200)
     # The 360,000 other pairs of codes: those with a low area code, then those with a low exchange code alone.
@@ -97,8 +131,23 @@ def _phone(value: Column, key: str) -> Column:
 
     # A one-element transform computes the permutation once for all its uses.
     number = F.get(F.transform(F.array(new), written), F.lit(0))
-    return F.concat(F.substring_index(value, "(", 1),
-                    F.regexp_replace(number, r"^(...)(...)", F.when(F.contains(value, F.lit(") ")), "($1) $2-").otherwise("($1)$2-")))
+    return _rewrite(value, F.concat(F.left(whole, F.char_length(whole) - 10), number))
+
+
+def _foreign_phone(value: Column, key: str) -> Column:
+    """Keeps the country code and the length, and whether the number after the code starts with 0."""
+    marked = F.replace(value, F.lit("(0)"), F.lit("(o)"))
+    digits = _digits(marked)
+    code = F.regexp_extract(digits, "^" + _COUNTRY, 0)
+    number = F.substr(digits, F.char_length(code) + 1)
+    rest = F.char_length(number) - 1
+    half = F.floor(rest / 2).cast("int")
+    zero = F.startswith(number, F.lit("0"))
+    first = F.when(zero, F.lit(0)).otherwise(F.pow(F.lit(10), rest)).cast("long")
+    low = (F.when(zero, F.lit(1)).otherwise(F.lit(9)) * F.pow(F.lit(10), half)).cast("long")
+    new = permute(number.cast("long") - first, low, F.pow(F.lit(10), rest - half).cast("long"), key, "phone+")
+    # Numbers of different countries and lengths are permuted apart from each other.
+    return F.replace(_rewrite(marked, F.concat(code, _pad(new + first, rest + 1))), F.lit("(o)"), F.lit("(0)"))
 
 
 def _address(value: Column, key: str) -> Column:
@@ -118,25 +167,51 @@ def _ssn(value: Column, key: str) -> Column:
     rest = _div(new, F.lit(9999))
     place = _div(rest, F.lit(99)) + 1
     valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
-    return F.when(valid, F.concat_ws("-", _pad(place + (place >= 666).cast("int"), 3), _pad(F.pmod(rest, F.lit(99)) + 1, 2),
-                                     _pad(F.pmod(new, F.lit(9999)) + 1, 4)))
+    return F.when(valid, _rewrite(value, F.concat(_pad(place + (place >= 666).cast("int"), 3), _pad(F.pmod(rest, F.lit(99)) + 1, 2),
+                                           _pad(F.pmod(new, F.lit(9999)) + 1, 4))))
 
 
 def _date(value: Column, key: str) -> Column:
-    day = F.datediff(F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).cast("date"), F.lit(FIRST_DAY).cast("date")).cast("long")
-    new = permute(day, F.lit(DAY_MODULI[0]), F.lit(DAY_MODULI[1]), key, "date")
-    return F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), new.cast("int")), "yyyy-MM-dd")
+    parts = F.split(value, "[-/.]")
+    year_first = F.char_length(parts[0]) == 4
+    one, two = (F.when(year_first, parts[i + 1]).otherwise(parts[i]) for i in (0, 1))
+    day_first = ~year_first & F.when(F.contains(value, F.lit(".")), two.cast("int") <= 12).otherwise(one.cast("int") > 12)
+    year = F.when(year_first, parts[0]).otherwise(parts[2])
+    month, day = F.when(day_first, two).otherwise(one), F.when(day_first, one).otherwise(two)
+    read = F.try_to_timestamp(F.concat_ws("-", year, _pad(month, 2), _pad(day, 2)), F.lit("yyyy-MM-dd")).cast("date")
+    new = permute(F.datediff(read, F.lit(FIRST_DAY).cast("date")).cast("long"), F.lit(DAY_MODULI[0]), F.lit(DAY_MODULI[1]), key, "date")
+
+    def written(date: Column) -> Column:
+        """In the order of the original, with zeros in front where it has two digits."""
+        def part(old: Column, is_day: Column) -> Column:
+            number = F.when(is_day, F.day(date)).otherwise(F.month(date))
+            return F.when(F.char_length(old) == 2, _pad(number, 2)).otherwise(number.cast("string"))
+
+        short = part(one, day_first), part(two, ~day_first)
+        mark = F.regexp_extract(value, "[-/.]", 0)
+        new_year = _pad(F.year(date), 4)
+        return (F.when(year_first, F.concat(new_year, mark, short[0], mark, short[1]))
+                .otherwise(F.concat(short[0], mark, short[1], mark, new_year)))
+
+    dates = F.array(F.date_add(F.lit(FIRST_DAY).cast("date"), new.cast("int")))
+    return F.when(read.isNotNull(), F.get(F.transform(dates, written), F.lit(0)))
 
 
 def pseudonym(value: Column, key: str) -> Column:
     """(kind, new value) of a candidate; null if it isn't valid."""
-    kind = (F.when(F.contains(value, F.lit("(")), "phone").when(value.rlike(r"^\d+$"), "card")
-            .when(F.contains(value, F.lit(".")), "address")
-            .when(value.rlike(r"^\d{4}-"), "date").otherwise("ssn"))
-    new = (F.when(kind == "phone", _phone(value, key)).when(kind == "card", _card(value, key))
-           .when(kind == "address", _address(value, key))
-           .when(kind == "date", _date(value, key)).otherwise(_ssn(value, key)))
-    return F.when(new.isNotNull(), F.struct(kind.alias("kind"), new.alias("value")))
+    foreign = value.rlike(r"^\+[^1]")
+    kind = F.when(value.rlike(f"^(?:{SPAN_DATE})$"), "date")
+    for name, pattern in PATTERNS.items():
+        kind = kind.when(value.rlike(f"^(?:{pattern})$"), name)
+    # A one-element transform finds the kind once for all its uses.
+    return F.get(F.transform(F.array(kind), lambda k: _replaced(value, k, foreign, key)), F.lit(0))
+
+
+def _replaced(value: Column, kind: Column, foreign: Column, key: str) -> Column:
+    new = (F.when((kind == "phone") & foreign, _foreign_phone(value, key)).when(kind == "phone", _phone(value, key))
+           .when(kind == "card", _card(value, key)).when(kind == "address", _address(value, key))
+           .when(kind == "date", _date(value, key)).when(kind == "ssn", _ssn(value, key)))
+    return F.get(F.transform(F.array(new), lambda n: F.when(n.isNotNull(), F.struct(kind.alias("kind"), n.alias("value")))), F.lit(0))
 
 
 def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:

@@ -281,6 +281,33 @@ def test_addresses_and_phones_out_of_use_keep_their_format(spark):
         assert area < "200" or exchange < "200"
 
 
+def test_pseudonyms_link_every_spelling(spark):
+    # Made-up values, each in several spellings.
+    spellings = [
+        ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111"], ["378282246310005", "3782 822463 10005"],
+        ["(555) 123-4567", "555-123-4567", "555.123.4567", "+1 555 123 4567", "+15551234567", "1-555-123-4567"],
+        ["+44 20 7946 0958", "+442079460958", "+44 (0)20 7946 0958", "+44-20-7946-0958"], ["+49 30 901820", "+49 (30) 901820"],
+        ["123-45-6789", "123 45 6789"]]
+    dates = ["1987-12-31", "12/31/1987", "31/12/1987", "31.12.1987", "31-12-1987", "1987/12/31"]
+    values = [*itertools.chain(*spellings), *dates, "1/5/2019-3/7/2020", "4111 1111 1111 1111 123"]
+    left = ["2010 2011 2012 2013 2014", "31.13.1987", "4111 1111 1111 1112", "1.31.12.1987", "+3.14159265"]
+    docs = spark.createDataFrame([(1, " ; ".join(values + left) + ".")], "doc_id long, text string")
+    got = pseudonyms.pseudonymise(docs, "key").first()
+    new = dict(zip(values + left, got.text[:-1].split(" ; ")))
+    assert [new[v] for v in left] == left and len(got.kinds) == len(values) + 1
+
+    def bare(value):
+        return re.sub(r"\D", "", value.replace("(0)", ""))
+
+    for same in spellings:
+        assert len({bare(new[v])[-10:] for v in same}) == 1 and bare(new[same[0]]) != bare(same[0])
+        assert all(re.sub(r"\d", "9", new[v]) == re.sub(r"\d", "9", v) for v in same)
+    year, month, day = new[dates[0]].split("-")
+    assert [new[d] for d in dates[1:]] == [f"{month}/{day}/{year}", f"{day}/{month}/{year}", f"{day}.{month}.{year}",
+                                           f"{day}-{month}-{year}", f"{year}/{month}/{day}"] and year + month + day != "19871231"
+    assert new["4111 1111 1111 1111 123"] == new["4111 1111 1111 1111"] + " 123"
+
+
 def test_phones_never_share_a_pseudonym(spark):
     phones = (spark.range(0, 1_000_000, 7).select(F.lpad(F.col("id").cast("string"), 6, "0").alias("c"))
               .select(F.concat(F.lit("("), F.substring("c", 1, 3), F.lit(") "), F.substring("c", 4, 3), F.lit("-0000")).alias("p")))
