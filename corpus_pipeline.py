@@ -12,27 +12,43 @@ from tessera.sources.tables import read_table
 SOURCE_WEIGHTS = [5, 2, 1]
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose id is in ``ids`` (``doc_id``)."""
-    ids = small_side(stored(ids.distinct(), "dropped")).withColumnRenamed("doc_id", "_dropped")
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_dropped")), "left_anti")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for every row (``_row``), as ids may be null or repeat. Stored, so the numbers stay."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The texts of numbered documents, with the number in place of the id."""
+    return docs.select(F.col("_row").alias("doc_id"), "text")
+
+
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Numbered ``docs`` without the rows whose number is in ``rows`` (``doc_id``)."""
+    rows = small_side(stored(rows.distinct(), "dropped")).withColumnRenamed("doc_id", "_dropped")
+    return docs.join(rows, F.col("_row") == F.col("_dropped"), "left_anti").drop("_row")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the labelled ones finds toxic."""
+    docs = _numbered(docs)
     model = toxicity.fit(docs, read_table(spark, sf_dir, "labels"))
-    return _without(docs, toxicity.score_documents(docs, model).filter("score >= 0.5").select("doc_id"))
+    return _without(docs, toxicity.score_documents(_by_row(docs), model).filter("score >= 0.5").select("doc_id"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    return _without(docs, groups.filter("component_id < doc_id").select("doc_id"))
+    """Keep one document of every group of near duplicates: the one with the smallest id, null last."""
+    docs = _numbered(docs)
+    groups = near_duplicates.near_duplicate_groups(_by_row(docs)).withColumnRenamed("doc_id", "_row")
+    groups = stored(groups.join(docs.select("_row", "doc_id"), "_row"), "near-duplicates")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).getField("_row")
+    kept = groups.groupBy("component_id").agg(first.alias("_row"))
+    return _without(docs, groups.join(kept, "_row", "left_anti").select(F.col("_row").alias("doc_id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
-    found = contamination.find_phrases(docs, read_table(spark, sf_dir, "benchmark"))
+    docs = _numbered(docs)
+    found = contamination.find_phrases(_by_row(docs), read_table(spark, sf_dir, "benchmark"))
     return _without(docs, found.select("doc_id"))
 
 
