@@ -3,7 +3,8 @@
 A generalised suffix automaton holds the word sequences of all templates and phrases. Each text
 streams through it once, which gives at every word the longest run ending there that occurs in
 some template (its matching statistics). Long runs of the same template are then chained in
-order into spans, and a template counts as present when its spans cover enough of it.
+order into spans, and a template counts as present when its spans cover enough of it. The templates are
+short notices and the complete licence texts in ``licenses/``; of a complete text, a long quoted passage counts too.
 
 The automaton's size depends on the templates alone, so it travels with the tasks. There is no
 shuffle: every text is read by one task, whatever its length.
@@ -12,6 +13,7 @@ shuffle: every text is read by one task, whatever its length.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -56,6 +58,12 @@ TEMPLATES = {
     "all-rights-reserved": ["All rights reserved."],
 }
 
+
+def license_texts() -> dict[str, str]:
+    """The complete licence texts, by licence."""
+    return {path.stem: path.read_text("utf-8") for path in sorted((Path(__file__).parent / "licenses").glob("*.txt"))}
+
+
 SCHEMA = ("doc_id long, n_words long, phrases array<struct<label:string,start:long>>, "
           "spans array<struct<label:string,start:long,end:long,coverage:double>>")
 
@@ -127,12 +135,15 @@ class SuffixAutomaton:
 class LicenseScanner:
     """Phrases and template spans of one text at a time."""
 
-    def __init__(self, phrases: dict[str, str], templates: dict[str, list[str]],
-                 min_run: int, max_gap: int, min_coverage: float):
+    def __init__(self, phrases: dict[str, str], templates: dict[str, list[str]], texts: dict[str, str],
+                 min_run: int, max_gap: int, min_coverage: float, min_passage: int):
         notices = [(label, plain_words(t.encode())) for label, texts in templates.items() for t in texts]
         named = [(label, plain_words(p.encode())) for p, label in phrases.items()]
-        self.sequences = [x for x in notices + named if x[1]]
-        self.first_phrase = len([x for x in notices if x[1]])
+        notices = [x for x in notices if x[1]]
+        whole = [(label, plain_words(t.encode())) for label, t in texts.items()]
+        self.sequences = notices + whole + [x for x in named if x[1]]
+        self.first_text, self.first_phrase = len(notices), len(notices) + len(whole)
+        self.min_passage = min_passage
         self.min_run, self.max_gap, self.min_coverage = min_run, max_gap, min_coverage
         self.automaton = SuffixAutomaton(words for _, words in self.sequences)
         # Per state, the phrases that end where it ends: its own and those of its shorter suffixes.
@@ -167,7 +178,9 @@ class LicenseScanner:
                 start, offset = end - length + 1, at - length + 1
                 chains = open_chains.setdefault(number, [])
                 chains[:] = [c for c in chains if start - c[1] <= self.max_gap or self._close(number, c, spans)]
-                fitting = [c for c in chains if c[1] < end and c[2] < at]
+                # In a complete text the same few words stand in many places: only those near the chain's end go on with it.
+                fitting = [c for c in chains if c[1] < end and c[2] < at
+                           and (number < self.first_text or offset - c[2] <= self.max_gap)]
                 # A chain is [first word, last word, last template word, covered template words].
                 best = max(fitting, key=lambda c: c[3], default=None)
                 covered = length if best is None else min(length, end - best[1], at - best[2])
@@ -178,28 +191,36 @@ class LicenseScanner:
         for number, chains in open_chains.items():
             for chain in chains:
                 self._close(number, chain, spans)
-        return sorted(spans, key=lambda s: (s["start"], s["end"], s["label"]))
+        # Licences share passages: one inside a longer span of another licence says nothing of its own.
+        spans = [s for s in spans if not s["passage"] or not any(
+            o["start"] <= s["start"] and s["end"] <= o["end"] and o["words"] > s["words"] for o in spans)]
+        return sorted(({k: s[k] for k in ("label", "start", "end", "coverage")} for s in spans),
+                      key=lambda s: (s["start"], s["end"], s["label"]))
 
     def _close(self, number: int, chain: list[int], spans: list[dict]) -> bool:
         label, words = self.sequences[number]
         coverage = chain[3] / len(words)
-        if coverage >= self.min_coverage:
-            spans.append({"label": label, "start": chain[0], "end": chain[1], "coverage": min(1.0, coverage)})
+        passage = number >= self.first_text
+        if coverage >= self.min_coverage or passage and chain[3] >= self.min_passage:
+            spans.append({"label": label, "start": chain[0], "end": chain[1], "coverage": min(1.0, coverage),
+                          "words": chain[3], "passage": passage})
         return False
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
                   templates: dict[str, list[str]] = TEMPLATES, min_run: int = 3, max_gap: int = 12,
-                  min_coverage: float = 0.8) -> DataFrame:
+                  min_coverage: float = 0.8, texts: dict[str, str] | None = None, min_passage: int = 20) -> DataFrame:
     """Licence phrases and template spans of every document (``doc_id``, ``text``).
 
     Returns ``doc_id, n_words, phrases, spans``, one row per input row. ``phrases`` lists every place
     where a phrase's words stand consecutively; ``spans`` lists word ranges (both ends included) that
     cover at least ``min_coverage`` of a template, built from runs of ``min_run`` or more words that
-    are at most ``max_gap`` words apart. A null or empty text has no words and empty lists. Repeated
+    are at most ``max_gap`` words apart. Of the complete licence ``texts`` (those of the package by default), passages
+    of ``min_passage`` covered words are listed too; ``coverage`` is their share of the whole text. A null or empty text has no words and empty lists. Repeated
     rows each get their own result; columns other than the two named are ignored.
     """
-    scanner = LicenseScanner(phrases, templates, min_run, max_gap, min_coverage)
+    scanner = LicenseScanner(phrases, templates, license_texts() if texts is None else texts,
+                             min_run, max_gap, min_coverage, min_passage)
     phrase_type = pa.list_(pa.struct([("label", pa.string()), ("start", pa.int64())]))
     span_type = pa.list_(pa.struct([("label", pa.string()), ("start", pa.int64()), ("end", pa.int64()),
                                     ("coverage", pa.float64())]))

@@ -125,6 +125,20 @@ def test_license_phrases_and_spans(spark, docs, empty):
     assert license_scan.scan_licenses(empty).collect() == []
 
 
+def test_license_passages_and_complete_texts(spark):
+    texts = license_scan.license_texts()
+    rows = [(i, f"before {text} after") for i, text in enumerate(texts.values())]
+    quotes = {"mit": "the software is provided", "apache-2.0": "Grant of Patent License", "isc": "Permission to use", "mpl-2.0": "Covered Software is provided"}
+    for n, (label, start) in enumerate(quotes.items(), 100):
+        at = texts[label].lower().index(start.lower())
+        rows.append((n, prose(n, 30) + " " + " ".join(texts[label][at:].split()[:60])))
+    got = {r.doc_id: r.spans for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, label in enumerate(texts):
+        assert any(s.label == label and s.start == 1 and s.coverage > 0.99 for s in got[i]), label
+    for n, label in enumerate(quotes, 100):
+        assert {s.label for s in got[n]} == {label} and 0 < got[n][0].coverage < 1
+
+
 def test_suffix_automaton_finds_longest_runs():
     draw = random.Random(4)
     sequences = [[draw.choice([b"a", b"b", b"c"]) for _ in range(12)] for _ in range(4)]
