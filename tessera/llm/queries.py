@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (chat_format, contamination, exact_dedup, lattice, license_scan, pseudonyms, source_mix,
-                         token_shards as shards, toxicity)
+from tessera.llm import (chat_format, collocations, contamination, exact_dedup, lattice, license_scan, line_dedup, pseudonyms,
+                         source_mix, token_alignment, token_shards as shards, toxicity)
 from tessera.llm import near_duplicates as near
+from tessera.llm.storage import stored
 from tessera.sources.tables import read_table
 
 
@@ -91,3 +94,27 @@ def pseudonymised_documents(spark: SparkSession, root: str) -> DataFrame:
 def token_shards(spark: SparkSession, root: str) -> DataFrame:
     """Where each document's tokens stand in the shards of a training run."""
     return shards.write_shards(read_table(spark, root, "documents"))
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that many others repeat, as a digest."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return line_dedup.keep_lines(docs, line_dedup.keep_bitmaps(docs)).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies cover every document, and how common their links are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    byte_level, pieces = os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+    aligned = token_alignment.align_texts(read_table(spark, root, "documents"), byte_level, pieces)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned-tokens")
+    counts = token_alignment.count_links(aligned, token_alignment.PieceTokenizer(pieces).size)
+    return token_alignment.score_links(aligned, counts).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language."""
+    return collocations.collocations(read_table(spark, root, "documents"))
