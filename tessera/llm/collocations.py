@@ -15,6 +15,7 @@ words, not their hashes.
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -41,11 +42,19 @@ class Bitmap:
     def __init__(self, cells: np.ndarray):
         self.cells = cells
 
+    def __reduce__(self):
+        # Mostly zeros until the corpus is very large, so it travels packed.
+        return _unpack_bitmap, (zlib.compress(self.cells.tobytes(), 1),)
+
     def holds(self, keys: np.ndarray) -> np.ndarray:
         cell = (keys >> np.uint64(6)) & np.uint64(len(self.cells) - 1)
         return (self.cells[cell] >> (keys & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
+def _unpack_bitmap(packed: bytes) -> Bitmap:
+    return Bitmap(np.frombuffer(zlib.decompress(packed), np.uint64))
+
+
 class Words:
     """The words of some texts of one language in order, with hashes of the phrases that begin at each."""
 
