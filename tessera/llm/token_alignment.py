@@ -16,7 +16,7 @@ import json
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -100,10 +100,23 @@ class PieceTokenizer:
         return [ids or [self.space] for ids in self.model.encode(units, num_threads=1)]
 
 
+class _Numbers(dict):
+    """Numbers units in the order in which they are first asked for; ``new`` lists those not yet learnt."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, unit: str) -> int:
+        self.new.append(unit)
+        number = self[unit] = len(self)
+        return number
+
+
 class Aligner:
     """Remembers the alignment of every unit it has met, up to about ``limit`` characters of units."""
 
-    def __init__(self, path_a: str, path_b: str, limit: int = 8_000_000):
+    def __init__(self, path_a: str, path_b: str, limit: int = 20_000_000):
         self.paths, self.limit = (path_a, path_b), limit
         self.forget()
 
@@ -120,77 +133,89 @@ class Aligner:
         return [str(n) for n in range(max(map(len, self.sizes)))]
 
     def forget(self) -> None:
-        self.index: dict[str, int] = {}
+        self.index = _Numbers()
         self.texts: list[str] = []
-        # Per unit: tokens of each side, groups, links and where its links begin in the arrays below.
-        self.counts = np.zeros((0, 4), np.int64)
+        # Per unit: tokens of each side, groups, and where its links begin in the arrays below.
+        self.counts = np.zeros((0, 3), np.int64)
         self.starts, self.links, self.times = np.zeros(1, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.held = 0
 
-    def learn(self, units: list[str]) -> None:
-        """Tokenise and align new units."""
+    def learn(self) -> None:
+        """Tokenise and align the new units."""
+        units, self.index.new = self.index.new, []
         a_side, b_side = self.tokenizers
-        sizes_a, sizes_b = self.sizes
+        pieces, (a_sizes, b_sizes) = b_side.pieces, self.sizes
         counts, ends, links, times = [], [], [], []
         for unit, a, b in zip(units, a_side.encode(units), b_side.encode(units)):
-            self.index[unit] = len(self.index)
-            self.held += len(unit) + 16
-            said = (" " + unit).encode()
-            if b"".join([a_side.pieces[n] for n in a]) != said or b"".join([b_side.pieces[n] for n in b]) != said:
+            # A byte-level vocabulary always gives the bytes back; the other may not.
+            if b"".join([pieces[n] for n in b]) == (" " + unit).encode():
+                done = common_ends(list(accumulate([a_sizes[n] for n in a])), list(accumulate([b_sizes[n] for n in b])))
+                self.texts.append(self._groups(a, b, done, links, times))
+                counts.append((len(a), len(b), len(done)))
+            else:
                 self.texts.append("")
-                counts.append((0, 0, 0, 0))
-                ends.append(len(links))
-                continue
-            text, met = self._groups(a, b, common_ends(
-                list(accumulate([sizes_a[n] for n in a])), list(accumulate([sizes_b[n] for n in b]))))
-            self.texts.append(text)
-            counts.append((len(a), len(b), text.count("|"), sum(met.values())))
-            links.extend(met.keys())
-            times.extend(met.values())
+                counts.append((0, 0, 0))
             ends.append(len(links))
+        self.held += sum(map(len, units)) + 16 * len(units)
         self.counts = np.concatenate([self.counts, np.array(counts, np.int64)])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.array(ends, np.int64)])
         self.links = np.concatenate([self.links, np.array(links, np.int64)])
         self.times = np.concatenate([self.times, np.array(times, np.int64)])
 
-    def _groups(self, a: list[int], b: list[int], done: list[tuple[int, int]]) -> tuple[str, Counter]:
+    def _groups(self, a: list[int], b: list[int], done: list[tuple[int, int]], links: list[int], times: list[int]) -> str:
+        """Adds the groups' links, one after another, and returns the groups as text."""
         names, width, i, j = self.names, len(self.sizes[1]), 0, 0
-        parts, links = [], Counter()
+        parts = []
         for x, y in done:
             if x - i == y - j == 1:
                 parts.append(f"{names[a[i]]}|{names[b[j]]}")
-                links[a[i] * width + b[j]] += 1
+                links.append(a[i] * width + b[j])
+                times.append(1)
             else:
-                parts.append(f"{','.join([names[n] for n in a[i:x]])}|{','.join([names[n] for n in b[j:y]])}")
-                for p, m in Counter(a[i:x]).items():
-                    for q, n in Counter(b[j:y]).items():
-                        links[p * width + q] += m * n
+                firsts, seconds = a[i:x], b[j:y]
+                parts.append(f"{','.join([names[n] for n in firsts])}|{','.join([names[n] for n in seconds])}")
+                if len(firsts) * len(seconds) < 100:
+                    pairs = [p * width + q for p in firsts for q in seconds]
+                    links += pairs
+                    times += [1] * len(pairs)
+                else:  # A long group repeats few ids, so its links are counted, not listed.
+                    firsts, seconds = Counter(firsts), Counter(seconds)
+                    links += [p * width + q for p in firsts for q in seconds]
+                    times += [m * n for m in firsts.values() for n in seconds.values()]
             i, j = x, y
-        return ";".join(parts), links
+        return ";".join(parts)
 
-    def align(self, text: str) -> tuple[np.ndarray, str, np.ndarray, np.ndarray]:
-        """Counts (tokens of each side, groups, links), the groups as text, distinct links and how often each occurs."""
+    def align(self, texts: list[str]) -> Iterator[tuple[list[int], str, np.ndarray, np.ndarray]]:
+        """For every text: tokens of each side, groups and links; the groups as text; distinct links and their counts."""
         if self.held > self.limit:
             self.forget()
-        if _RUN.search(" " + text):
-            units = [unit[1:] for unit in _UNIT_END.split(" " + text)]
-        else:
-            units = text.split(" ")
-        new = set(units).difference(self.index) if text else ()
-        if new:
-            self.learn(list(new))
-        at = np.fromiter(map(self.index.__getitem__, units), np.int64, len(units)) if text else np.zeros(0, np.int64)
-        counts = self.counts[at]
-        if not text or not counts[:, 0].all():
-            return np.zeros(4, np.int64), "", self.links[:0], self.times[:0]
-        groups = ";".join([self.texts[n] for n in at.tolist()])
-        distinct, n = np.unique(at, return_counts=True)
-        first, last = self.starts[distinct], self.starts[distinct + 1]
-        # The places of all these units' links, one run after another.
-        places = np.arange((last - first).sum()) + np.repeat(first - np.append(0, np.cumsum(last - first)[:-1]), last - first)
-        links, back = np.unique(self.links[places], return_inverse=True)
-        times = np.bincount(back, self.times[places] * np.repeat(n, last - first), len(links)).astype(np.int64)
-        return counts.sum(axis=0), groups, links, times
+        units = [[unit[1:] for unit in _UNIT_END.split(" " + text)] if _RUN.search(" " + text) else text.split(" ")
+                 for text in texts]
+        numbers = [[self.index[unit] for unit in parts] for parts in units]
+        if self.index.new:
+            self.learn()
+        for text, at in zip(texts, numbers):
+            distinct, n = np.unique(np.array(at), return_counts=True)
+            counts = self.counts[distinct]
+            if not text or not counts[:, 0].all():
+                yield [0] * 4, "", self.links[:0], self.times[:0]
+                continue
+            first = self.starts[distinct]
+            sizes = self.starts[distinct + 1] - first
+            # The places of all these units' links, one run after another.
+            places = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+            links, times = self.links[places], self.times[places] * np.repeat(n, sizes)
+            order = np.argsort(links)  # The same link may come from several units.
+            links = links[order]
+            fresh = np.flatnonzero(np.append(True, links[1:] != links[:-1]))
+            times = np.add.reduceat(times[order], fresh)
+            yield [*(n @ counts).tolist(), int(times.sum())], ";".join([self.texts[u] for u in at]), links[fresh], times
+
+
+@lru_cache(maxsize=1)
+def aligner_for(path_a: str, path_b: str) -> Aligner:
+    """The aligner of this process: what one task has learnt helps the next."""
+    return Aligner(path_a, path_b)
 
 
 def align_texts(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
@@ -207,11 +232,11 @@ def align_texts(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "links", "times"]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(path_a, path_b)
+        aligner = aligner_for(path_a, path_b)
         for batch in batches:
             for part in range(0, batch.num_rows, 500):  # The groups take several times the room of the texts.
                 rows = batch.slice(part, 500)
-                counts, groups, links, times = zip(*(aligner.align(text or "") for text in rows.column("text").to_pylist()))
+                counts, groups, links, times = zip(*aligner.align([text or "" for text in rows.column("text").to_pylist()]))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), *map(pa.array, np.array(counts).T.copy()), pa.array(groups, pa.string()),
                      pa.array([np.diff(x, prepend=0).tobytes() for x in links], pa.binary()),

@@ -113,10 +113,9 @@ def test_common_ends_skip_runs():
 
 
 def test_memory_is_bounded(paths):
-    aligner = token_alignment.Aligner(*paths, limit=200)
-    for text in texts():
-        got = aligner.align(text or "")
-        assert aligner.held < 10_000 and [x.tolist() if hasattr(x, "tolist") else x for x in got] == [
-            x.tolist() if hasattr(x, "tolist") else x for x in token_alignment.Aligner(*paths).align(text or "")]
-        if text == TEXTS[8]:
-            break
+    small, large = token_alignment.Aligner(*paths, limit=200), token_alignment.Aligner(*paths)
+    want = list(large.align([text or "" for text in texts()]))
+    for n, text in enumerate(texts()):
+        (counts, groups, links, times), = small.align([text or ""])
+        assert (counts, groups, links.tolist(), times.tolist()) == (want[n][0], want[n][1], want[n][2].tolist(), want[n][3].tolist())
+        assert small.held < 5_000 < large.held
