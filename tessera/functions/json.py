@@ -16,7 +16,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}$"
 TIMESTAMP_SHAPE = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
-INTEGER_SHAPE = r"^-?\d+$"
+WHOLE_SHAPE = r"^-?\d+(\.0+)?$"
+EXPONENT_SHAPE = r"^-?\d+(\.\d+)?[eE][+-]?\d+$"
 DIGITS_SHAPE = r"^\d+$"
 DECIMAL_SHAPE = r"^-?\d+(\.\d+)?$"
 
@@ -28,8 +29,10 @@ def string_fields(text: Column, keys: Sequence[str]) -> Column:
 
 
 def as_integer(text: Column) -> Column:
-    """Integer value of number text; NULL unless it is a whole number."""
-    return F.when(text.rlike(INTEGER_SHAPE), text.try_cast("bigint"))
+    """Integer value of number text, also when written like ``4.0`` or ``4e2``; NULL unless it is a whole number."""
+    number = F.when(text.rlike(EXPONENT_SHAPE), text.try_cast("decimal(38,18)"))
+    return (F.when(text.rlike(WHOLE_SHAPE), F.substring_index(text, ".", 1).try_cast("bigint"))
+            .when(number == F.floor(number), number.try_cast("bigint")))
 
 
 def as_date(text: Column) -> Column:

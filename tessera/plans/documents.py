@@ -8,13 +8,13 @@ from tessera.operators.versioned import VersionedTable
 from tessera.sources.json_docs import read_json_arrays
 
 
-def load_json_documents(spark: SparkSession, stage: str, table_path: str, glob: str = "*") -> DataFrame:
+def load_json_documents(spark: SparkSession, stage: str, table_path: str, pattern: str | None = None) -> DataFrame:
     """Load the JSON-array files under ``stage`` into the document table at ``table_path``.
 
-    Every file is loaded unless ``glob`` selects some by name. Rows are
+    Every file is loaded unless ``pattern`` selects some by their path. Rows are
     ``source_file, element_no, doc``; the table is written in one commit and
     read back.
     """
     table = VersionedTable(spark, table_path)
-    table.append(read_json_arrays(spark, stage, glob), {"op": "load", "stage": stage})
+    table.append(read_json_arrays(spark, stage, pattern), {"op": "load", "stage": stage})
     return table.read()

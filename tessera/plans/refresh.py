@@ -15,11 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.versioned import GroupedTable, VersionedTable
+from tessera.operators.groups import GroupedTable
+from tessera.operators.versioned import VersionedTable
 from tessera.plans.filings import (join_sales, latest_of, quarterly_values,
                                    regular_index_rows, sales_fact_rows)
 
 GROUP = ["cik", "measure_description", "product"]
+RESULT_SCHEMA = ("cik string, company_name string, measure_description string, product string, period_end_date date, "
+                 "covered_qtrs bigint, quarterly_value double")
 
 
 class QuarterlySalesStore:
@@ -30,7 +33,7 @@ class QuarterlySalesStore:
         self.facts = VersionedTable(spark, f"{path}/sales_facts")
         self.index = VersionedTable(spark, f"{path}/regular_index")
         self.files = VersionedTable(spark, f"{path}/source_files")
-        self.result = GroupedTable(spark, f"{path}/quarterly_sales", GROUP)
+        self.result = GroupedTable(spark, f"{path}/quarterly_sales", GROUP, RESULT_SCHEMA)
 
     @classmethod
     def build(cls, spark: SparkSession, path: str, fact_docs: DataFrame,
@@ -41,7 +44,7 @@ class QuarterlySalesStore:
         store.facts.overwrite(sales_fact_rows(fact_docs), {"op": "build"})
         store.index.overwrite(regular_index_rows(index_docs), {"op": "build"})
         rows = quarterly_values(latest_of(join_sales(store.facts.read(), store.index.read())))
-        store.result.overwrite(rows, {"op": "build"})
+        store.result.upsert(rows)
         return store
 
     def refresh(self, fact_docs: DataFrame, index_docs: DataFrame) -> int:
@@ -68,8 +71,7 @@ class QuarterlySalesStore:
             for c in GROUP:
                 e = rows[c].eqNullSafe(keyed[f"_g_{c}"])
                 cond = e if cond is None else cond & e
-            self.result.replace_groups(rows.join(keyed, cond, "left_semi"), groups,
-                                       {"op": "refresh"})
+            self.result.replace_groups(rows.join(keyed, cond, "left_semi"), groups)
         # Recording the files last makes a stopped refresh repeatable.
         self.files.append(_source_files(new_facts, new_index), {"op": "refresh"})
         for df in (f_new, i_new, groups):

@@ -7,10 +7,12 @@ read one column and aggregate it by file.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.session import fresh_dir
 from tessera.sources.tables import read_table
 
 
@@ -79,6 +81,12 @@ WHERE regexp_full_match(file_name, '.*csv.*')
 """
 
 
+def _relative(path: Column, root: str) -> Column:
+    """The part of ``path`` below ``root``."""
+    bare = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//)?", "", root.rstrip("/")).lstrip("/")
+    return F.regexp_extract(path, re.escape(bare) + "/(.*)$", 1)
+
+
 def list_files(spark: SparkSession, root: str, pattern: str | None = None) -> DataFrame:
     """Files under ``root`` as (file_name, length, last_modified), names relative to ``root``.
 
@@ -86,51 +94,45 @@ def list_files(spark: SparkSession, root: str, pattern: str | None = None) -> Da
     modification time are selected, so no file content is read. With a
     ``pattern``, only names the regular expression matches in full are kept.
     """
-    bare = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//)?", "", root.rstrip("/")).lstrip("/")
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-             .select(F.regexp_extract("path", re.escape(bare) + "/(.*)$", 1).alias("file_name"),
+             .select(_relative(F.col("path"), root).alias("file_name"),
                      "length", F.col("modificationTime").cast("timestamp_ntz")
                      .alias("last_modified")))
     return files if pattern is None else files.filter(full_match(F.col("file_name"), pattern))
 
 
-COMPRESSED = r"\.(gz|bz2|deflate|zst|lz4|snappy)$"
+def read_pieces(spark: SparkSession, root: str, separator: str, pattern: str | None = None,
+                files: Sequence[str] | None = None) -> DataFrame:
+    """Staged text files cut at ``separator``: (file_name, line_no, line, last_modified), numbered from 1 in each file.
 
+    ``file_name`` is relative to ``root``. With a ``pattern``, only names that it matches in full are read; with ``files``,
+    only those paths. Spark leaves out files whose names start with a dot or an underscore.
 
-def read_stage_lines(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
-    """Staged text files (compressed or not) as one row per physical line.
-
-    Returns (file_name, line_no, line, last_modified) with 1-based line
-    numbers; lines end at ``\n`` only, so a carriage return stays data. A
-    compressed file is read by a single task in file order, so a line's
-    number is its per-task increasing id minus the file's first id, plus
-    one (the per-file first id is a small aggregate joined back). An
-    uncompressed file could be split across tasks, so it is read whole and
-    split into numbered lines instead.
+    Large files are read in parts by many tasks. A piece's number is its place in its part plus the pieces of the
+    parts before, which a running total over the parts gives. The pieces are written once below the checkpoint
+    folder before they are counted: a second read could cut the files elsewhere.
     """
-    bare = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//)?", "", root.rstrip("/")).lstrip("/")
-
-    def reader():
-        return spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", glob)
-
-    def name(meta):
-        return F.regexp_extract(meta.file_path, re.escape(bare) + "/(.*)$", 1)
-
-    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    packed = (reader().text(root, lineSep="\n").select("value", "_metadata")
-              .filter(F.col("_metadata.file_name").rlike(COMPRESSED))
-              .select(name(F.col("_metadata")).alias("file_name"),
-                      F.monotonically_increasing_id().alias("_id"),
-                      F.col("value").alias("line"), modified.alias("last_modified")))
-    first = packed.groupBy("file_name").agg(F.min("_id").alias("_first"))
-    packed = packed.join(first, "file_name").select(
-        "file_name", (F.col("_id") - F.col("_first") + 1).alias("line_no"), "line",
-        "last_modified")
-    whole = (reader().text(root, wholetext=True).select("value", "_metadata")
-             .filter(~F.col("_metadata.file_name").rlike(COMPRESSED))
-             .select(name(F.col("_metadata")).alias("file_name"), modified.alias("last_modified"),
-                     F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n"))
-                     .alias("_pos", "line"))
-             .select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line",
-                     "last_modified"))
-    return packed.unionByName(whole)
+    # Paths arrive as URIs; a plus sign is no space in them.
+    name = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    pieces = (spark.read.option("recursiveFileLookup", True).text(list(files) if files is not None else root, lineSep=separator)
+              .select(_relative(name, root).alias("file_name"), F.col("_metadata.file_block_start").alias("part"),
+                      F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"),
+                      F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("last_modified")))
+    if pattern is not None:
+        pieces = pieces.filter(full_match(F.col("file_name"), pattern))
+    folder = fresh_dir(spark, "stage-pieces")
+    pieces.write.option("compression", "zstd").parquet(folder)
+    pieces = spark.read.schema(pieces.schema).parquet(folder)
+    before = Window.partitionBy("file_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (pieces.groupBy("file_name", "part").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+             .select("file_name", "part", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("shift")))
+    return pieces.join(parts, ["file_name", "part"]).select(
+        "file_name", (F.col("id") + F.col("shift")).alias("line_no"), "line", "last_modified")
+
+
+def read_stage_lines(spark: SparkSession, root: str, pattern: str | None = None) -> DataFrame:
+    """Staged text files, packed or not, as one row per physical line; see ``read_pieces``.
+
+    Lines end at a newline only, so a carriage return stays data.
+    """
+    return read_pieces(spark, root, "\n", pattern)

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (DateType, DoubleType, StringType, StructField, StructType,
                                TimestampNTZType)
 
-from tessera.operators.versioned import GroupedTable
+from tessera.operators.groups import GroupedTable
 from tessera.plans.prices import CLOSE, price_trend
 
 PRICE_SCHEMA = StructType([StructField("ticker", StringType()),
@@ -34,6 +34,10 @@ PRICE_SCHEMA = StructType([StructField("ticker", StringType()),
                            StructField("loaded_at", TimestampNTZType())])
 KEY = ["ticker", "variable_name", "date"]
 CURRENT_COLUMNS = [*KEY, "value", "loaded_at", "versions"]
+CURRENT_SCHEMA = ("ticker string, variable_name string, date date, value double, loaded_at timestamp_ntz, "
+                  "versions bigint")
+TREND_SCHEMA = ("primary_ticker string, company_name string, date date, post_market_close double, "
+                "daily_return double, five_day_moving_avg_price double")
 
 
 def current_value_stream(spark: SparkSession, source: str, max_files: int = 1,
@@ -54,7 +58,7 @@ def current_value_stream(spark: SparkSession, source: str, max_files: int = 1,
 
 
 def current_value_table(spark: SparkSession, path: str) -> GroupedTable:
-    return GroupedTable(spark, path, KEY)
+    return GroupedTable(spark, path, KEY, CURRENT_SCHEMA)
 
 
 def start_price_latest(spark: SparkSession, source: str, table_path: str, checkpoint: str,
@@ -63,7 +67,7 @@ def start_price_latest(spark: SparkSession, source: str, table_path: str, checkp
     table = current_value_table(spark, table_path)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.select(*CURRENT_COLUMNS), {"batch_id": batch_id})
+        table.upsert(batch.select(*CURRENT_COLUMNS), f"batch {batch_id}")
 
     writer = (current_value_stream(spark, source).writeStream.outputMode("update")
               .foreachBatch(upsert).option("checkpointLocation", checkpoint))
@@ -73,15 +77,11 @@ def start_price_latest(spark: SparkSession, source: str, table_path: str, checkp
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
-    table = current_value_table(spark, table_path)
-    if not table.commits():
-        return spark.createDataFrame([], "ticker string, variable_name string, date date, "
-                                         "value double, loaded_at timestamp_ntz, versions bigint")
-    return table.read().select(*CURRENT_COLUMNS)
+    return current_value_table(spark, table_path).read()
 
 
 def trend_table(spark: SparkSession, path: str) -> GroupedTable:
-    return GroupedTable(spark, path, ["primary_ticker"])
+    return GroupedTable(spark, path, ["primary_ticker"], TREND_SCHEMA)
 
 
 def start_price_trend(spark: SparkSession, source: str, companies: DataFrame, work: str,
@@ -91,13 +91,13 @@ def start_price_trend(spark: SparkSession, source: str, companies: DataFrame, wo
     trend = trend_table(spark, f"{work}/trend")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        closes.upsert(batch.select(*CURRENT_COLUMNS), {"batch_id": batch_id})
+        closes.upsert(batch.select(*CURRENT_COLUMNS), f"batch {batch_id}")
         tickers = closes.last_changed().select(F.col("ticker").alias("primary_ticker")).distinct()
         current = closes.read()
         affected = current.join(tickers.withColumnRenamed("primary_ticker", "ticker"),
                                 "ticker", "left_semi")
         rows = price_trend(affected, companies)
-        trend.replace_groups(rows, tickers, {"batch_id": batch_id})
+        trend.replace_groups(rows, tickers, f"batch {batch_id}")
 
     writer = (current_value_stream(spark, source, variable=CLOSE).writeStream.outputMode("update")
               .foreachBatch(refresh).option("checkpointLocation", checkpoint))
@@ -107,9 +107,4 @@ def start_price_trend(spark: SparkSession, source: str, companies: DataFrame, wo
 
 
 def read_trend(spark: SparkSession, work: str) -> DataFrame:
-    table = trend_table(spark, f"{work}/trend")
-    if not table.commits():
-        return spark.createDataFrame(
-            [], "primary_ticker string, company_name string, date date, post_market_close double, "
-                "daily_return double, five_day_moving_avg_price double")
-    return table.read()
+    return trend_table(spark, f"{work}/trend").read()

@@ -1,4 +1,8 @@
+import subprocess
+import sys
+
 from tessera import cli
+from tessera.plans.loads import CompanyLoader
 
 
 def test_every_job_is_listed_and_runs(spark, sf001, tmp_path, capsys):
@@ -11,3 +15,27 @@ def test_every_job_is_listed_and_runs(spark, sf001, tmp_path, capsys):
     assert cli.main(["run", "price_trend", "--root", sf001, "--out", str(out)]) == 0
     assert spark.read.parquet(str(out)).count() == \
         names["price_trend"](spark, sf001).count()
+
+
+def test_an_update_is_undone_after_its_run_has_ended(spark, tmp_path):
+    """Load, damage and restore in three processes that share a folder only. The companies are made up."""
+    (tmp_path / "stage" / "csv").mkdir(parents=True)
+    (tmp_path / "stage" / "csv" / "a.csv").write_text("header\n1,Acme\n1,Acme\n2,\n3,\"open\n")
+    warehouse = str(tmp_path / "warehouse")
+
+    def run(*args):
+        code = f"import sys; from tessera.session import build_session; from tessera import cli; " \
+               f"build_session('local[1]', conf={{'spark.checkpoint.dir': {str(tmp_path / 'ck')!r}}}); sys.exit(cli.main(sys.argv[1:]))"
+        done = subprocess.run([sys.executable, "-c", code, *args, "--warehouse", warehouse], capture_output=True, text=True, timeout=300)
+        assert done.returncode == 0, done.stderr
+        return done.stdout
+
+    def names():
+        return sorted(str(r.company_name) for r in CompanyLoader(spark, warehouse).read().collect())
+
+    assert "3 rows" in run("load", "companies", "--stage", str(tmp_path / "stage"))
+    assert names() == ["Acme", "Acme", "None"]
+    run("companies", "update", "--value", "oops")
+    assert names() == ["oops"] * 3
+    run("companies", "restore")
+    assert names() == ["Acme", "Acme", "None"]

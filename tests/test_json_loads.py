@@ -4,11 +4,13 @@ import gzip
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.json import is_json_text, without_json_space
 from tessera.plans.documents import load_json_documents
 from tessera.plans.filings import quarantine_facts
+from tessera.sources.json_docs import ElementCutter, read_json_arrays
 from tessera.streaming.documents import start_document_load
 
 # Made-up documents; the second file has keys that no other file has.
@@ -48,6 +50,29 @@ def test_documents_keep_the_order_of_their_keys(spark, tmp_path):
     assert [r.doc for r in got] == [json.dumps(d, separators=(",", ":")) for d in docs]
 
 
+def test_documents_stay_as_written(spark, tmp_path):
+    """Made-up documents: numbers, repeated keys and strings keep their text, in files of any layout."""
+    docs = ['{"Z":1.50,"N":{"b":1e2,"a":2},"S":"x"}', '{"a":1,"a":" } ] \\" , "}', "[1,[]]", "12345678901234567890.10", '"t"', "{}", "null"]
+    (tmp_path / "one line.json").write_text("[" + ",".join(docs) + "]")
+    (tmp_path / "spread.json").write_text("\ufeff [\n" + " ,\n".join(d.replace(":", " :\n\t", 1) if d[0] == "{" else d for d in docs) + "\n]\n")
+    (tmp_path / "empty.json").write_text("[ ]")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 40)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    try:
+        got = sorted(map(tuple, read_json_arrays(spark, str(tmp_path)).collect()))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == [(name, n, doc) for name in ("one line.json", "spread.json") for n, doc in enumerate(docs)]
+
+
+@pytest.mark.parametrize("text", ['[{"a":1},{"a":]', '{"a":[1]}', "[1,2,x]", "", '[{"a":1}', '[{"a":1'])
+def test_broken_files_are_named(text):
+    cutter = ElementCutter("f.json")
+    with pytest.raises(ValueError, match="f.json"):
+        list(cutter.feed(text)) + list(cutter.feed("", last=True))
+
+
 def test_stream_load_keeps_every_key_and_file(spark, tmp_path):
     from tessera.operators.versioned import VersionedTable
     expected = stage(str(tmp_path / "stage"))

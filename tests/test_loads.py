@@ -108,35 +108,55 @@ def test_truncate_and_reload(spark, sf001, tmp_path):
     loader = loads.CompanyLoader(spark, str(tmp_path))
     loader.create()
     first = loader.load(lines)
-    assert first and loader.load(lines) == []          # a repeated load adds nothing
-    n = loader.read().count()
+    assert first and loader.load(lines) == 0           # a repeated load adds nothing
+    assert loader.history().count() == first
+    n, bad = loader.read().count(), len(csv_reference.load(staged_rows(sf001))[1])
+    assert loader.rejected().count() == bad
     loader.truncate()
     empty = loader.read()
     assert empty.count() == 0 and empty.schema == loads.LOADED_SCHEMA
-    assert loader.loaded_files() == set()
+    assert loader.history().count() == 0
     loader.load(lines)
     assert loader.read().count() == n                  # reloaded once, not doubled
-    assert loader.rejected().count() == 2 * len(
-        csv_reference.load(staged_rows(sf001))[1])
+    assert loader.rejected().count() == bad
     # A load stopped after quarantining its rejects reports none of them.
-    loader.rejects.append(loads.company_csv_rejects(lines), {"op": "quarantine",
-                                                             "load_id": "stopped"})
-    assert loader.rejected().count() == 2 * len(csv_reference.load(staged_rows(sf001))[1])
+    loads.company_csv_rejects(lines).write.parquet(f"{tmp_path}/{loads.REJECTS_TABLE}/query_id=stopped")
+    assert loader.rejected().count() == bad
+    logged = [r.query_type for r in loader.tables.statements().orderBy("seq").collect()]
+    assert logged == ["CREATE_TABLE", "COPY", "TRUNCATE_TABLE", "COPY"]
 
 
 def test_incremental_load_skips_loaded_files_and_restarts(spark, sf001, tmp_path):
     lines = read_table(spark, sf001, "staged_company_lines")
-    history = read_table(spark, sf001, "load_history")
-    expected = loads.company_incremental_load(lines, history)
+    expected = sorted(loads.company_incremental_load(lines, read_table(spark, sf001, "load_history")).collect())
+    warehouse = str(tmp_path)
+    # A stopped run: rows written but never listed stay invisible.
+    loads.company_csv_load(lines).write.parquet(f"{warehouse}/{loads.TARGET_TABLE}/query_id=stopped")
+    for _ in range(2):                                 # the second run finds nothing new
+        assert sorted(loads.company_incremental_load_job(spark, sf001, warehouse).collect()) == expected
+    loader = loads.CompanyLoader(spark, warehouse)
+    assert loader.tables.statements().filter("query_text LIKE 'COPY INTO%'").count() == 1
+    assert loader.history().filter("rows_parsed IS NOT NULL").count() == len({r.file_name for r in expected})
+
+
+def test_states_stay_readable(spark, tmp_path):
+    # Made-up companies, one of them twice and one without a name.
+    line = ["header", "1,Acme", "1,Acme", "2,"]
+    lines = spark.createDataFrame([("csv/a", n, x) for n, x in enumerate(line, 1)], "file_name string, line_no bigint, line string")
     loader = loads.CompanyLoader(spark, str(tmp_path))
+
+    def names(before=None):
+        return sorted(str(r.company_name) for r in loads.CompanyLoader(spark, str(tmp_path)).read(before).collect())
+
     loader.create()
-    skip = {r.file_name for r in loads.previously_loaded(history).collect()}
-    # A stopped run: rows written but never committed stay invisible.
-    loader.table._write_batch(loads.company_csv_load(lines))
-    assert loader.read().count() == 0
-    loader.load(lines, skip=skip)
-    loader.load(lines, skip=skip)
-    assert sorted(loader.read().collect()) == sorted(expected.collect())
+    loader.load(lines)
+    first, second = loader.update("company_name", "oops"), loader.update("company_name", "again")
+    restored = loader.restore(first)
+    loader.truncate()
+    assert (names(first), names(second), names(restored), names()) == (
+        ["Acme", "Acme", "None"], ["oops"] * 3, ["again"] * 3, [])
+    assert loader.tables.last_statement("UPDATE", loads.TARGET_TABLE) == second
+    assert loader.tables.last_statement("update", loads.TARGET_TABLE) is None
 
 
 def test_null_markers(spark):
