@@ -6,11 +6,12 @@ without its first word, have reached the threshold; from then on it is counted f
 every shard has been read for it once. So lengths interleave, and most phrases are done after the first
 or second cycle.
 
-What is active is kept as one bitmap a length, in which hashes of phrases set bits. Its size is fixed,
-so it can be sent to every task however large the corpus is; a wrong bit only has a phrase counted in
-vain. Whether a phrase became active in time for an earlier visit to a shard follows from the bitmap
-of that time, so no list of running counts is needed. A last scan counts the phrases that are left by their
-words, not their hashes.
+A phrase that reaches the threshold in the corpus reaches its share of it in one shard at least. That shard is
+where it is found, so counts of different shards never have to be brought together. What was found is kept as
+one bitmap a length, in which hashes of phrases set bits. Its size is fixed, so it can be sent to every task
+however large the corpus is; a wrong bit only has a phrase counted in vain. Which phrases an earlier visit to
+a shard has counted follows from the bitmap of that time. A last scan adds up the phrases that are left over all
+shards, by their words, and drops those below the threshold.
 """
 
 from __future__ import annotations
@@ -156,17 +157,21 @@ def _count_texts(filters, length: int):
     return count
 
 
-def _bitmaps(counts: DataFrame, length: int, threshold: int, bits: int) -> list[Bitmap]:
-    """One bitmap a length of the phrases that have reached the threshold; at most ``2 ** (bits - 6)`` rows each arrive here."""
-    cell = F.shiftrightunsigned("phrase", 6).bitwiseAND(F.lit((1 << (bits - 6)) - 1))
-    found = (counts.filter(F.col("n") >= threshold)
+def _found(counts: DataFrame, share: int, before: list[Bitmap]) -> list[Bitmap]:
+    """Add the phrases that reach their share of the threshold to the bitmaps, one a length.
+
+    At most ``len(cells)`` rows a bitmap arrive here.
+    """
+    cells = len(before[0].cells)
+    cell = F.shiftrightunsigned("phrase", 6).bitwiseAND(F.lit(cells - 1))
+    found = (counts.groupBy("words", "phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= share)
              .groupBy("words", cell.alias("cell")).agg(F.expr("bit_or(shiftleft(1L, int(phrase & 63)))").alias("mask")).toArrow())
     words, at, masks = (found[name].to_numpy() for name in ("words", "cell", "mask"))
     out = []
-    for n in range(1, length + 1):
-        cells = np.zeros(1 << (bits - 6), np.uint64)
-        cells[at[words == n]] = masks[words == n].view(np.uint64)
-        out.append(Bitmap(cells))
+    for n, known in enumerate(before, 1):
+        joined = known.cells.copy()
+        joined[at[words == n]] |= masks[words == n].view(np.uint64)
+        out.append(Bitmap(joined))
     return out
 
 
@@ -185,18 +190,22 @@ def count_phrases(docs: DataFrame, length: int = 3, threshold: int = 10, shards:
      .write.partitionBy("shard").option("compression", "zstd").parquet(folder))
     texts = spark.read.schema("lang string, text binary, shard int").parquet(folder)
 
-    share = spark.sparkContext.broadcast
-    nothing = [Bitmap(np.zeros(1 << (bits - 6), np.uint64))] * length
-    filters, counts, step = [share(nothing)], None, 0
-    while step < shards or any((now.cells != before.cells).any() for now, before in zip(
-            filters[step].value, filters[step - shards].value)):
-        before = filters[step - shards] if step >= shards else None
+    send, share = spark.sparkContext.broadcast, -(-threshold // shards)
+    filters = [[Bitmap(np.zeros(1 << (bits - 6), np.uint64))] * length]
+    sent, step = [send(filters[0])], 0
+
+    def active_since_last_visit() -> bool:
+        """The longest phrases make no others active."""
+        return any((now.cells != before.cells).any() for now, before in list(zip(filters[step], filters[step - shards]))[:-1])
+
+    while step < shards or active_since_last_visit():
+        before = sent[step - shards] if step >= shards else None
         new = (texts.filter(F.col("shard") == step % shards).select("lang", "text")
-               .mapInArrow(_count_new(filters[step], before, length), "words tinyint, phrase long, n long"))
-        counts = new if counts is None else counts.union(new)
-        counts = stored(counts.groupBy("words", "phrase").agg(F.sum("n").alias("n")), "phrase-counts")
-        filters.append(share(_bitmaps(counts, length, threshold, bits)))
+               .mapInArrow(_count_new(sent[step], before, length), "words tinyint, phrase long, n long"))
+        filters.append(_found(new, share, filters[step]))
+        sent.append(send(filters[-1]))
         step += 1
+    filters = sent
     return (texts.select("lang", "text").mapInArrow(_count_texts(filters[-1], length), "lang string, words tinyint, phrase string, n long")
             .groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
             .filter((F.col("n") >= threshold) | (F.col("words") == 0)))
