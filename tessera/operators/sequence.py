@@ -2,7 +2,7 @@
 
 ``lag(v, 1)`` or an aggregate over ``ROWS BETWEEN k PRECEDING AND CURRENT ROW`` needs each group's rows
 in order on one task, so a ticker with a third of the feed would be sorted by a single task. Here
-every group is cut into chunks that follow the order, such as calendar years. Each chunk gets
+every group is cut into chunks that follow the order, such as calendar years or pieces of equal row counts. Each chunk gets
 copies of the ``k`` rows before it, the ordinary window runs per chunk, and the copies are dropped.
 
 The rows before a chunk are among the last ``k`` rows of the chunks before it. Those are few, and
@@ -16,6 +16,21 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tessera.operators.parallel import materialize
+
+
+PIECE = "_piece"
+
+
+def in_pieces(df: DataFrame, part: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``df`` cut into pieces of about equal row counts that follow ``part`` and ``order``, numbered in ``PIECE``.
+
+    Spark samples the rows to place the borders, so a group with a third of all rows covers a third of the
+    pieces, whatever its dates are. The rows are written once, because borders differ from run to run.
+    """
+    ranged = df.repartitionByRange(*part, *order)
+    return materialize(ranged.withColumn(PIECE, F.spark_partition_id()))
+
 
 def with_window_values(df: DataFrame, part: Sequence[str], order: Sequence[str], k: int, chunk: Column,
                        values: Mapping[str, Callable[[WindowSpec], Column]]) -> DataFrame:

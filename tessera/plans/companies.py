@@ -8,11 +8,12 @@ files (see ``tessera.plans.loads``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.json import parse_json_text
 from tessera.operators.components import connected_components
+from tessera.operators.latest import latest_per_key
 from tessera.operators.versioned import VersionedTable
 from tessera.plans.loads import COMPANY_COLUMNS, company_csv_load
 from tessera.session import fresh_dir
@@ -69,7 +70,8 @@ def security_identity_groups(companies: DataFrame) -> DataFrame:
                                  .alias("k"))
     by_listing = _listings(companies).select(F.col("company_id").alias("id"),
                                              F.concat(F.lit("g:"), F.col("listing")).alias("k"))
-    keyed = by_ticker.union(by_listing).filter(F.col("k").isNotNull()).distinct()
+    # A ticker that is missing or blank links nothing.
+    keyed = by_ticker.union(by_listing).filter(F.col("k").isNotNull() & (F.trim(F.substring("k", 3, 1 << 30)) != "")).distinct()
     hubs = keyed.groupBy("k").agg(F.min("id").alias("hub"))
     edges = keyed.join(hubs, "k").select(F.col("id").alias("src"), F.col("hub").alias("dst"))
     comp = connected_components(ids, edges)
@@ -152,6 +154,30 @@ def company_master_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     return master.read()
 
 
+def company_delivery_changes(lines: DataFrame) -> DataFrame:
+    """Columns of each company that differ from the last delivery that had the company.
+
+    Every selected file is one delivery; they follow each other by modification time, then name. Of several lines of
+    a company in one file the last counts. Texts compare exactly, JSON fields without the white space between
+    their tokens, and NULL equals only NULL.
+    """
+    values = [c for c in COMPANY_COLUMNS if c != "company_id"]
+    rows = latest_per_key(company_csv_load(lines).filter(F.col("company_id").isNotNull()), ["file_name", "company_id"], ["line_no"], values)
+    sent = lines.groupBy("file_name").agg(F.max("last_modified").alias("sent"))
+    # A company has one row a delivery here, however many lines name it.
+    earlier = Window.partitionBy("company_id").orderBy("sent", "file_name")
+    pairs = rows.join(sent, "file_name").withColumn("old", F.lag(F.struct("file_name", *values)).over(earlier)).filter(F.col("old").isNotNull())
+    columns = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"old.{c}").alias("old_value"), F.col(c).alias("new_value"))
+                        for c in values])
+    changed = F.filter(columns, lambda c: ~c.old_value.eqNullSafe(c.new_value))
+    return pairs.select("company_id", "file_name", F.col("old.file_name").alias("previous_file_name"), F.inline(changed)).select(
+        "company_id", "file_name", "column_name", "previous_file_name", "old_value", "new_value")
+
+
+def company_delivery_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    return company_delivery_changes(read_table(spark, root, "company_delivery_lines"))
+
+
 # Reference SQL (DuckDB dialect) for the queries that need no CSV parsing.
 COMPANY_TICKER_CONFLICTS_SQL = """
 SELECT upper(trim(primary_ticker, ' ')) AS ticker,

@@ -85,9 +85,16 @@ def fact_fields(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Typed columns, named in lower case, for the given document keys; other keys are not parsed.
 
     Metadata comes as ``metadata_v``, the parsed variant. The document and its
-    embedded metadata text are each parsed once.
+    embedded metadata text are each parsed once. Rows of ``filing_fact_view``, such as those
+    a ``FactStore`` keeps, can take the place of documents; then only metadata text is parsed.
     """
     plain = [k for k in keys if k != "METADATA"]
+    if "v" not in docs.columns:
+        typed = docs.select("source_file", "element_no", *[k.lower() for k in keys])
+        if len(plain) == len(keys):
+            return typed
+        parsed = with_columns_once(typed, {"_meta": wrap_json_text(F.col("metadata"))})
+        return parsed.withColumn("metadata_v", unwrap_json_text(F.col("_meta"))).drop("metadata", "_meta")
     f = with_fields(spread(docs), string_fields(F.col("v"), keys), ["source_file", "element_no"])
     typed = [FACT_TYPES.get(k, lambda text: text)(F.col(k)).alias(k.lower()) for k in plain]
     if len(plain) == len(keys):

@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.history import (
-    STATE_COLUMNS, VALUE_COLUMNS, counting_changes, counting_statements, end_points,
+    START_TYPES, STATE_COLUMNS, VALUE_COLUMNS, counting_changes, counting_statements, end_points,
     known_tables, last_seq, live_points, point_id, state_at, table_events, table_status)
 from tessera.operators.intervals import interval_join
+from tessera.operators.parallel import materialize
 from tessera.operators.versioned import VersionedTable
 from tessera.session import fresh_dir
 from tessera.sources.tables import read_table
@@ -126,15 +127,12 @@ def user_session_activity(log: DataFrame) -> DataFrame:
 
 def clone_divergence(log: DataFrame, changes: DataFrame) -> DataFrame:
     """Rows where a clone and its source differ now: only in one side, or changed."""
-    ends = last_seq(log)
-    st = table_status(log, known_tables(log).join(ends, "database_name").select(
-        point_id("database_name", "table_name").alias("point"), "database_name", "table_name",
-        F.col("end_seq").alias("at_seq")))
-    live = st.filter(F.col("exists") & ~F.col("dropped"))
-    pairs = (live.filter(F.col("start_type") == "CLONE")
-             .select("database_name", F.col("table_name").alias("clone_table"), "source_table")
-             .join(live.select("database_name", F.col("table_name").alias("source_table")),
-                   ["database_name", "source_table"]))
+    live = live_points(log, end_points(log)).select("database_name", "table_name")
+    # What the clone went through since, a truncate or a restore, is drift too.
+    pairs = (table_events(log).filter(F.col("query_type") == "CLONE").groupBy("database_name", "table_name")
+             .agg(F.max_by("source_table", "seq").alias("source_table"))
+             .join(live, ["database_name", "table_name"], "left_semi").withColumnRenamed("table_name", "clone_table")
+             .join(live.withColumnRenamed("table_name", "source_table"), ["database_name", "source_table"], "left_semi"))
     state = table_current_state(log, changes)
     keys = ["database_name", "clone_table", "source_table", "row_id"]
     clone_rows = pairs.join(state.withColumnRenamed("table_name", "clone_table"),
@@ -357,7 +355,7 @@ def bad_updates(log: DataFrame) -> DataFrame:
     """Per database, the last successful ``UPDATE``-text statement on the company table."""
     u = (counting_updates(log)
          .filter((F.col("table_name") == COMPANY_TABLE) & F.col("query_text").startswith("UPDATE"))
-         .groupBy("database_name").agg(F.max("seq").alias("u_seq")))
+         .groupBy("database_name").agg(F.max("seq").alias("u_seq"), F.max_by("query_id", "seq").alias("undone")))
     return u.join(_live_company_tables(log).select("database_name"), "database_name")
 
 
@@ -377,7 +375,7 @@ def apply_bad_update_restore(store: LabHistory) -> DataFrame:
     """
     log, changes = store.log(), store.changes()
     restored = bad_update_restore(log, changes)
-    seqs = _next_seq(log).join(bad_updates(log).select("database_name"), "database_name")
+    seqs = _next_seq(log).join(bad_updates(log).select("database_name", "undone"), "database_name")
     max_ids = changes.groupBy("database_name").agg(F.max("row_id").alias("max_id"))
     new_changes = (restored.join(seqs, "database_name").join(max_ids, "database_name", "left")
                    .select("seq", "database_name", F.lit(COMPANY_TABLE).alias("table_name"),
@@ -385,8 +383,8 @@ def apply_bad_update_restore(store: LabHistory) -> DataFrame:
                            .alias("row_id"),
                            F.lit("INSERT").alias("change_type"), *VALUE_COLUMNS))
     stmt = _new_statements(seqs, "CREATE_TABLE_AS_SELECT",
-                           F.lit(f"CREATE OR REPLACE TABLE {COMPANY_TABLE} AS SELECT * FROM "
-                                 f"{COMPANY_TABLE} BEFORE (STATEMENT => $query_id);"),
+                           F.concat(F.lit(f"CREATE OR REPLACE TABLE {COMPANY_TABLE} AS SELECT * FROM "
+                                          f"{COMPANY_TABLE} BEFORE (STATEMENT => '"), F.col("undone"), F.lit("');")),
                            COMPANY_TABLE, COMPANY_TABLE)
     store.record(stmt, new_changes)
     return restored
@@ -437,37 +435,76 @@ def table_undrop(log: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def apply_table_undrop(store: LabHistory) -> DataFrame:
-    """Log one UNDROP per dropped table; the rows come back without being rewritten."""
-    log = store.log()
+    """Bring every dropped table back with the rows it had when it was dropped.
+
+    One UNDROP is logged per table; the rows come back without being rewritten. Only where the name was created
+    again after the drop are the earlier rows written anew, as the newer table's rows would be read otherwise.
+    """
+    log, changes = store.log(), store.changes()
     dropped = dropped_tables(log)
-    seqs = (_next_seq(log).join(dropped, "database_name")
-            .withColumn("seq", F.col("seq") + F.row_number().over(
-                Window.partitionBy("database_name").orderBy("table_name")) - 1))
-    stmts = seqs.select(
-        F.expr("uuid()").alias("query_id"), F.col("seq").cast("bigint").alias("seq"),
-        F.lit(None).cast("bigint").alias("session_id"), "database_name",
-        F.lit("tessera").alias("user_name"), F.localtimestamp().alias("start_time"),
-        F.localtimestamp().alias("end_time"), F.lit("UNDROP").alias("query_type"),
-        F.concat(F.lit("UNDROP TABLE "), F.col("table_name"), F.lit(";")).alias("query_text"),
-        "table_name", F.lit(None).cast("string").alias("source_table"),
-        F.lit("SUCCESS").alias("execution_status"), F.lit(None).cast("bigint").alias("rows_affected"))
-    store.record(stmts)
-    log = store.log()
-    points = (dropped.join(last_seq(log), "database_name")
-              .select(point_id("database_name", "table_name").alias("point"), "database_name",
-                      "table_name", F.col("end_seq").alias("at_seq")))
-    return state_at(log, store.changes(), points).select(
-        "database_name", "table_name", *STATE_COLUMNS)
+    place = F.row_number().over(Window.partitionBy("database_name").orderBy("table_name"))
+    seqs = materialize(_next_seq(log).join(dropped, "database_name").withColumn("seq", F.col("seq") + 2 * place - 1))
+    rows = materialize(table_undrop(log, changes))
+    again = (table_events(log).filter(F.col("query_type").isin(START_TYPES)).join(dropped, ["database_name", "table_name"])
+             .filter(F.col("seq") > F.col("drop_seq")).select("database_name", "table_name").distinct())
+    anew = seqs.join(again, ["database_name", "table_name"], "left_semi").withColumn("seq", F.col("seq") - 1)
+    renewed = rows.join(anew.select("database_name", "table_name", "seq"), ["database_name", "table_name"])
+    store.record(
+        _table_statements(anew, "CREATE_TABLE_AS_SELECT", "RESTORE TABLE ").unionByName(_table_statements(seqs, "UNDROP", "UNDROP TABLE ")),
+        renewed.withColumn("change_type", F.lit("INSERT")))
+    return rows
+
+
+def _table_statements(targets: DataFrame, query_type: str, text: str) -> DataFrame:
+    """One successful statement row per table in ``targets`` (database_name, table_name, seq)."""
+    now = F.localtimestamp()
+    return targets.select(
+        F.expr("uuid()").alias("query_id"), F.col("seq").cast("bigint").alias("seq"), F.lit(None).cast("bigint").alias("session_id"),
+        "database_name", F.lit("tessera").alias("user_name"), now.alias("start_time"), now.alias("end_time"),
+        F.lit(query_type).alias("query_type"), F.concat(F.lit(text), F.col("table_name"), F.lit(";")).alias("query_text"),
+        "table_name", F.lit(None).cast("string").alias("source_table"), F.lit("SUCCESS").alias("execution_status"),
+        F.lit(None).cast("bigint").alias("rows_affected"))
+
 
+def apply_drop(store: LabHistory, table: str = COMPANY_TABLE) -> DataFrame:
+    """Log a DROP of ``table`` in every database where it exists; its rows stay in history.
 
-def apply_drop(store: LabHistory, table: str = COMPANY_TABLE) -> None:
-    """Log a DROP of ``table`` in every database where it exists; its rows stay in history."""
+    Returns the dropped tables with the number of rows that an undrop brings back. Where the table is missing or
+    already dropped nothing happens.
+    """
     log = store.log()
-    points = last_seq(log).select(point_id("database_name").alias("point"), "database_name",
-                                  F.lit(table).alias("table_name"),
-                                  F.col("end_seq").alias("at_seq"))
-    seqs = _next_seq(log).join(live_points(log, points).select("database_name"), "database_name")
+    points = materialize(_live_company_tables(log, table))
+    counts = state_at(log, store.changes(), points).groupBy("database_name").agg(F.count("*").alias("n"))
+    dropped = materialize(points.join(counts, "database_name", "left").select(
+        "database_name", "table_name", F.coalesce("n", F.lit(0)).alias("recoverable_rows")))
+    seqs = _next_seq(log).join(points.select("database_name"), "database_name")
     store.record(_new_statements(seqs, "DROP", F.lit(f"DROP TABLE {table};"), table))
+    return dropped
+
+
+def update_restore_audit(log: DataFrame, changes: DataFrame, table: str = COMPANY_TABLE) -> DataFrame:
+    """Per database, whether ``table`` has the rows again that it had before its last update.
+
+    Rows are compared by their values, each as often as it occurs; row ids don't count, as a restore gives new
+    ones. ``rows_lost`` counts the earlier rows that have no current row of their own.
+    """
+    last = (counting_updates(log).filter(F.col("table_name") == table).groupBy("database_name")
+            .agg(F.max(F.struct("seq", "query_id")).alias("u")).select("database_name", "u.*"))
+    before = last.select(point_id(F.lit("before"), "database_name").alias("point"), "database_name",
+                         F.lit(table).alias("table_name"), (F.col("seq") - 1).alias("at_seq"))
+    now = last.select("database_name").join(last_seq(log), "database_name").select(
+        point_id(F.lit("now"), "database_name").alias("point"), "database_name", F.lit(table).alias("table_name"),
+        F.col("end_seq").alias("at_seq"))
+    rows = state_at(log, changes, before.unionByName(now))
+    is_now = F.col("point").startswith("now")
+    kinds = rows.groupBy("database_name", *VALUE_COLUMNS).agg(
+        F.count_if(~is_now).alias("before"), F.count_if(is_now).alias("now"))
+    sums = kinds.groupBy("database_name").agg(
+        F.sum("before").alias("rows_before"), F.sum("now").alias("rows_now"),
+        F.sum(F.greatest(F.col("before") - F.col("now"), F.lit(0))).alias("rows_lost"))
+    out = last.join(sums, "database_name", "left").select(
+        "database_name", "query_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("rows_before", "rows_now", "rows_lost")])
+    return out.withColumn("restored", (F.col("rows_lost") == 0) & (F.col("rows_before") == F.col("rows_now")))
 
 
 def apply_history_expire(store: LabHistory, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
@@ -489,10 +526,11 @@ def apply_history_expire(store: LabHistory, cutoff: datetime = DEFAULT_CUTOFF) -
              .groupBy("database_name", "table_name").agg(F.max("seq").alias("drop_seq")))
     dropped = (status.filter("dropped").select("database_name", "table_name", "at_seq")
                .join(drops, ["database_name", "table_name"]))
+    # One statement earlier than the drop that hides them.
     kept_dropped = state_at(log, changes, dropped.select(
         point_id("database_name", "table_name").alias("point"), "database_name", "table_name",
-        (F.col("drop_seq") - 1).alias("at_seq"))).join(b, "database_name").select(
-        F.col("at_seq").alias("seq"), "database_name", "table_name", "row_id",
+        (F.col("drop_seq") - 1).alias("at_seq")), with_dropped=True).join(b, "database_name").select(
+        (F.col("at_seq") - 1).alias("seq"), "database_name", "table_name", "row_id",
         F.lit("BASE").alias("change_type"), *VALUE_COLUMNS)
 
     def synthetic(tables: DataFrame, query_type: str, text: str) -> DataFrame:
@@ -506,8 +544,8 @@ def apply_history_expire(store: LabHistory, cutoff: datetime = DEFAULT_CUTOFF) -
             F.lit("SUCCESS").alias("execution_status"),
             F.lit(None).cast("bigint").alias("rows_affected"))
 
-    starts = synthetic(status.select("database_name", "table_name", "at_seq"),
-                       "CREATE_TABLE", "BASE ")
+    starts = synthetic(status.select("database_name", "table_name", (
+        F.col("at_seq") - F.col("dropped").cast("int")).alias("at_seq")), "CREATE_TABLE", "BASE ")
     redrops = synthetic(dropped, "DROP", "DROP TABLE ")
     kept_log = (log.join(b, "database_name", "left")
                 .filter(F.col("at_seq").isNull() | (F.col("seq") > F.col("at_seq")))
@@ -597,6 +635,15 @@ def company_clone_job(spark: SparkSession, root: str) -> DataFrame:
     return apply_company_clone(_store(spark, root, "lab-clone"))
 
 
+def table_drop_job(spark: SparkSession, root: str) -> DataFrame:
+    """Drop the company table of every database, keeping its rows for an undrop."""
+    return apply_drop(_store(spark, root, "lab-drop"))
+
+
+def update_restore_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    return update_restore_audit(*_history(spark, root))
+
+
 def table_undrop_job(spark: SparkSession, root: str) -> DataFrame:
     return apply_table_undrop(_store(spark, root, "lab-undrop"))
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numeric import micros_between, ratio
 from tessera.operators.latest import latest_per_key
-from tessera.operators.sequence import with_window_values
+from tessera.operators.sequence import PIECE, in_pieces, with_window_values
 from tessera.sources.tables import read_table
 
 # Variable names used in the feed.
@@ -49,17 +49,21 @@ def _before(column: str):
     return lambda window: F.lag(column, 1).over(window)
 
 
-def price_trend(series: DataFrame, companies: DataFrame, rows: int = 5) -> DataFrame:
+def price_trend(series: DataFrame, companies: DataFrame, rows: int = 5, by_rows: bool = False) -> DataFrame:
     """Closing price, its ratio to the previous close and its ``rows``-row average.
 
     One output row per joined (price row, company row) pair, ordered per
     ticker by date, arrival, value and company name (NULLs first). The ratio
     is a plain ratio (no ``- 1``); "five day" means five rows, so calendar
     gaps are ignored and the first rows average fewer values. Each ticker is
-    windowed per calendar year (``tessera.operators.sequence``).
+    windowed per calendar year (``tessera.operators.sequence``), or with ``by_rows`` per piece of equal row count,
+    for feeds in which a ticker has too many rows a year for one task.
     """
     joined = _listed_series(series, companies, CLOSE)
-    framed = with_window_values(joined, ["primary_ticker"], TREND_ORDER, max(rows - 1, 1), F.year("date"), {
+    chunk = F.year("date")
+    if by_rows:
+        joined, chunk = in_pieces(joined, ["primary_ticker"], TREND_ORDER), F.col(PIECE)
+    framed = with_window_values(joined, ["primary_ticker"], TREND_ORDER, max(rows - 1, 1), chunk, {
         "_previous": _before("value"),
         "_average": lambda window: F.avg("value").over(window.rowsBetween(1 - rows, 0))})
     return framed.select(
@@ -177,6 +181,29 @@ def current_closes(series: DataFrame) -> DataFrame:
             .select("ticker", "date", F.col("value").alias("close")))
 
 
+def price_max_drawdown(series: DataFrame) -> DataFrame:
+    """Each ticker's worst fall: the earlier and the later close between which its price lost most.
+
+    The ratio is smallest against the highest close so far. That running maximum is found piece by piece: within a
+    piece by a window, and for what lies before it by merging one summary a piece and ticker, so no ticker is
+    sorted by a single task. Ties go to the earliest trough, then the earliest peak.
+    """
+    finite = (F.col("close") > 0) & (F.col("close") < float("inf"))
+    closes = in_pieces(current_closes(series).filter(finite), ["ticker"], ["date"])
+    # Of equal closes the earliest is the greatest.
+    peak = F.struct("close", (-F.unix_date("date")).alias("age"), "date")
+    within = Window.partitionBy("ticker", PIECE).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("ticker").orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
+    tops = (closes.groupBy("ticker", PIECE).agg(F.max(peak).alias("top"))
+            .select("ticker", PIECE, F.max("top").over(earlier).alias("before")))
+    pairs = (closes.withColumn("inside", F.max(peak).over(within)).join(tops, ["ticker", PIECE])
+             .withColumn("peak", F.greatest("inside", "before")).filter(F.col("peak").isNotNull()))
+    worst = pairs.groupBy("ticker").agg(F.min(F.struct(
+        (F.col("close") / F.col("peak.close")).alias("worst_ratio"), F.col("date").alias("trough_date"),
+        F.col("peak.date").alias("peak_date"), F.col("peak.close").alias("peak_close"), F.col("close").alias("trough_close"))).alias("w"))
+    return worst.select("ticker", *[f"w.{c}" for c in ["peak_date", "trough_date", "peak_close", "trough_close", "worst_ratio"]])
+
+
 def price_monthly_returns(series: DataFrame) -> DataFrame:
     """Last close of each calendar month and its ratio to the previous month's last close."""
     closes = current_closes(series).withColumn("month", F.trunc("date", "month"))
@@ -276,6 +303,15 @@ def price_trend_job(spark: SparkSession, root: str) -> DataFrame:
     return price_trend(*_tables(spark, root, "price_series", "companies"))
 
 
+def price_trend_skewed_ticker_job(spark: SparkSession, root: str) -> DataFrame:
+    """The price trend over figures republished through the day, where one ticker has a third of all rows."""
+    return price_trend(read_table(spark, root, "price_updates"), read_table(spark, root, "companies"), by_rows=True)
+
+
+def price_max_drawdown_job(spark: SparkSession, root: str) -> DataFrame:
+    return price_max_drawdown(read_table(spark, root, "price_series"))
+
+
 def volume_change_job(spark: SparkSession, root: str) -> DataFrame:
     return volume_change(*_tables(spark, root, "price_series", "companies"))
 
@@ -338,6 +374,21 @@ WINDOW w AS (PARTITION BY c.primary_ticker
              ORDER BY p.date, p.loaded_at, p.value NULLS FIRST, c.company_name NULLS FIRST)
 """
 
+PRICE_TREND_SKEWED_TICKER_SQL = PRICE_TREND_SQL.replace("price_series", "price_updates")
+
+PRICE_MAX_DRAWDOWN_SQL = """
+WITH c AS (
+  SELECT ticker, date, arg_max(struct_pack(v := value), loaded_at).v AS close
+  FROM price_series WHERE variable_name = 'Post-Market Close' GROUP BY ticker, date),
+p AS (SELECT * FROM c WHERE close > 0 AND isfinite(close))
+SELECT ticker, peak_date, trough_date, peak_close, trough_close, worst_ratio FROM (
+  SELECT a.ticker, a.date AS peak_date, b.date AS trough_date, a.close AS peak_close, b.close AS trough_close,
+         b.close / a.close AS worst_ratio,
+         row_number() OVER (PARTITION BY a.ticker ORDER BY b.close / a.close, b.date, a.date) AS place
+  FROM p a JOIN p b ON a.ticker = b.ticker AND a.date < b.date)
+WHERE place = 1
+"""
+
 VOLUME_CHANGE_SQL = """
 SELECT c.primary_ticker, c.company_name, p.date, p.value AS nasdaq_volume,
        CASE WHEN lag(p.value) OVER w <> 0 THEN p.value / lag(p.value) OVER w END AS volume_change

@@ -12,12 +12,11 @@ shares the results.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators.versioned import VersionedTable
 from tessera.plans.prices import price_trend
@@ -28,13 +27,19 @@ DEFAULT_TTL = timedelta(hours=24)
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Hash of (path, size, modification time) of every file under ``paths``."""
+    """Tells whether any file under ``paths`` has changed: a hash of all paths, sizes and modification times.
+
+    Spark lists and hashes the files; one row comes back, however many there are.
+    """
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
                .load(paths).select("path", "length", "modificationTime"))
-    digest = hashlib.sha256()
-    for r in listing.orderBy("path").collect():
-        digest.update(f"{r.path}\t{r.length}\t{r.modificationTime.isoformat()}\n".encode())
-    return digest.hexdigest()[:32]
+    return listing.agg(row_signature(*listing.columns)).first()[0]
+
+
+def row_signature(*columns: str) -> Column:
+    """Aggregate that tells two sets of rows apart, whatever their order; repeated rows count each time."""
+    first, second = F.xxhash64(*columns), F.xxhash64(F.lit(1), *columns)
+    return F.concat_ws("-", F.count("*"), F.sum(first.cast("decimal(38,0)")), F.sum(second.cast("decimal(38,0)")))
 
 
 class ResultStore:

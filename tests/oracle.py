@@ -11,7 +11,8 @@ from collections import Counter
 import duckdb
 
 TABLES = ["price_series", "companies", "staged_company_lines", "filing_index_docs",
-          "filing_fact_docs", "statement_log", "table_changes", "load_history"]
+          "filing_fact_docs", "statement_log", "table_changes", "load_history",
+          "price_updates", "company_delivery_lines"]
 
 
 def duck(root: str):

@@ -1,3 +1,4 @@
+import datetime as dt
 import json
 import os
 
@@ -44,9 +45,9 @@ def test_identity_groups_match_union_find(spark, scale):
     owner = {}
     for r in rows:
         keys = []
-        if r[3] is not None:
+        if (r[3] or "").strip(" "):
             keys.append("t:" + r[3].strip(" ").upper())
-        keys += ["g:" + e for e in listing_elements(r[9])]
+        keys += ["g:" + e for e in listing_elements(r[9]) if e.strip(" ")]
         for k in keys:
             if k in owner:
                 union(owner[k], r[0])
@@ -121,3 +122,21 @@ def test_preview_limit_rows_come_from_table(spark, sf001):
     assert len(rows) == min(10, len(table))
     for r in rows:
         assert rows.count(r) <= table.count(r)
+
+
+def test_blank_tickers_link_nothing(spark):
+    rows = [("a", "", '[""]'), ("b", " ", '["", " "]'), ("c", "  ", '[" "]')]
+    df = spark.createDataFrame(rows, "company_id string, primary_ticker string, global_tickers string")
+    assert {r.group_size for r in companies.security_identity_groups(df).collect()} == {1}
+
+
+def test_delivery_changes(spark):
+    """Made-up deliveries: b was sent after c, one company is left out of a delivery, another has two lines in one."""
+    files = {"csv/a": (1, ['1,Acme,,T', '2,Bolt,,,,,,,,"[""x"", ""y""]"', '3,Cord']),
+             "csv/c": (2, ['1,"Acme",,t', '1,Acme Ltd,,T', '2,Bolt,,,,,,,,"[""x"",""y""]"', '4,New', ',None']),
+             "csv/b": (3, ['1,Acme Ltd,,', '3,Cord ', '2,"open'])}
+    lines = [(name, n, line, dt.datetime(2024, 1, day)) for name, (day, rows) in files.items() for n, line in enumerate(["header", *rows], 1)]
+    df = spark.createDataFrame(lines, "file_name string, line_no long, line string, last_modified timestamp_ntz")
+    assert sorted(map(tuple, companies.company_delivery_changes(df).collect())) == [
+        ("1", "csv/b", "primary_ticker", "csv/c", "T", None), ("1", "csv/c", "company_name", "csv/a", "Acme", "Acme Ltd"),
+        ("3", "csv/b", "company_name", "csv/a", "Cord", "Cord ")]

@@ -3,6 +3,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.plans import history
 from tessera.sources.tables import read_table
@@ -84,15 +85,10 @@ def test_clone_divergence(spark, scale):
     want = []
     for db in rp.databases():
         live = rp.live_rows(db, rp.end_seq(db))
-        clones = {}
-        for s in rp.log:
-            if (s["database_name"] == db and s["execution_status"] == "SUCCESS"
-                    and s["table_name"] is not None
-                    and s["query_type"] in ("CREATE_TABLE", "TRUNCATE_TABLE",
-                                            "CREATE_TABLE_AS_SELECT", "CLONE")):
-                clones[s["table_name"]] = s["source_table"] if s["query_type"] == "CLONE" else None
+        clones = {s["table_name"]: s["source_table"] for s in rp.log if s["database_name"] == db
+                  and s["execution_status"] == "SUCCESS" and s["query_type"] == "CLONE"}
         for c, src in clones.items():
-            if src is None or c not in live or src not in live:
+            if c not in live or src not in live:
                 continue
             a, b = live[c], live[src]
             for rid in set(a) | set(b):
@@ -168,7 +164,6 @@ def test_history_store_laws(spark, sf001, tmp_path):
                if r.table_name == history.CLONE_TABLE)
     state = after
     # A change written without its statement row stays invisible.
-    from pyspark.sql import functions as F
     store.change_table.append(store.changes().limit(5).withColumn("seq", F.col("seq") + 10**9))
     assert counter(history.table_current_state(store.log(), store.changes()).collect()) == \
         counter(state)
@@ -213,7 +208,6 @@ def test_matches_reference_sql(spark, sf001, odd, name, job, sql):
 
 
 def test_expire_keeps_later_states_and_blocks_earlier_reads(spark, sf001, tmp_path):
-    from pyspark.sql import functions as F
     log = read_table(spark, sf001, "statement_log")
     changes = read_table(spark, sf001, "table_changes")
     store = history.LabHistory.seeded(spark, str(tmp_path), log, changes)
@@ -259,3 +253,61 @@ def test_table_dropped_at_expiry_can_be_undropped(spark, sf001, tmp_path):
     state = history.table_current_state(store.log(), store.changes()).collect()
     assert counter(r for r in state if r.table_name == history.COMPANY_TABLE) == counter(before)
 
+
+
+@pytest.fixture
+def made_up(spark):
+    """A made-up history: statements as text lines, each INSERT writing one row named after its number."""
+    def build(*statements):
+        log, changes = [], []
+        for seq, said in enumerate(statements, 1):
+            kind, table, *source = said.split()
+            log.append((f"q{seq}", seq, "db", kind, said, table, source[0] if source and kind == "CLONE" else None, "SUCCESS"))
+            if kind in ("COPY", "UPDATE", "CREATE_TABLE_AS_SELECT"):
+                for row in source:
+                    row_id, name = row.split("=")
+                    changes.append((seq, "db", table, int(row_id), "UPDATE" if kind == "UPDATE" else "INSERT", "c", name, None, None))
+        log = spark.createDataFrame(log, "query_id string, seq long, database_name string, query_type string, query_text string, "
+                                         "table_name string, source_table string, execution_status string")
+        for name, kind in (("session_id", "long"), ("user_name", "string"), ("start_time", "timestamp_ntz"),
+                           ("end_time", "timestamp_ntz"), ("rows_affected", "long")):
+            log = log.withColumn(name, F.lit("2025-01-01").cast(kind) if "time" in name else F.lit(None).cast(kind))
+        return log, spark.createDataFrame(changes, "seq long, database_name string, table_name string, row_id long, change_type string, "
+                                                   "company_id string, company_name string, primary_ticker string, security_status string")
+    return build
+
+
+CREATED_AGAIN = ["CREATE_TABLE t", "COPY t 1=old 2=old", "DROP t", "CREATE_TABLE t", "COPY t 7=new"]
+
+
+@pytest.mark.parametrize("statements,want", [
+    (CREATED_AGAIN, {1: "old", 2: "old"}), ([*CREATED_AGAIN, "DROP t"], {7: "new"}), (CREATED_AGAIN[:3], {1: "old", 2: "old"})])
+@pytest.mark.parametrize("expired", [False, True])
+def test_undrop_returns_the_rows_from_before_the_drop(spark, made_up, tmp_path, statements, want, expired):
+    store = history.LabHistory.seeded(spark, str(tmp_path), *made_up(*statements))
+    if expired:
+        history.apply_history_expire(store, dt.datetime(2100, 1, 1))
+    assert {r.row_id: r.company_name for r in history.table_undrop(store.log(), store.changes()).collect()} == want
+    assert {r.row_id: r.company_name for r in history.apply_table_undrop(store).collect()} == want
+    assert {r.row_id: r.company_name for r in history.table_current_state(store.log(), store.changes()).collect()} == want
+    assert history.apply_table_undrop(store).collect() == []
+
+
+def test_drop_keeps_rows_for_an_undrop(spark, made_up, tmp_path):
+    store = history.LabHistory.seeded(spark, str(tmp_path), *made_up("CREATE_TABLE t", "COPY t 1=a 2=b", "CLONE u t"))
+    assert [tuple(r) for r in history.apply_drop(store, "t").collect()] == [("db", "t", 2)]
+    state = history.table_current_state(store.log(), store.changes()).collect()
+    assert {(r.table_name, r.row_id) for r in state} == {("u", 1), ("u", 2)}
+    assert history.apply_drop(store, "t").collect() == [] and history.apply_drop(store, "none").collect() == []
+    assert {r.row_id for r in history.apply_table_undrop(store).collect()} == {1, 2}
+
+
+@pytest.mark.parametrize("after,want", [
+    ([], (3, 3, 3, False)), (["CREATE_TABLE_AS_SELECT company_metadata 7=a 8=a 9=b"], (3, 3, 0, True)),
+    (["CREATE_TABLE_AS_SELECT company_metadata 7=a 8=b 9=b"], (3, 3, 1, False)),
+    (["CREATE_TABLE_AS_SELECT company_metadata 6=x 7=a 8=a 9=b"], (3, 4, 0, False)), (["DROP company_metadata"], (3, 0, 3, False))])
+def test_restore_audit(made_up, after, want):
+    log, changes = made_up("CREATE_TABLE company_metadata", "COPY company_metadata 1=a 2=a 3=b",
+                           "UPDATE company_metadata 1=oops 2=oops 3=oops", *after)
+    assert [tuple(r) for r in history.update_restore_audit(log, changes).collect()] == [("db", "q3", *want)]
+    assert history.update_restore_audit(log.filter("query_type <> 'UPDATE'"), changes).collect() == []

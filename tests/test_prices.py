@@ -1,5 +1,6 @@
 import pytest
 
+from tessera.operators.sequence import PIECE, in_pieces
 from tessera.plans import prices
 from tessera.sources.tables import read_table
 from tests.oracle import assert_same, duck
@@ -19,6 +20,8 @@ CASES = [
      prices.PRICE_COMPANY_JOIN_COVERAGE_SQL),
     ("price_bar_inconsistencies", prices.price_bar_inconsistencies_job,
      prices.PRICE_BAR_INCONSISTENCIES_SQL),
+    ("price_trend_skewed_ticker", prices.price_trend_skewed_ticker_job, prices.PRICE_TREND_SKEWED_TICKER_SQL),
+    ("price_max_drawdown", prices.price_max_drawdown_job, prices.PRICE_MAX_DRAWDOWN_SQL),
 ]
 
 
@@ -28,6 +31,47 @@ def test_matches_reference_sql(spark, sf001, odd, name, job, sql):
         assert_same(job(spark, root), sql, root)
 
 
+@pytest.fixture
+def busy_day(spark):
+    """A made-up feed in which one ticker has 3,000 rows on a single day, read in small pieces."""
+    import datetime as dt
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    at = dt.datetime(2024, 1, 2)
+    rows = [("HOT", prices.CLOSE, at.date(), float(n * 7919 % 1000 + 1), at + dt.timedelta(seconds=n)) for n in range(3000)]
+    rows += [("COLD", prices.CLOSE, dt.date(2024, 1, d), float(d), at) for d in range(1, 5)]
+    yield spark.createDataFrame(rows, "ticker string, variable_name string, date date, value double, loaded_at timestamp_ntz")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+
+
+def test_a_busy_day_is_shared_out(spark, busy_day):
+    pieces = in_pieces(busy_day, ["ticker"], ["date", "loaded_at"]).filter("ticker = 'HOT'").groupBy(PIECE).count().collect()
+    assert len(pieces) > 4 and max(r["count"] for r in pieces) < 1000
+    companies = spark.createDataFrame([("HOT", "Hot"), ("COLD", "Cold")], "primary_ticker string, company_name string")
+    got = prices.price_trend(busy_day, companies, by_rows=True).filter("primary_ticker = 'HOT'").collect()
+    values = [float(n * 7919 % 1000 + 1) for n in range(3000)]
+    want = [(v, v / values[n - 1] if n else None, sum(values[max(0, n - 4):n + 1]) / min(n + 1, 5)) for n, v in enumerate(values)]
+    assert sorted(map(str, [tuple(r)[3:] for r in got])) == sorted(map(str, want))
+
+
+def test_drawdown_across_pieces(spark, busy_day):
+    """Every pair of made-up closes, with equal peaks and troughs, a rising ticker and unusable values."""
+    import datetime as dt
+    day = [dt.date(2020, 1, 1) + dt.timedelta(days=n) for n in range(900)]
+    closes = {"A": [(d, float(50 + n * 31 % 47)) for n, d in enumerate(day)], "UP": [(d, n + 1.0) for n, d in enumerate(day[:9])],
+              "ONE": [(day[0], 1.0)], "BAD": [(day[0], 9.0), (day[1], 0.0), (day[2], float("inf")), (day[3], float("nan")), (day[4], 3.0)]}
+    rows = [(t, prices.CLOSE, d, v, dt.datetime(2024, 1, 1)) for t, found in closes.items() for d, v in found]
+    got = {r.ticker: tuple(r)[1:] for r in prices.price_max_drawdown(spark.createDataFrame(rows, busy_day.schema)).collect()}
+    want = {}
+    for t, found in closes.items():
+        found = [(d, v) for d, v in found if 0 < v < float("inf")]
+        pairs = [(b / a, e, d, a, b) for n, (d, a) in enumerate(found) for e, b in found[n + 1:]]
+        if pairs:
+            ratio, trough, peak, a, b = min(pairs)
+            want[t] = (peak, trough, a, b, ratio)
+    assert got == want and set(got) == {"A", "UP", "BAD"}
+
+
 def test_zero_and_null_divisors(spark):
     # Made-up rows: a zero close, a NULL close and a ticker listed twice.
     import datetime as dt
