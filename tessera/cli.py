@@ -26,11 +26,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.plans import companies, documents, filings, history, lab, loads, price_feed, prices, stored
+from tessera.plans import companies, documents, fact_store, filings, history, lab, loads, price_feed, prices, stored
 from tessera.session import build_session
 from tessera.sources import stage
 
-MODULES = [prices, filings, loads, companies, history, stored, lab, stage]
+MODULES = [prices, filings, loads, companies, history, stored, fact_store, lab, stage]
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
