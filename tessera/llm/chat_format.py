@@ -22,6 +22,8 @@ FOREIGN = r"/?s>|/?SYS>>|/?INST\]"
 _TAIL = rf"(?=\||>|{FOREIGN})"
 _OPEN = rf"([<|\[]⁠*){_TAIL}"
 _SHUT = rf"([<|\[]⁠*)⁠{_TAIL}"
+# A role of this name would read as a marker.
+_MARKER_ROLE = r"^(⁠*)(end|next)$"
 
 
 def escape(text: Column) -> Column:
@@ -33,6 +35,15 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, _SHUT, "$1")
 
 
+def escape_role(role: Column) -> Column:
+    """``escape`` for a role, which must not be the name of a marker either."""
+    return F.regexp_replace(escape(role), _MARKER_ROLE, "$1⁠$2")
+
+
+def unescape_role(role: Column) -> Column:
+    return unescape(F.regexp_replace(role, r"^(⁠*)⁠(end|next)$", "$1$2"))
+
+
 def format_conversations(turns: DataFrame, loss_role: str = "assistant") -> DataFrame:
     """One row per ``conv_id``: ``conv_id, formatted, segments``.
 
@@ -43,7 +54,7 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant") -> Data
     """
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     rows = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
-    escaped = F.transform("turns", lambda t: F.struct(escape(t.role).alias("role"), escape(t.text).alias("text")))
+    escaped = F.transform("turns", lambda t: F.struct(escape_role(t.role).alias("role"), escape(t.text).alias("text")))
 
     def segment(text: Column, loss: Column) -> Column:
         return F.struct(text.alias("text"), loss.alias("loss"))
@@ -67,7 +78,7 @@ def read_turns(formatted: Column) -> Column:
     def turns_of(block: Column) -> Column:
         role = F.substring_index(F.substring(block, 3, 1 << 30), "|>", 1)
         texts = F.split(block.substr(F.char_length(role) + 5, F.char_length(block)), r"<\|next\|>")
-        return F.transform(texts, lambda t: F.struct(unescape(role).alias("role"), unescape(t).alias("text")))
+        return F.transform(texts, lambda t: F.struct(unescape_role(role).alias("role"), unescape(t).alias("text")))
 
     return F.flatten(F.transform(blocks, turns_of))
 

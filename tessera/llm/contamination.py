@@ -11,7 +11,7 @@ occurrences of rare terms. All steps are DataFrame expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.storage import small_side, stored
@@ -93,24 +93,34 @@ def find_phrases(docs: DataFrame, items: DataFrame, length: int = 10, slack: int
     return found.join(asked, "window").select("doc_id", "item_id", "first", "last", "exact").distinct()
 
 
-def contamination_report(docs: DataFrame, items: DataFrame, length: int = 10) -> DataFrame:
-    """Per document: ``doc_id, n_words, n_hit, item_ids``.
+def row_key() -> Column:
+    """Tells documents apart whose ids are null or repeat: a hash of ``doc_id`` and ``text``."""
+    return F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
+
+
+def contamination_report(docs: DataFrame, items: DataFrame, length: int = 10, slack: int = 2) -> DataFrame:
+    """Per row of ``docs``: ``doc_id, n_words, n_hit, item_ids, near_item_ids``.
 
     ``n_hit`` counts the document's words inside any exact occurrence of a window, ``item_ids`` lists the
-    benchmark items with occurring windows, sorted. Documents without hits have 0 and an empty list.
+    benchmark items with occurring windows, sorted. ``near_item_ids`` lists the items that occur only changed a
+    little (see ``slack`` in ``find_phrases``). Documents without hits have 0 and empty lists. A document counts for
+    itself even if its id is null or another's too; repeated rows have equal results.
     """
-    found = stored(find_phrases(docs, items, length), "phrases")
+    rows = docs.select("doc_id", "text", row_key().alias("_row"))
+    found = stored(find_phrases(rows.select(F.col("_row").alias("doc_id"), "text"), items, length, slack), "phrases")
+    exact = found.filter("exact")
     # Occurrences in order: each adds the words beyond the furthest one covered so far.
     earlier = Window.partitionBy("doc_id").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
     reached = F.coalesce(F.max("last").over(earlier), F.lit(-1))
-    spans = (found.select("doc_id", "first", "last").distinct()
+    spans = (exact.select("doc_id", "first", "last").distinct()
              .withColumn("new", F.greatest(F.col("last") - F.greatest(F.col("first") - 1, reached), F.lit(0)))
              .groupBy("doc_id").agg(F.sum("new").alias("n_hit")))
-    named = (found.select("doc_id", F.col("item_id").cast("string").alias("item_id")).distinct()
-             .groupBy("doc_id").agg(F.sort_array(F.collect_list("item_id")).alias("item_ids")))
-    hits = spans.join(named, "doc_id")
-    counted = docs.select("doc_id", F.size(split_words(F.col("text"), PLAIN_GAP)).cast("long").alias("n_words"))
-    return counted.join(hits, "doc_id", "left").select(
+    named = (found.groupBy("doc_id", F.col("item_id").cast("string").alias("item_id")).agg(F.max("exact").alias("exact"))
+             .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.when(F.col("exact"), F.col("item_id")))).alias("item_ids"),
+                                    F.sort_array(F.collect_list(F.when(~F.col("exact"), F.col("item_id")))).alias("near_item_ids")))
+    hits = named.join(spans, "doc_id", "left").withColumnRenamed("doc_id", "_row")
+    counted = rows.select("doc_id", "_row", F.size(split_words(F.col("text"), PLAIN_GAP)).cast("long").alias("n_words"))
+    nothing = F.array().cast("array<string>")
+    return counted.join(hits, "_row", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
-        F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
-
+        F.coalesce("item_ids", nothing).alias("item_ids"), F.coalesce("near_item_ids", nothing).alias("near_item_ids"))

@@ -289,10 +289,19 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     One row per input row. Two documents link when ``100 * intersection >= percent * union`` of their
     shingle sets; ``component_id`` is the smallest id that links lead to, the document's own included.
-    Null and empty texts have no shingles and link with nothing. Rows that repeat an id count as one
-    document if their texts agree; otherwise their shingles are counted together, and each text's links count for the id. A document
-    with a null id is never linked; it has no component and 0 shingles. Other columns are ignored.
+    Null and empty texts have no shingles and link with nothing. Every row is a document of its own, whether or not
+    its id is null or occurs again; only a group in which all ids are null has a null ``component_id``. Other
+    columns are ignored.
     """
+    rows = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.monotonically_increasing_id().alias("row")), "numbered-texts")
+    groups = group_numbered(rows.select(F.col("row").alias("doc_id"), "text"), percent).withColumnRenamed("doc_id", "row")
+    groups = stored(groups.join(rows.select("row", "doc_id"), "row"), "row-groups")
+    names = groups.groupBy("component_id").agg(F.min("doc_id").alias("smallest"))
+    return groups.join(names, "component_id").select("doc_id", "n_shingles", F.col("smallest").alias("component_id"))
+
+
+def group_numbered(docs: DataFrame, percent: int = 75) -> DataFrame:
+    """``near_duplicate_groups`` of a stored table whose ``doc_id`` numbers the rows: never null, none twice."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     slices = block_count(docs, block_bytes=24 << 20)
     sizes = stored(shared_shingles(docs, slices), "shingle-counts")

@@ -62,7 +62,7 @@ def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
     found = contamination.contamination_report(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
-                        (F.col("n_hit") > 0).alias("contaminated"))
+                        (F.col("n_hit") > 0).alias("contaminated"), "near_item_ids")
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
@@ -70,7 +70,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
     model = toxicity.fit(docs.filter(_fold(5) != 0), labels)
     return toxicity.score_documents(docs, model).select(
-        "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+        "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "sentences")
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:

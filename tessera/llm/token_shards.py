@@ -13,8 +13,10 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +38,7 @@ END_OF_TEXT = 50256
 class Encoder:
     """Byte-level BPE with a memory of the pieces between spaces, which make up most of any text."""
 
-    def __init__(self, path: str | None = None, limit: int = 400_000):
+    def __init__(self, path: str | None = None, limit: int = 1_000_000):
         import tiktoken
 
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -46,7 +48,7 @@ class Encoder:
         self.after_space = _Memory(lambda piece: self.direct(" " + piece), limit)
 
     def direct(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), np.uint16).tobytes()
+        return array("H", self.encoding.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The text's token ids, two bytes each."""
@@ -56,6 +58,12 @@ class Encoder:
         return self.direct(first) + b"".join(map(self.after_space.__getitem__, rest))
 
 
+@lru_cache(maxsize=1)
+def encoder_for(path: str | None) -> Encoder:
+    """The encoder of this process: it remembers its pieces from task to task."""
+    return Encoder(path)
+
+
 class _Memory(dict):
     def __init__(self, make, limit: int):
         super().__init__()
@@ -125,7 +133,7 @@ def write_shards(docs: DataFrame, folder: str | None = None, length: int = 1024,
     end = np.array([END_OF_TEXT], np.uint16).tobytes()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, total = Encoder(vocabulary), TaskContext.get().partitionId(), 0
+        encoder, part, total = encoder_for(vocabulary), TaskContext.get().partitionId(), 0
         for batch in batches:
             sizes = np.array([len(encoder.encode(t)) // 2 + 1 for t in batch.column(1).to_pylist()], np.int64)
             starts = total + np.cumsum(sizes) - sizes
@@ -144,7 +152,7 @@ def write_shards(docs: DataFrame, folder: str | None = None, length: int = 1024,
         total += -(-part.n // length)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, held, done = Encoder(vocabulary), bytearray(), 0
+        encoder, held, done = encoder_for(vocabulary), bytearray(), 0
         at, expected = first.get(TaskContext.get().partitionId(), (0, 0))
 
         def sequences(last: bool) -> pa.RecordBatch:

@@ -138,6 +138,29 @@ def _fit_noisy_or(bags: pa.Table, n_features: int, rounds: int) -> tuple[np.ndar
     return theta[:-1], float(theta[-1])
 
 
+def _scorer(model: ToxicityModel, threshold: float):
+    """A function that gives a text's score and its offending sentences."""
+    known, bias = WordWeights(model.weights), model.bias
+    base = math.log1p(math.exp(bias)) if bias < 30 else bias
+
+    def score(text: str) -> tuple[float, list[dict]]:
+        none, found = 0.0, []
+        for match in SENTENCE.finditer(text):
+            hits = {f for word in WORD.findall(match.group()) if (x := known[word]) for f in x}
+            if not hits:
+                none -= base
+                continue
+            # Long sentences may add up to values whose exponential no number holds.
+            logit = max(-700.0, min(30.0, bias + sum(w for _, w in hits)))
+            none -= math.log1p(math.exp(logit))
+            found.append({"start": match.start(), "end": match.end(), "score": 1 / (1 + math.exp(-logit))})
+        total = -math.expm1(none)
+        worst = max(found, key=lambda s: s["score"], default=None)
+        return total, [s for s in found if s["score"] >= threshold or total >= threshold and s is worst]
+
+    return score
+
+
 def score_documents(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """Score every row (``doc_id, text``): ``doc_id, score, sentences``.
 
@@ -146,29 +169,24 @@ def score_documents(docs: DataFrame, model: ToxicityModel, threshold: float = 0.
     empty text has no sentences and scores 0. Repeated rows are scored alike; other columns are ignored.
     """
     place = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())]))
-    bias = model.bias
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordWeights(model.weights)
-        base = math.log1p(math.exp(bias)) if bias < 30 else bias
+        score_text = _scorer(model, threshold)
         for batch in batches:
-            scores, places = [], []
-            for text in batch.column(1).to_pylist():
-                none, found = 0.0, []
-                for match in SENTENCE.finditer(text or ""):
-                    hits = {f for word in WORD.findall(match.group()) if (x := known[word]) for f in x}
-                    if not hits:
-                        none -= base
-                        continue
-                    logit = min(30.0, bias + sum(w for _, w in hits))
-                    none -= math.log1p(math.exp(logit))
-                    found.append({"start": match.start(), "end": match.end(), "score": 1 / (1 + math.exp(-logit))})
-                total = -math.expm1(none)
-                worst = max(found, key=lambda s: s["score"], default=None)
-                scores.append(total)
-                places.append([s for s in found if s["score"] >= threshold or total >= threshold and s is worst])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64()), pa.array(places, place)],
-                                             ["doc_id", "score", "sentences"])
+            found = [score_text(text or "") for text in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s for s, _ in found], pa.float64()),
+                                              pa.array([p for _, p in found], place)], ["doc_id", "score", "sentences"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         score, "doc_id long, score double, sentences array<struct<start:long,end:long,score:double>>")
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` scores below ``threshold``, with all their columns; each row is judged alone."""
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score_text = _scorer(model, threshold)
+        for batch in batches:
+            yield batch.filter(pa.array([score_text(text or "")[0] < threshold for text in batch.column("text").to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(clean, docs.schema)

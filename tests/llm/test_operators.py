@@ -366,3 +366,40 @@ def test_shards_read_back(docs, empty, tmp_path):
 def test_remembered_pieces_encode_like_whole_texts(text):
     encoder = token_shards.Encoder()
     assert encoder.encode(text) == encoder.direct(text)
+
+
+def test_every_row_counts_for_itself(spark):
+    """Null and repeated ids, for near duplicates and benchmark passages; the texts are made up."""
+    passage, other = prose(70, 12), prose(71, 40)
+    rows = [(None, passage), (None, other), (5, other + " more"), (5, other + " more"), (5, prose(72, 30)), (None, prose(73, 30)), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    near = sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in near_duplicates.near_duplicate_groups(docs).collect())
+    assert near == sorted([(0, 8, 0), (0, 36, 5), (5, 37, 5), (5, 37, 5), (5, 26, 5), (0, 26, 0), (7, 0, 7)])
+    items = spark.createDataFrame([("a", passage)], "item_id string, text string")
+    hits = sorted((r.doc_id or 0, r.n_words, r.n_hit) for r in contamination.contamination_report(docs, items).collect())
+    assert hits == sorted([(0, 12, 12), (0, 40, 0), (5, 41, 0), (5, 41, 0), (5, 30, 0), (0, 30, 0), (7, 0, 0)])
+
+
+def test_changed_passages_are_near(spark):
+    """A made-up passage with a word put in its middle has no exact window left."""
+    words = prose(74, 15).split()
+    changed = " ".join([*words[:7], "different", *words[7:]])
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, changed), (3, prose(75, 30))], "doc_id long, text string")
+    items = spark.createDataFrame([("a", " ".join(words))], "item_id string, text string")
+    got = {r.doc_id: (r.n_hit, r.item_ids, r.near_item_ids) for r in contamination.contamination_report(docs, items).collect()}
+    assert got == {1: (15, ["a"], []), 2: (0, [], ["a"]), 3: (0, [], [])}
+
+
+def test_extreme_sentences_have_scores(spark):
+    """A sentence whose made-up weights add up beyond what an exponential can hold."""
+    model = toxicity.ToxicityModel({"w:" + w: v for w, v in (("good", -900.0), ("bad", 900.0))} | {"good": -900.0, "bad": 900.0}, -1.0)
+    docs = spark.createDataFrame([(1, "good good. bad"), (2, "good"), (3, "good good good")], "doc_id long, text string")
+    assert all(0 <= r.score <= 1 for r in toxicity.score_documents(docs, model).collect())
+
+
+def test_roles_named_like_markers(spark):
+    """Made-up roles that would read as the template's own markers."""
+    roles = ["end", "next", "\u2060end", "<|end|>", "user", ""]
+    turns = spark.createDataFrame([(1, n, role, f"hello {n}") for n, role in enumerate(roles)], "conv_id long, turn int, role string, text string")
+    row = chat_format.format_conversations(turns).select(chat_format.read_turns(F.col("formatted")).alias("t")).first()
+    assert [(t.role, t.text) for t in row.t] == [(role, f"hello {n}") for n, role in enumerate(roles)]
