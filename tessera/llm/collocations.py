@@ -1,6 +1,6 @@
 """Find phrases whose words occur together far more often than apart, by dynamic itemset counting.
 
-The texts are dealt into shards, which are scanned in turn, again and again. Words are counted from the
+The texts are dealt into shards by their hash, which are scanned in turn, again and again. Words are counted from the
 start. A longer phrase joins in as soon as both phrases that it is made of, without its last and
 without its first word, have reached the threshold; from then on it is counted for one full cycle, until
 every shard has been read for it once. So lengths interleave, and most phrases are done after the first
@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 
 from tessera.llm.storage import stored
 from tessera.llm.text import text_bytes
-from tessera.session import fresh_dir
 
 # Punctuation and line ends part phrases; A-Z are lower-cased and tabs are spaces.
 _BREAKS = b".,;:!?\n\v\f\r"
@@ -38,7 +37,7 @@ CHUNK_BYTES = 16 << 20
 
 
 class Bitmap:
-    """A set of 64-bit hashes that may claim to hold more than it does, never less."""
+    """A set of hashes that may claim to hold more than it does, never less."""
 
     def __init__(self, cells: np.ndarray):
         self.cells = cells
@@ -76,16 +75,16 @@ class Words:
         self.hashes = np.array([xxhash.xxh3_64_intdigest(w, seed) for w in self.distinct.to_pylist()], np.uint64)
 
     def phrases(self, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For 1 to ``length`` words: where phrases begin and their hashes."""
+        """For 1 to ``length`` words: where phrases begin and their hashes, cut to 40 bits to shuffle less."""
         single = self.hashes[self.codes]
         at, keys = np.arange(len(single)), single
-        yield at, keys
+        yield at, keys >> np.uint64(24)
         for n in range(1, length):
             go_on = self.joined[at + n - 1]
             at, keys = at[go_on], keys[go_on]
             mixed = (keys ^ (keys >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + single[at + n]
             keys = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
-            yield at, keys
+            yield at, keys >> np.uint64(24)
 
     def texts(self, at: np.ndarray, length: int) -> tuple[pa.Array, np.ndarray]:
         """The distinct phrases of ``length`` words that begin at ``at``, and how often each does."""
@@ -181,14 +180,12 @@ def count_phrases(docs: DataFrame, length: int = 3, threshold: int = 10, shards:
     ``docs`` has ``lang, text``. Returns ``lang, words, phrase, n``, and for each language a row with 0 words and an
     empty phrase that counts all words. Occurrences may overlap. Words stand between spaces and tabs; phrases
     don't cross punctuation (``.,;:!?``) or line ends. Only A-Z are lower-cased. A null text is empty and a null
-    language is ``und``; repeated rows count as often as they occur. Other columns are ignored.
+    language is ``und``; repeated rows count as often as they occur. Other columns are ignored. ``docs`` should be a
+    stored table: a shard is the rows whose texts hash to it, and is read from there each time, not copied.
     """
     spark = docs.sparkSession
-    folder = fresh_dir(spark, "text-shards")
-    (docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), text_bytes(F.col("text")).alias("text"),
-                 F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int").alias("shard"))
-     .write.partitionBy("shard").option("compression", "zstd").parquet(folder))
-    texts = spark.read.schema("lang string, text binary, shard int").parquet(folder)
+    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), text_bytes(F.col("text")).alias("text"))
+    shard = F.pmod(F.xxhash64("text"), F.lit(shards))
 
     send, share = spark.sparkContext.broadcast, -(-threshold // shards)
     filters = [[Bitmap(np.zeros(1 << (bits - 6), np.uint64))] * length]
@@ -200,13 +197,13 @@ def count_phrases(docs: DataFrame, length: int = 3, threshold: int = 10, shards:
 
     while step < shards or active_since_last_visit():
         before = sent[step - shards] if step >= shards else None
-        new = (texts.filter(F.col("shard") == step % shards).select("lang", "text")
+        new = (texts.filter(shard == step % shards)
                .mapInArrow(_count_new(sent[step], before, length), "words tinyint, phrase long, n long"))
         filters.append(_found(new, share, filters[step]))
         sent.append(send(filters[-1]))
         step += 1
     filters = sent
-    return (texts.select("lang", "text").mapInArrow(_count_texts(filters[-1], length), "lang string, words tinyint, phrase string, n long")
+    return (texts.mapInArrow(_count_texts(filters[-1], length), "lang string, words tinyint, phrase string, n long")
             .groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
             .filter((F.col("n") >= threshold) | (F.col("words") == 0)))
 
