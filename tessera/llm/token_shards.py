@@ -38,7 +38,7 @@ END_OF_TEXT = 50256
 class Encoder:
     """Byte-level BPE with a memory of the pieces between spaces, which make up most of any text."""
 
-    def __init__(self, path: str | None = None, limit: int = 1_000_000):
+    def __init__(self, path: str | None = None, limit: int = 1_800_000):
         import tiktoken
 
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
