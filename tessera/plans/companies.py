@@ -154,26 +154,55 @@ def company_master_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     return master.read()
 
 
+DETAILS = [c for c in COMPANY_COLUMNS if c != "company_id"]
+
+
+def delivered_companies(lines: DataFrame) -> DataFrame:
+    """What each delivery says about each company: ``company_id, file_name, sent`` and the other company columns.
+
+    Every selected file is one delivery, sent at its last modification. Of several lines of a company in one
+    file the last counts.
+    """
+    loaded = company_csv_load(lines).filter(F.col("company_id").isNotNull())
+    sent = lines.groupBy("file_name").agg(F.max("last_modified").alias("sent"))
+    return latest_per_key(loaded, ["file_name", "company_id"], ["line_no"], DETAILS).join(sent, "file_name")
+
+
 def company_delivery_changes(lines: DataFrame) -> DataFrame:
     """Columns of each company that differ from the last delivery that had the company.
 
-    Every selected file is one delivery; they follow each other by modification time, then name. Of several lines of
-    a company in one file the last counts. Texts compare exactly, JSON fields without the white space between
-    their tokens, and NULL equals only NULL.
+    Deliveries follow each other by modification time, then file name. Texts compare exactly, JSON fields without
+    the white space between their tokens, and NULL equals only NULL.
     """
-    values = [c for c in COMPANY_COLUMNS if c != "company_id"]
-    rows = latest_per_key(company_csv_load(lines).filter(F.col("company_id").isNotNull()), ["file_name", "company_id"], ["line_no"], values)
-    sent = lines.groupBy("file_name").agg(F.max("last_modified").alias("sent"))
     # A company has one row a delivery here, however many lines name it.
     earlier = Window.partitionBy("company_id").orderBy("sent", "file_name")
-    pairs = rows.join(sent, "file_name").withColumn("old", F.lag(F.struct("file_name", *values)).over(earlier)).filter(F.col("old").isNotNull())
+    pairs = (delivered_companies(lines).withColumn("old", F.lag(F.struct("file_name", *DETAILS)).over(earlier))
+             .filter(F.col("old").isNotNull()))
     columns = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"old.{c}").alias("old_value"), F.col(c).alias("new_value"))
-                        for c in values])
+                        for c in DETAILS])
     changed = F.filter(columns, lambda c: ~c.old_value.eqNullSafe(c.new_value))
     return pairs.select("company_id", "file_name", F.col("old.file_name").alias("previous_file_name"), F.inline(changed)).select(
         "company_id", "file_name", "column_name", "previous_file_name", "old_value", "new_value")
 
 
+def company_history(lines: DataFrame) -> DataFrame:
+    """Every version of each company over all deliveries, with the time from and to which it was valid.
+
+    A version begins with the first delivery that has the company, or with one in which any value differs from the
+    last. A delivery that leaves the company out ends nothing; the current version has no end. Of deliveries
+    sent at the same time, the last that has the company counts.
+    """
+    states = latest_per_key(delivered_companies(lines), ["company_id", "sent"], ["file_name"], DETAILS)
+    by_time = Window.partitionBy("company_id").orderBy("sent")
+    values = F.struct(*DETAILS)
+    versions = states.withColumn("old", F.lag(values).over(by_time)).filter(~F.col("old").eqNullSafe(values))
+    return versions.select("company_id", F.col("sent").alias("valid_from"), F.lead("sent").over(by_time).alias("valid_to"), *DETAILS)
+
+
+def company_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return company_history(read_table(spark, root, "company_delivery_lines"))
+
+
 def company_delivery_changes_job(spark: SparkSession, root: str) -> DataFrame:
     return company_delivery_changes(read_table(spark, root, "company_delivery_lines"))
 

@@ -353,6 +353,33 @@ def quarterly_sales_by_period(fact_docs: DataFrame, index_docs: DataFrame) -> Da
 # ---------------------------------------------------------------------------
 # Further analyses of reported figures
 
+FIGURE = ["tag", "unit_of_measure", "period_start_date", "period_end_date", "covered_qtrs", "metadata"]
+
+
+def filing_amendment_changes(fact_docs: DataFrame, index_docs: DataFrame) -> DataFrame:
+    """Figures that an amendment reports with another value than the original filing of the same period.
+
+    The original is the filer's earliest regular filing for the amendment's fiscal period. Only decimal numbers are
+    compared, and of a figure that a filing reports several times the greatest. Repeated documents change nothing.
+    """
+    about = ["cik", "adsh", "form_type", "fiscal_year", "fiscal_period", "filed_date"]
+    filings = filing_index_view(index_docs).select(*about).dropna().distinct()
+    first = (filings.filter(F.col("form_type").isin(*REGULAR_FORMS)).groupBy("cik", "fiscal_year", "fiscal_period", "form_type")
+             .agg(F.min(F.struct("filed_date", "adsh")).getField("adsh").alias("original_adsh"))
+             .withColumn("form_type", F.concat("form_type", F.lit("/A"))))
+    pairs = materialize(filings.join(first, ["cik", "fiscal_year", "fiscal_period", "form_type"]))
+    # Both sides of the comparison read these figures, so they are parsed and written once.
+    concerned = pairs.select("cik", F.explode(F.array("adsh", "original_adsh")).alias("adsh")).distinct()
+    figures = materialize(filing_fact_view(fact_docs).filter(F.col("value").rlike(DECIMAL_SHAPE))
+                          .join(concerned, ["cik", "adsh"], "left_semi")
+                          .groupBy("cik", "adsh", *FIGURE).agg(F.max(F.col("value").cast("double")).alias("amount")))
+    amended = pairs.join(figures, ["cik", "adsh"]).withColumnRenamed("amount", "amended_value")
+    original = figures.select(*[F.col(c).alias(f"_{c}") for c in ["cik", "adsh", *FIGURE]], F.col("amount").alias("original_value"))
+    same = [F.col("cik") == F.col("_cik"), F.col("original_adsh") == F.col("_adsh"), *[F.col(c).eqNullSafe(F.col(f"_{c}")) for c in FIGURE]]
+    return amended.join(original, same).filter("original_value <> amended_value").select(
+        *about, *FIGURE, "original_adsh", "original_value", "amended_value")
+
+
 def fiscal_year_end_month(fact_docs: DataFrame) -> DataFrame:
     """Each filer's most frequent period-end month among its annual facts (ties: smaller)."""
     annual = (fact_fields(fact_docs, ["CIK", "PERIOD_END_DATE", "COVERED_QTRS"])
@@ -599,6 +626,10 @@ def quarterly_sales_by_period_job(spark: SparkSession, root: str) -> DataFrame:
     return quarterly_sales_by_period(*_docs(spark, root))
 
 
+def filing_amendment_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    return filing_amendment_changes(read_table(spark, root, "filing_fact_docs"), read_table(spark, root, "filing_index_docs"))
+
+
 def fiscal_year_end_month_job(spark: SparkSession, root: str) -> DataFrame:
     return fiscal_year_end_month(read_table(spark, root, "filing_fact_docs"))
 

@@ -390,6 +390,42 @@ def apply_bad_update_restore(store: LabHistory) -> DataFrame:
     return restored
 
 
+def update_undo_keep_later(log: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every live table after its last update is undone, keeping what was written since.
+
+    A value goes back to what it was before the update if the update changed it and nothing has changed it since.
+    Rows added or deleted later stay so. Tables without an update, or created, emptied or restored after it, give no
+    rows. ``reverted`` tells whether any value of the row went back.
+    """
+    table = ["database_name", "table_name"]
+    started = table_events(log).filter(F.col("query_type").isin(START_TYPES)).groupBy(*table).agg(F.max("seq").alias("started"))
+    updated = counting_updates(log).groupBy(*table).agg(F.max("seq").alias("updated"))
+    targets = live_points(log, end_points(log)).join(started, table).join(updated, table).filter("updated > started")
+    moments = F.inline(F.array(*[F.struct(F.lit(name).alias("moment"), at.alias("at_seq")) for name, at in (
+        ("before", F.col("updated") - 1), ("after", F.col("updated")), ("now", F.col("at_seq")))]))
+    points = targets.select(*table, moments).withColumn("point", point_id("moment", *table))
+    rows = state_at(log, changes, points)
+    rows = rows.groupBy(*table, "row_id").agg(*[
+        F.max(F.when(F.col("point").startswith(name), F.struct(*VALUE_COLUMNS))).alias(name) for name in ("before", "after", "now")])
+    back = {c: (F.col("before").isNotNull() & F.col("after").isNotNull() & ~F.col(f"before.{c}").eqNullSafe(F.col(f"after.{c}"))
+                & F.col(f"now.{c}").eqNullSafe(F.col(f"after.{c}"))) for c in VALUE_COLUMNS}
+    return rows.filter(F.col("now").isNotNull()).select(
+        *table, "row_id", *[F.when(went, F.col(f"before.{c}")).otherwise(F.col(f"now.{c}")).alias(c) for c, went in back.items()],
+        F.greatest(*back.values()).alias("reverted"))
+
+
+def apply_update_undo(store: LabHistory) -> DataFrame:
+    """Undo the last update of every table in one logged statement each; the state before the undo stays readable."""
+    log = store.log()
+    rows = materialize(update_undo_keep_later(log, store.changes()))
+    place = F.row_number().over(Window.partitionBy("database_name").orderBy("table_name"))
+    seqs = materialize(rows.select("database_name", "table_name").distinct().join(_next_seq(log), "database_name")
+                       .withColumn("seq", F.col("seq") + place - 1))
+    written = rows.filter("reverted").join(seqs, ["database_name", "table_name"]).withColumn("change_type", F.lit("UPDATE"))
+    store.record(_table_statements(seqs, "UPDATE", "UNDO LAST UPDATE OF "), written)
+    return rows
+
+
 def company_clone(log: DataFrame, changes: DataFrame) -> DataFrame:
     """The company table's current rows, which a clone made now starts with (same row ids)."""
     points = _live_company_tables(log)
@@ -640,6 +676,10 @@ def table_drop_job(spark: SparkSession, root: str) -> DataFrame:
     return apply_drop(_store(spark, root, "lab-drop"))
 
 
+def update_undo_keep_later_job(spark: SparkSession, root: str) -> DataFrame:
+    return apply_update_undo(_store(spark, root, "lab-undo"))
+
+
 def update_restore_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return update_restore_audit(*_history(spark, root))
 

@@ -204,6 +204,26 @@ def price_max_drawdown(series: DataFrame) -> DataFrame:
     return worst.select("ticker", *[f"w.{c}" for c in ["peak_date", "trough_date", "peak_close", "trough_close", "worst_ratio"]])
 
 
+def price_market_beta(series: DataFrame) -> DataFrame:
+    """How strongly each ticker moves with the market: ``ticker, returns, beta, correlation``.
+
+    A return is the ratio of a close to the ticker's previous one, and the market's return on a date is the mean over all
+    tickers that have one then. Tickers with fewer than two returns are left out. ``beta`` is NULL where the market
+    stood still on all of a ticker's dates, and ``correlation`` also where the ticker did.
+    """
+    finite = (F.col("close") > 0) & (F.col("close") < float("inf"))
+    closes = with_window_values(current_closes(series).filter(finite), ["ticker"], ["date"], 1, F.year("date"), {"_previous": _before("close")})
+    moves = closes.filter(F.col("_previous").isNotNull()).select("ticker", "date", ratio(F.col("close"), F.col("_previous")).alias("own"))
+    # One row per calendar day.
+    market = moves.groupBy("date").agg(F.avg("own").alias("market"))
+    still, flat = F.min("market") == F.max("market"), F.min("own") == F.max("own")
+    return (moves.join(market, "date").groupBy("ticker").agg(
+        F.count("*").alias("returns"),
+        F.when(~still, ratio(F.covar_pop("own", "market"), F.var_pop("market"))).alias("beta"),
+        F.when(~still & ~flat, ratio(F.covar_pop("own", "market"), F.stddev_pop("own") * F.stddev_pop("market"))).alias("correlation"))
+        .filter("returns >= 2"))
+
+
 def price_monthly_returns(series: DataFrame) -> DataFrame:
     """Last close of each calendar month and its ratio to the previous month's last close."""
     closes = current_closes(series).withColumn("month", F.trunc("date", "month"))
@@ -308,6 +328,10 @@ def price_trend_skewed_ticker_job(spark: SparkSession, root: str) -> DataFrame:
     return price_trend(read_table(spark, root, "price_updates"), read_table(spark, root, "companies"), by_rows=True)
 
 
+def price_market_beta_job(spark: SparkSession, root: str) -> DataFrame:
+    return price_market_beta(read_table(spark, root, "price_series"))
+
+
 def price_max_drawdown_job(spark: SparkSession, root: str) -> DataFrame:
     return price_max_drawdown(read_table(spark, root, "price_series"))
 

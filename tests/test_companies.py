@@ -140,3 +140,12 @@ def test_delivery_changes(spark):
     assert sorted(map(tuple, companies.company_delivery_changes(df).collect())) == [
         ("1", "csv/b", "primary_ticker", "csv/c", "T", None), ("1", "csv/c", "company_name", "csv/a", "Acme", "Acme Ltd"),
         ("3", "csv/b", "company_name", "csv/a", "Cord", "Cord ")]
+
+
+def test_company_history(spark):
+    """Made-up deliveries: a value returns, a company is left out, and two files are sent at the same time."""
+    files = {"csv/1": (1, ["1,Acme", "2,Bolt"]), "csv/2": (2, ["1,Acme Ltd"]), "csv/3a": (3, ["1,Lost", "2,Bolt"]), "csv/3b": (3, ["1,Acme"])}
+    lines = [(name, n, line, dt.datetime(2024, 1, day)) for name, (day, rows) in files.items() for n, line in enumerate(["header", *rows], 1)]
+    df = spark.createDataFrame(lines, "file_name string, line_no long, line string, last_modified timestamp_ntz")
+    got = sorted((r.company_id, r.valid_from.day, r.valid_to and r.valid_to.day, r.company_name) for r in companies.company_history(df).collect())
+    assert got == [("1", 1, 2, "Acme"), ("1", 2, 3, "Acme Ltd"), ("1", 3, None, "Acme"), ("2", 1, None, "Bolt")]

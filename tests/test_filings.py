@@ -1,3 +1,4 @@
+import json
 import pytest
 
 from tessera.plans import filings
@@ -63,3 +64,22 @@ def test_ein_forms(spark):
     got = {r.cik: r.ein for r in filings.filing_index_view(df).collect()}
     assert got == {"1": 12, "2": 34, "3": None, "4": -5, "5": None, "6": None, "7": None,
                    "8": None}
+
+
+def test_amendments_with_other_values(spark):
+    """Made-up filings: two originals, an amendment with one changed figure, and one without an original."""
+    def filing(adsh, form, day, year="2023"):
+        return {"CIK": "1", "ADSH": adsh, "FORM_TYPE": form, "FISCAL_YEAR": year, "FISCAL_PERIOD": "FY", "FILED_DATE": f"2024-01-{day:02}"}
+
+    def fact(adsh, tag, value, **other):
+        return {"CIK": "1", "ADSH": adsh, "TAG": tag, "VALUE": value, "COVERED_QTRS": 4, **other}
+
+    index = [filing("o2", "10-K", 5), filing("o1", "10-K", 2), filing("am", "10-K/A", 9), filing("lone", "10-K/A", 9, "2020"), filing("am", "10-K/A", 9)]
+    tea = {"METADATA": '{"ProductOrService": "Tea"}'}
+    facts = [fact("o1", "Sales", "10"), fact("o1", "Sales", "9"), fact("am", "Sales", "12"), fact("o1", "Cost", "1.50"), fact("am", "Cost", "1.5"),
+             fact("o1", "Sales", "3", **tea), fact("am", "Sales", "4", **tea), fact("o1", "Tax", "N/A"), fact("am", "Tax", "4"), fact("lone", "Sales", "7"),
+             fact("o2", "Cost", "77"), fact("am", "Sales", "12")]
+    frames = [spark.createDataFrame([("f", n, json.dumps(d)) for n, d in enumerate(docs)], "source_file string, element_no long, v string")
+              for docs in (facts, index)]
+    got = sorted((r.adsh, r.tag, r.metadata or "", r.original_adsh, r.original_value, r.amended_value) for r in filings.filing_amendment_changes(*frames).collect())
+    assert got == [("am", "Sales", "", "o1", 10.0, 12.0), ("am", "Sales", '{"ProductOrService":"Tea"}', "o1", 3.0, 4.0)]

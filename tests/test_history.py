@@ -311,3 +311,14 @@ def test_restore_audit(made_up, after, want):
                            "UPDATE company_metadata 1=oops 2=oops 3=oops", *after)
     assert [tuple(r) for r in history.update_restore_audit(log, changes).collect()] == [("db", "q3", *want)]
     assert history.update_restore_audit(log.filter("query_type <> 'UPDATE'"), changes).collect() == []
+
+
+def test_undo_keeps_later_changes(spark, made_up, tmp_path):
+    log, changes = made_up("CREATE_TABLE t", "COPY t 1=a 2=b 3=c 4=oops", "CLONE u t", "UPDATE t 1=oops 2=oops 3=oops 4=oops", "UPDATE u 1=x",
+                           "COPY t 2=later 5=oops", "TRUNCATE_TABLE u", "DELETE t")
+    gone = changes.filter("row_id = 3 AND seq = 4").withColumns({"seq": F.lit(8).cast("long"), "change_type": F.lit("DELETE")})
+    store = history.LabHistory.seeded(spark, str(tmp_path), log, changes.unionByName(gone))
+    want = {1: ("a", True), 2: ("later", False), 4: ("oops", False), 5: ("oops", False)}
+    assert {r.row_id: (r.company_name, r.reverted) for r in history.apply_update_undo(store).collect()} == want
+    now = history.table_current_state(store.log(), store.changes()).collect()
+    assert {r.row_id: r.company_name for r in now} == {n: name for n, (name, _) in want.items()}

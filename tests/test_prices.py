@@ -174,3 +174,20 @@ def test_nearly_constant_returns_have_a_tiny_deviation(spark):
     returns = [math.log(b / a) for a, b in zip(closes, closes[1:])]
     want = statistics.stdev(returns[-20:])
     assert got[start + dt.timedelta(days=39)] == pytest.approx(want, rel=1e-3)
+
+
+def test_market_beta(spark):
+    """Made-up closes, compared with the textbook formulas."""
+    import datetime as dt
+    import statistics
+    closes = {"A": [10, 11, 12.1, 9, 9.9], "B": [5, 5, 6, 3, 4], "STILL": [7, 7, 7, 7, 7], "NEW": [3, 4]}
+    rows = [(t, prices.CLOSE, dt.date(2023, 12, 30) + dt.timedelta(days=n), float(v), dt.datetime(2024, 2, 1)) for t, found in closes.items() for n, v in enumerate(found)]
+    df = spark.createDataFrame(rows + rows[:3], "ticker string, variable_name string, date date, value double, loaded_at timestamp_ntz")
+    moves = {t: [b / a for a, b in zip(found, found[1:])] for t, found in closes.items()}
+    market = [statistics.fmean(m[n] for m in moves.values() if len(m) > n) for n in range(4)]
+    got = {r.ticker: r for r in prices.price_market_beta(df).collect()}
+    assert set(got) == {"A", "B", "STILL"} and got["STILL"].correlation is None and abs(got["STILL"].beta) < 1e-12
+    for t in "AB":
+        assert got[t].returns == 4
+        assert abs(got[t].beta - statistics.covariance(moves[t], market) / statistics.variance(market)) < 1e-9
+        assert abs(got[t].correlation - statistics.correlation(moves[t], market)) < 1e-9
