@@ -33,7 +33,7 @@ from tessera.llm.text import text_bytes
 # Punctuation and line ends part phrases; A-Z are lower-cased and tabs are spaces.
 _BREAKS = b".,;:!?\n\v\f\r"
 _PLAIN = bytes.maketrans(bytes(range(65, 91)) + _BREAKS + b"\t", bytes(range(97, 123)) + b"\n" * len(_BREAKS) + b" ")
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 
 
 class Bitmap:
