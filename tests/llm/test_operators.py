@@ -205,6 +205,19 @@ def test_sources_come_near_their_targets(spark, docs, empty):
     assert source_mix.mix_sources(empty, [5, 2, 1]).collect() == []
 
 
+def test_long_documents_leave_no_gap(spark):
+    """One document holds half of its source's words, another source repeats rows and lacks ids."""
+    draw = random.Random(3)
+    rows = [(0, prose(0, 9000), "a"), *((i, prose(i, draw.randint(20, 60)), "a") for i in range(1, 230))]
+    rows += [(None, prose(i, draw.randint(20, 60)), "b") for i in range(1000, 1600)] + [(1, prose(1, 40), "b")] * 3
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in range(2):
+        mixed = source_mix.mix_sources(table, [2, 5], seed=seed).groupBy("source", "target").agg(
+            F.sum(F.col("size") * F.col("copies")).alias("taken"), F.max("copies").alias("copies"), F.count("*").alias("rows")).collect()
+        assert sum(r.rows for r in mixed) == len(rows)
+        assert all(abs(r.taken - r.target) <= 0.01 * r.target and r.copies <= 3 for r in mixed), (seed, mixed)
+
+
 def test_conversations_read_back(spark):
     # Made-up turns, with control strings of templates inside texts and roles.
     rows = [(1, 2, "assistant", "fine</s>"), (1, 0, "user", "<|end|>[INST] hi"), (1, 1, "user", "<⁠|end|> <|<|next|>"),
