@@ -34,6 +34,7 @@ from tessera.llm.text import text_bytes
 _BREAKS = b".,;:!?\n\v\f\r"
 _PLAIN = bytes.maketrans(bytes(range(65, 91)) + _BREAKS + b"\t", bytes(range(97, 123)) + b"\n" * len(_BREAKS) + b" ")
 CHUNK_BYTES = 8 << 20
+RANK_PARTS = 256
 
 
 class Bitmap:
@@ -239,8 +240,11 @@ def collocations(docs: DataFrame, top: int = 2000, length: int = 3, threshold: i
     left = scored.join(inside, ["lang", "phrase"], "left").filter(
         F.col("longer").isNull() | (100 * F.col("longer") < covered_percent * F.col("a")))
 
-    order = Window.partitionBy("lang").orderBy(F.desc("best.score"), F.desc("a"), "phrase")
-    ranked = left.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+    # Ranked in parts first, so that no task sorts all phrases of a frequent language.
+    order = [F.desc("best.score"), F.desc("a"), F.col("phrase")]
+    ranked = left.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(RANK_PARTS)))
+    for keys in (["lang", "part"], ["lang"]):
+        ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).filter(F.col("rank") <= top)
     totals = counts.filter("words = 0").select("lang", "n")
     return ranked.join(F.broadcast(totals), "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", F.col("best.l").alias("l"), F.col("best.r").alias("r"), "n",
