@@ -2,7 +2,8 @@
 
 import json
 
-from tessera.streaming import filings
+from tessera.operators.versioned import VersionedTable
+from tessera.streaming import documents, filings
 
 FACT = {"CIK": "1", "ADSH": "a", "MEASURE_DESCRIPTION": "Net sales", "PERIOD_START_DATE": "2024-01-01",
         "PERIOD_END_DATE": "2024-03-31", "COVERED_QTRS": 1}
@@ -15,6 +16,14 @@ def stage(folder, files):
         (folder / "in" / f"{n}.json").write_text(json.dumps(docs))
 
 
+def test_waiting_files_are_loaded_together(spark, tmp_path):
+    stage(tmp_path / "stage", [[{"n": n}] for n in range(4)])
+    table = str(tmp_path / "table")
+    documents.start_document_load(spark, str(tmp_path / "stage"), "in", table, str(tmp_path / "checkpoint")).awaitTermination()
+    assert [info["op"] for info in VersionedTable(spark, table).infos()] == ["create", "stream"]
+    assert sorted(r.doc for r in VersionedTable(spark, table).read().collect()) == [f'{{"n":{n}}}' for n in range(4)]
+
+
 def test_waiting_filings_are_merged_together(spark, tmp_path):
     stage(tmp_path / "stage", [[FACT | {"VALUE": "5"}], [INDEX], [FACT | {"VALUE": "7"}]])
     store = filings.LatestFactsStore(spark, str(tmp_path / "store"))
