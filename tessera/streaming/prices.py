@@ -26,6 +26,7 @@ from pyspark.sql.types import (DateType, DoubleType, StringType, StructField, St
 
 from tessera.operators.groups import GroupedTable
 from tessera.plans.prices import CLOSE, price_trend
+from tessera.streaming.documents import MAX_FILES
 
 PRICE_SCHEMA = StructType([StructField("ticker", StringType()),
                            StructField("variable_name", StringType()),
@@ -40,7 +41,7 @@ TREND_SCHEMA = ("primary_ticker string, company_name string, date date, post_mar
                 "daily_return double, five_day_moving_avg_price double")
 
 
-def current_value_stream(spark: SparkSession, source: str, max_files: int = 1,
+def current_value_stream(spark: SparkSession, source: str, max_files: int = MAX_FILES,
                          variable: str | None = None) -> DataFrame:
     """Streaming current value per key; emits changed keys with their full current value.
 

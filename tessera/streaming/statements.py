@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tessera.streaming.documents import MAX_FILES
+
 ALERT_COLUMNS = ["query_id", "database_name", "user_name", "start_time", "query_type",
                  "query_text", "rows_affected"]
 
@@ -26,7 +28,7 @@ def unconditioned_writes(log: DataFrame) -> DataFrame:
 
 
 def start_statement_alerts(spark: SparkSession, source: str, schema, sink: str, checkpoint: str,
-                           available_now: bool = True, max_files: int = 1) -> StreamingQuery:
+                           available_now: bool = True, max_files: int = MAX_FILES) -> StreamingQuery:
     """Stream the log files under ``source`` and append alerts to the Parquet folder ``sink``."""
     log = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source)
     writer = (unconditioned_writes(log).writeStream.format("parquet")

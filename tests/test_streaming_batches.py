@@ -1,9 +1,10 @@
 """A backlog of files is taken in one micro-batch, so its cost follows what the files hold."""
 
+import datetime as dt
 import json
 
 from tessera.operators.versioned import VersionedTable
-from tessera.streaming import documents, filings
+from tessera.streaming import documents, filings, prices
 
 FACT = {"CIK": "1", "ADSH": "a", "MEASURE_DESCRIPTION": "Net sales", "PERIOD_START_DATE": "2024-01-01",
         "PERIOD_END_DATE": "2024-03-31", "COVERED_QTRS": 1}
@@ -30,3 +31,14 @@ def test_waiting_filings_are_merged_together(spark, tmp_path):
     filings.start_latest_facts(spark, str(tmp_path / "stage"), "in", store, str(tmp_path / "checkpoint")).awaitTermination()
     assert [(r.company_name, r.value) for r in store.read().collect()] == [("One", 7.0)]
     assert store.result.tables.statements().count() == 1
+
+
+def test_waiting_prices_are_applied_together(spark, tmp_path):
+    day = dt.date(2024, 1, 2)
+    for n in (3, 1, 2):
+        row = ("A", "Close", day, float(n), dt.datetime(2024, 1, n + 2))
+        spark.createDataFrame([row, row], prices.PRICE_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
+    table = str(tmp_path / "current")
+    prices.start_price_latest(spark, str(tmp_path / "feed"), table, str(tmp_path / "checkpoint")).awaitTermination()
+    assert [(r.value, r.versions) for r in prices.read_current(spark, table).collect()] == [(3.0, 3)]
+    assert prices.current_value_table(spark, table).tables.statements().count() == 1
