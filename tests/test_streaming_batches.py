@@ -42,3 +42,15 @@ def test_waiting_prices_are_applied_together(spark, tmp_path):
     prices.start_price_latest(spark, str(tmp_path / "feed"), table, str(tmp_path / "checkpoint")).awaitTermination()
     assert [(r.value, r.versions) for r in prices.read_current(spark, table).collect()] == [(3.0, 3)]
     assert prices.current_value_table(spark, table).tables.statements().count() == 1
+
+
+def test_waiting_closes_are_applied_together(spark, tmp_path):
+    day = dt.date(2024, 1, 2)
+    for n in (1, 2):
+        row = ("A", "Post-Market Close", day + dt.timedelta(n), float(n), dt.datetime(2024, 1, n + 3))
+        spark.createDataFrame([row], prices.PRICE_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
+    companies = spark.createDataFrame([("1", "One", "A")], "company_id string, company_name string, primary_ticker string")
+    work = str(tmp_path / "tables")
+    prices.start_price_trend(spark, str(tmp_path / "feed"), companies, work, str(tmp_path / "checkpoint")).awaitTermination()
+    assert sorted((r.post_market_close, r.daily_return) for r in prices.read_trend(spark, work).collect()) == [(1.0, None), (2.0, 2.0)]
+    assert prices.trend_table(spark, f"{work}/trend").tables.statements().count() == 1
