@@ -59,8 +59,9 @@ def parse_feed(lines: DataFrame, formats: list[str] = DATE_FORMATS) -> DataFrame
     texts = staged.select("file_name", "line_no", "line", "_quoted",
                           *[F.get("_fields", i).alias(f.name) for i, f in enumerate(FEED_SCHEMA.fields)])
     found = date_formats(texts.select("file_name", "date"), formats)
-    # One row per file; a file without any date has no format.
-    rows = texts.join(found, "file_name", "left")
+    # One row per file, sent to all tasks: a join by file name could bring all lines of a large file to one task.
+    # A file without any date has no format.
+    rows = texts.join(F.broadcast(found), "file_name", "left")
     dates = F.when(F.col("form") == formats[0], read_date(F.col("date"), formats[0]))
     for form in formats[1:]:
         dates = dates.when(F.col("form") == form, read_date(F.col("date"), form))

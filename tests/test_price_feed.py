@@ -31,3 +31,11 @@ def test_each_file_has_its_own_format(spark, tmp_path):
     bad = {(r.file_name, r.line_no): r.reason for r in price_feed.rejected_lines(spark, warehouse).collect()}
     assert bad == {("us.csv", 4): "unreadable date", ("bad.csv", 2): "unreadable date", ("bad.csv", 3): "unreadable value",
                    ("bad.csv", 4): "unreadable loaded_at", ("bad.csv", 5): "bad quoting"}
+
+
+def test_lines_are_not_gathered_by_file(spark):
+    lines = spark.createDataFrame([("a.csv", n, f"A,Close,2021-03-{n:02},1,") for n in range(1, 30)], "file_name string, line_no long, line string")
+    parsed = price_feed.parse_feed(lines)
+    joins = [line for line in parsed._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line]
+    assert len(joins) == 1 and "BroadcastHashJoin" in joins[0]
+    assert parsed.filter("reason IS NULL").count() == 28
