@@ -54,3 +54,15 @@ def test_waiting_closes_are_applied_together(spark, tmp_path):
     prices.start_price_trend(spark, str(tmp_path / "feed"), companies, work, str(tmp_path / "checkpoint")).awaitTermination()
     assert sorted((r.post_market_close, r.daily_return) for r in prices.read_trend(spark, work).collect()) == [(1.0, None), (2.0, 2.0)]
     assert prices.trend_table(spark, f"{work}/trend").tables.statements().count() == 1
+
+
+def test_repeated_closes_need_no_state_of_their_own(spark, tmp_path):
+    companies = spark.createDataFrame([("1", "One", "A")], "company_id string, company_name string, primary_ticker string")
+    work, checkpoint = str(tmp_path / "tables"), tmp_path / "checkpoint"
+    first, second, corrected = [("A", "Post-Market Close", dt.date(2024, 1, day), value, dt.datetime(2024, 1, at))
+                                for day, value, at in ((2, 1.0, 3), (3, 4.0, 4), (2, 2.0, 5))]
+    for rows in ([first, first, second], [first, corrected, second], [first]):
+        spark.createDataFrame(rows, prices.PRICE_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
+        prices.start_price_trend(spark, str(tmp_path / "feed"), companies, work, str(checkpoint)).awaitTermination()
+    assert sorted((r.post_market_close, r.daily_return) for r in prices.read_trend(spark, work).collect()) == [(2.0, None), (4.0, 2.0)]
+    assert [path.name for path in (checkpoint / "state").iterdir()] == ["0"]
